@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is ever forced into a broadcast.  Anything bigger
+# is left to the planner, which shuffles it or, with adaptive execution, broadcasts it
+# after measuring its real size.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check runs a small job that stops reading after ``max_rows + 1`` rows, so it
+    costs little for the small dimension tables this is meant for.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -11,9 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.plans import analytics as A
+from stockflow.plans import catalog as C
+from stockflow.plans import diagnostics as D
+from stockflow.plans import inventory as I
+from stockflow.plans import orders as O
+from stockflow.plans import products as PR
+from stockflow.plans import sales as SL
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.sinks import publish, read_published, workspace
+from stockflow.sources.schemas import SOURCE_TABLES
 from stockflow.sources.tables import Sources
 
 
@@ -136,3 +144,248 @@ def market_scorecard_drop_unmatched_locations(spark: SparkSession, sf_dir: str,
 def market_scorecard_dedupe_keys(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Scorecard with one row per day, market and variant."""
     return pipeline(spark, sf_dir, as_of).market_scorecard(dedupe_keys=True)
+
+
+# --- diagnostics ---------------------------------------------------------------------
+
+
+def current_stock_by_location(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Latest stock of every item at every location, by true update instant."""
+    return D.current_stock_by_location(pipeline(spark, sf_dir).valid_levels)
+
+
+def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late-arriving change rows per update day and shop."""
+    return D.late_arrival_report(pipeline(spark, sf_dir).valid_levels)
+
+
+def stockout_days(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Tracked days and stock-out days per named location and variant."""
+    return D.stockout_days(pipeline(spark, sf_dir, as_of).daily_inventory())
+
+
+def negative_stock_alerts(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Days with negative stock at a named location."""
+    return D.negative_stock_alerts(pipeline(spark, sf_dir, as_of).daily_inventory())
+
+
+def stale_inventory_series(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stock series without an update for at least the stale-days setting."""
+    p = pipeline(spark, sf_dir, as_of)
+    return D.stale_inventory_series(p.updates(), p.settings)
+
+
+def inventory_update_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Change in stock at each corrected update."""
+    return D.inventory_update_deltas(pipeline(spark, sf_dir).updates())
+
+
+def unmatched_stock_rows(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stock rows that the catalog join drops, per day and market."""
+    p = pipeline(spark, sf_dir, as_of)
+    return D.unmatched_stock_rows(p.daily_inventory(), p.daily_catalog)
+
+
+def unmatched_sales(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Net sales that never reach the scorecard, per day and shop."""
+    p = pipeline(spark, sf_dir, as_of)
+    return D.unmatched_sales(p.daily_net_sales, p.daily_shop_stock())
+
+
+def market_code_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Locations whose name market differs from their shop market."""
+    p = pipeline(spark, sf_dir)
+    return D.market_code_conflicts(p.sources.locations, p.settings)
+
+
+def conflicting_catalog_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily catalog keys held more than once."""
+    return D.conflicting_catalog_keys(pipeline(spark, sf_dir).daily_catalog)
+
+
+def days_without_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report days without any catalog row."""
+    p = pipeline(spark, sf_dir)
+    return D.days_without_catalog_load(p.calendar, p.daily_catalog)
+
+
+def source_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row, distinct-row and NULL-first-column counts of every source table."""
+    s = Sources(spark, sf_dir)
+    return D.source_quality_counts({name: s.table(name) for name in SOURCE_TABLES})
+
+
+# --- analytics -----------------------------------------------------------------------
+
+
+def restock_totals_by_market(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Units each market must send per day and variant."""
+    p = pipeline(spark, sf_dir, as_of)
+    return A.restock_totals_by_market(p.location_restock_report(), p.settings)
+
+
+def warehouse_shortfall(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Restock demand the market warehouse cannot cover."""
+    p = pipeline(spark, sf_dir, as_of)
+    daily = p.daily_inventory()
+    totals = A.restock_totals_by_market(p.location_restock_report(daily), p.settings)
+    return A.warehouse_shortfall(totals, daily, p.settings)
+
+
+def overstock_by_location(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Variants above their shelf plan per day and location."""
+    return A.overstock_by_location(pipeline(spark, sf_dir, as_of).location_restock_report())
+
+
+def whole_bin_restock(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Restock in whole bins per location report row."""
+    return A.whole_bin_restock_report(pipeline(spark, sf_dir, as_of).location_restock_report())
+
+
+def days_of_supply_by_market(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Days of supply per scorecard row."""
+    p = pipeline(spark, sf_dir, as_of)
+    return A.days_of_supply_by_market(p.market_scorecard(), p.settings)
+
+
+def days_of_supply_by_location(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Days of supply per day, location and variant from the location's own sales."""
+    p = pipeline(spark, sf_dir, as_of)
+    s = p.sources
+    located = O.located_sales_lines(s.shop_orders, s.order_line_items, s.refund_line_items, s.locations, p.settings)
+    return A.days_of_supply_by_location(p.daily_inventory(), located, p.settings)
+
+
+def weekly_market_rollup(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Weekly scorecard rollup per market and macro category."""
+    return A.weekly_market_rollup(pipeline(spark, sf_dir, as_of).market_scorecard())
+
+
+def category_sales_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily net units per market and macro category."""
+    p = pipeline(spark, sf_dir)
+    return A.category_sales_by_market(p.daily_net_sales, p.daily_catalog, p.settings)
+
+
+def stock_sales_reconciliation(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Implied receipts per day, shop and variant."""
+    p = pipeline(spark, sf_dir, as_of)
+    return A.stock_sales_reconciliation(p.daily_shop_stock(), p.daily_net_sales)
+
+
+def refund_rate_by_variant(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units sold, refunded and the refund rate per variant."""
+    return A.refund_rate_by_variant(pipeline(spark, sf_dir).sales_lines)
+
+
+def cancelled_order_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders and cancelled share per shop and order day."""
+    p = pipeline(spark, sf_dir)
+    return A.cancelled_order_share(p.sources.shop_orders, p.settings)
+
+
+def top_variants_per_market_week(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten best-selling variants per market and week."""
+    p = pipeline(spark, sf_dir)
+    return A.top_variants_per_market_week(p.daily_net_sales, p.settings)
+
+
+def trailing_sales_custom_window(spark: SparkSession, sf_dir: str, window_days: int = 28) -> DataFrame:
+    """Net units with a trailing sum over a chosen number of previous days."""
+    p = pipeline(spark, sf_dir)
+    return A.trailing_sales_custom_window(p.daily_net_sales, p.settings, window_days)
+
+
+def approx_distinct_in_stock(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Approximate distinct in-stock variants per day and market."""
+    return A.approx_distinct_in_stock(pipeline(spark, sf_dir, as_of).daily_inventory())
+
+
+def approx_stock_quantiles(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of stock per day and market."""
+    return A.approx_stock_quantiles(pipeline(spark, sf_dir, as_of).daily_inventory())
+
+
+def approx_distinct_variants_sold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Approximate distinct variants sold per shop and week."""
+    return A.approx_distinct_variants_sold(pipeline(spark, sf_dir).daily_net_sales)
+
+
+def daily_net_sales_refunds_first(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Net units with each line's refunds summed before the join."""
+    p = pipeline(spark, sf_dir)
+    s = p.sources
+    return SL.daily_net_sales_refunds_first(s.shop_orders, s.order_line_items, s.refund_line_items, p.settings)
+
+
+# --- orders --------------------------------------------------------------------------
+
+
+def reassigned_order_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order rows with the location they are credited to."""
+    p = pipeline(spark, sf_dir)
+    return O.reassigned_order_locations(p.sources.shop_orders, p.sources.locations, p.settings)
+
+
+def daily_order_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders per Eastern day and credited location."""
+    p = pipeline(spark, sf_dir)
+    return O.daily_order_counts(p.sources.shop_orders, p.sources.locations, p.settings)
+
+
+def trailing_order_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders per location over the eight days ending on each order day."""
+    p = pipeline(spark, sf_dir)
+    return O.trailing_order_counts(O.daily_order_counts(p.sources.shop_orders, p.sources.locations, p.settings), p.settings)
+
+
+def sorted_daily_order_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily order counts in a fixed ascending order."""
+    return O.sorted_daily_order_counts(daily_order_counts(spark, sf_dir))
+
+
+def _located_lines(p: ReportPipeline) -> DataFrame:
+    s = p.sources
+    return O.located_sales_lines(s.shop_orders, s.order_line_items, s.refund_line_items, s.locations, p.settings)
+
+
+def unattributed_net_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Net units per day and variant of orders without a selling location."""
+    return O.unattributed_net_sales(_located_lines(pipeline(spark, sf_dir)))
+
+
+def date_variant_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report days crossed with the variants that had unattributed sales."""
+    p = pipeline(spark, sf_dir)
+    return O.date_variant_grid(p.calendar, O.unattributed_net_sales(_located_lines(p)))
+
+
+def scorecard_with_unattributed(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Scorecard plus placeholder rows for sales without a selling location."""
+    p = pipeline(spark, sf_dir, as_of)
+    unattributed = O.unattributed_net_sales(_located_lines(p))
+    grid = O.date_variant_grid(p.calendar, unattributed)
+    return O.scorecard_with_unattributed(p.market_scorecard(), grid, unattributed, p.settings)
+
+
+# --- catalog history and product identity ---------------------------------------------
+
+
+def catalog_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days on which a variant's shelf plan in a market changed."""
+    return C.catalog_attribute_changes(pipeline(spark, sf_dir).daily_catalog)
+
+
+def catalog_history_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type-2 history of catalog attributes per variant and market."""
+    return C.catalog_history_intervals(pipeline(spark, sf_dir).daily_catalog)
+
+
+def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Stock history with touching ranges of equal quantity merged."""
+    return I.compact_inventory_intervals(pipeline(spark, sf_dir, as_of).intervals())
+
+
+def sku_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Variants grouped into one product through shared SKU or stock item."""
+    return PR.sku_identity_groups(Sources(spark, sf_dir).product_variants)

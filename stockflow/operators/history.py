@@ -35,6 +35,27 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
+def _neighbour_in_series(df, keys, order, value, out, segment, forward: bool) -> DataFrame:
+    key = F.struct(*[F.col(k) for k in keys])  # struct equality treats NULL fields as equal
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    shift = F.lead if forward else F.lag
+    if segment is None:
+        return df.withColumn(out, shift(value).over(Window.partitionBy(key).orderBy(*sort)))
+
+    staged = df.withColumn("_series", key).withColumn("_segment", segment)
+    within = staged.withColumn("_near", shift(value).over(Window.partitionBy("_series", "_segment").orderBy(*sort)))
+    ranked = F.struct(F.struct(*[F.col(c) for c in order]).alias("r"), F.col(value).alias("v"))
+    edge = F.min(ranked) if forward else F.max(ranked)
+    summary = staged.groupBy("_series", "_segment").agg(edge.alias("_edge"))
+    w_key = Window.partitionBy("_series").orderBy("_segment")
+    bridges = summary.select("_series", "_segment", shift(F.col("_edge.v")).over(w_key).alias("_bridge"))
+    return (
+        within.join(bridges, ["_series", "_segment"], "left")
+        .withColumn(out, F.coalesce(F.col("_near"), F.col("_bridge")))
+        .drop("_series", "_segment", "_near", "_bridge")
+    )
+
+
 def next_in_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -52,25 +73,20 @@ def next_in_series(
     non-empty segment from a one-row-per-segment summary.  A key with a huge history
     is then spread over many tasks instead of one.
     """
-    key = F.struct(*[F.col(k) for k in keys])  # struct equality treats NULL fields as equal
-    rank = F.struct(*[F.col(c) for c in order])
-    if segment is None:
-        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.withColumn(out, F.lead(value).over(w))
+    return _neighbour_in_series(df, keys, order, value, out, segment, forward=True)
 
-    staged = df.withColumn("_series", key).withColumn("_segment", segment)
-    w_seg = Window.partitionBy("_series", "_segment").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    within = staged.withColumn("_next", F.lead(value).over(w_seg))
-    firsts = staged.groupBy("_series", "_segment").agg(F.min(F.struct(rank.alias("r"), F.col(value).alias("v"))).alias("_first"))
-    w_key = Window.partitionBy("_series").orderBy("_segment")
-    bridges = firsts.select(
-        "_series", "_segment", F.lead(F.col("_first.v")).over(w_key).alias("_next_segment_first")
-    )
-    return (
-        within.join(bridges, ["_series", "_segment"], "left")
-        .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_segment_first")))
-        .drop("_series", "_segment", "_next", "_next_segment_first")
-    )
+
+def previous_in_series(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    segment: Column | None = None,
+) -> DataFrame:
+    """Add ``out``: the ``value`` of the preceding row of the same ``keys`` in ``order``;
+    segmented like :func:`next_in_series`."""
+    return _neighbour_in_series(df, keys, order, value, out, segment, forward=False)
 
 
 def calendar_bounds(calendar: DataFrame, date_col: str = "date") -> tuple[_dt.date | None, _dt.date | None]:
@@ -94,8 +110,8 @@ def expand_to_days(
     broadcast of checked size: no range join and no nested loop.
     """
     lo, hi = calendar_bounds(calendar, date_col)
-    if lo is None:
-        return intervals.join(calendar, F.lit(False), "inner")
+    if lo is None:  # an empty calendar covers no day
+        lo, hi = _dt.date(1, 1, 2), _dt.date(1, 1, 1)
     first = F.greatest(F.col(start_col), F.lit(lo))
     last = F.least(F.col(end_col), F.lit(hi))
     days = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
@@ -58,3 +58,45 @@ def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
         F.explode(split_markets(recode("msa", settings.city_to_market), settings.market_splits)).alias("msa"),
     )
     return cleaned.distinct()
+
+
+def catalog_attribute_changes(catalog: DataFrame) -> DataFrame:
+    """Days on which a variant's set of shelf plans in a market differs from its
+    previous catalog day.  The per-key window runs over one row per catalog day."""
+    plans = catalog.groupBy("variant_id_shopify", "msa", "date").agg(
+        F.array_sort(F.collect_set(F.struct("qty_per_bin", "qty_of_bins"))).alias("_plans")
+    )
+    w = Window.partitionBy("variant_id_shopify", "msa").orderBy("date")
+    return (
+        plans.select(
+            "variant_id_shopify",
+            "msa",
+            "date",
+            F.lag("date").over(w).alias("previous_date"),
+            F.lag("_plans").over(w).alias("_previous_plans"),
+            F.size("_plans").cast("long").alias("plan_count"),
+            "_plans",
+        )
+        .where(F.col("previous_date").isNotNull() & (F.col("_plans") != F.col("_previous_plans")))
+        .select("variant_id_shopify", "msa", "date", "previous_date", "plan_count")
+    )
+
+
+ATTRIBUTE_COLUMNS = ["product_name", "macro_category", "micro_category", "target_selection", "qty_per_bin", "qty_of_bins"]
+
+
+def catalog_history_intervals(catalog: DataFrame) -> DataFrame:
+    """Type-2 history per variant and market: each attribute version with the first and
+    last catalog day of every unbroken run in which it held.
+
+    Catalog days are numbered once (a small table, broadcast); a run is a stretch of
+    consecutive numbers, found with the gaps-and-islands trick: the day number minus
+    the row number is constant inside a run.
+    """
+    days = catalog.select("date").distinct()
+    numbered = days.withColumn("_day_no", F.dense_rank().over(Window.orderBy("date")))
+    keyed = ["variant_id_shopify", "msa", *ATTRIBUTE_COLUMNS]
+    held = catalog.select(*keyed, "date").distinct().join(broadcast_bounded(numbered), "date", "inner")
+    w = Window.partitionBy(*keyed).orderBy("_day_no")
+    runs = held.withColumn("_run", F.col("_day_no") - F.row_number().over(w))
+    return runs.groupBy(*keyed, "_run").agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to")).drop("_run")

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
@@ -253,3 +253,27 @@ def daily_shop_stock(daily: DataFrame) -> DataFrame:
     return daily.groupBy("date", "day_of_week", "schema_src", "variant_id").agg(
         F.sum("inventory_quantity").alias("inventory_quantity")
     )
+
+
+def compact_inventory_intervals(intervals: DataFrame) -> DataFrame:
+    """Merge day ranges of one (location, variant) holding the same quantity whenever
+    they overlap or touch, giving the shortest history that covers the same days.
+
+    Ranges are sorted by start; a new run begins where a range starts more than one
+    day after every earlier range of the same quantity ended (running maximum).
+    """
+    keys = ["inventory_location", "variant_id", "inventory_quantity"]
+    ranges = intervals.where(
+        F.col("inventory_location").isNotNull()
+        & F.col("variant_id").isNotNull()
+        & F.col("start_date").isNotNull()
+        & F.col("end_date").isNotNull()
+        & (F.col("start_date") <= F.col("end_date"))
+    ).select(*keys, "start_date", "end_date")
+    ordered = Window.partitionBy(*keys).orderBy("start_date", "end_date")
+    reach = F.max("end_date").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = ranges.withColumn(
+        "_new", F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), F.lit(1)).otherwise(F.lit(0))
+    )
+    runs = starts.withColumn("_run", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "_run").agg(F.min("start_date").alias("from_date"), F.max("end_date").alias("to_date")).drop("_run")

@@ -9,6 +9,8 @@ tables are published (default: a folder under the cluster's ``spark.checkpoint.d
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans import analytics as A
@@ -17,10 +19,11 @@ from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
 from stockflow.plans import orders as O
 from stockflow.plans import products as PR
+from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.sinks import publish, read_published, workspace
+from stockflow.sources.sinks import latest_version, publish, read_published, workspace
 from stockflow.sources.schemas import SOURCE_TABLES
 from stockflow.sources.tables import Sources
 
@@ -389,3 +392,64 @@ def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | N
 def sku_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Variants grouped into one product through shared SKU or stock item."""
     return PR.sku_identity_groups(Sources(spark, sf_dir).product_variants)
+
+
+# --- publishing runs -----------------------------------------------------------------
+
+
+def refresh_all_reports(spark: SparkSession, sf_dir: str, as_of: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the three report tables with one run time; returns their row counts."""
+    settings = DEFAULT_SETTINGS.with_as_of(as_of)
+    return RF.refresh_all_reports(spark, sf_dir, _out(spark, output_dir), settings)
+
+
+def reload_scorecard_in_place(
+    spark: SparkSession, sf_dir: str, as_of: str | None = None, table: str = "score_card", output_dir: str | None = None
+) -> DataFrame:
+    """Replace all rows of the catalog table ``table`` with a fresh scorecard, keeping
+    its definition (created on first use)."""
+    location = f"{_out(spark, output_dir)}/catalog/{table}"
+    return RF.reload_table_in_place(spark, pipeline(spark, sf_dir, as_of).market_scorecard(), table, location)
+
+
+def incremental_scorecard_refresh(
+    spark: SparkSession, sf_dir: str, from_date=None, as_of: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Recompute the stored scorecard from ``from_date`` on (default: two weeks before
+    the run date); builds the full table first when none is stored."""
+    settings = DEFAULT_SETTINGS.with_as_of(as_of)
+    root = _out(spark, output_dir)
+    if from_date is None:
+        from_date = _dt.datetime.fromisoformat(settings.as_of).date() - _dt.timedelta(days=14)
+    if read_published(spark, root, "score_card") is None:
+        RF.incremental_scorecard_refresh(spark, sf_dir, root, settings, from_date)
+    return RF.incremental_scorecard_refresh(spark, sf_dir, root, settings, from_date)
+
+
+def incremental_daily_inventory_refresh(
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: str | None = None,
+    previous_as_of: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Bring the stored daily inventory to ``as_of`` from the change rows that arrived
+    since its watermark.  With nothing stored, the table is first built as it stood at
+    ``previous_as_of`` (default: two weeks earlier), from the rows received by then."""
+    settings = DEFAULT_SETTINGS.with_as_of(as_of)
+    root = _out(spark, output_dir)
+    if latest_version(spark, root, "daily_inventory") is None:
+        earlier = previous_as_of or (_dt.datetime.fromisoformat(settings.as_of) - _dt.timedelta(days=14)).strftime("%Y-%m-%d %H:%M:%S")
+        then = RF.ReceivedBy(spark, sf_dir, earlier, cut=("inventory_levels",))
+        RF.incremental_daily_inventory_refresh(spark, then, root, settings.with_as_of(earlier))
+    return RF.incremental_daily_inventory_refresh(spark, Sources(spark, sf_dir), root, settings)
+
+
+def point_in_time_location_report(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """The location restock report as it stood at ``as_of``, from rows received by then."""
+    return RF.point_in_time_location_report(spark, sf_dir, DEFAULT_SETTINGS.with_as_of(as_of))
+
+
+def upsert_orders_current_state(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the replicated order rows into the stored one-row-per-order table."""
+    return RF.merge_order_versions(spark, Sources(spark, sf_dir).shop_orders, _out(spark, output_dir))

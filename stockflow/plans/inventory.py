@@ -179,7 +179,7 @@ def interval_order() -> list[str]:
     ]
 
 
-def inventory_validity_intervals(updates: DataFrame, settings: Settings) -> DataFrame:
+def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_open_flag: bool = False) -> DataFrame:
     """Each update holds until the next update of its (location name, variant).
 
     An update followed by another ends at that update's time, and its last full day is
@@ -213,6 +213,7 @@ def inventory_validity_intervals(updates: DataFrame, settings: Settings) -> Data
         .alias("end_date"),
         "current_inventory_indicator",
         "schema_src",
+        *([F.col("_next_ts").isNull().alias("is_open")] if with_open_flag else []),
     )
 
 

@@ -23,9 +23,10 @@ from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.sinks import latest_version, publish, read_published, workspace
+from stockflow.sources.sinks import latest_version, new_version, publish, read_published, workspace
 from stockflow.sources.schemas import SOURCE_TABLES
 from stockflow.sources.tables import Sources
+from stockflow.streaming import jobs as ST
 
 
 def pipeline(
@@ -453,3 +454,30 @@ def point_in_time_location_report(spark: SparkSession, sf_dir: str, as_of: str |
 def upsert_orders_current_state(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the replicated order rows into the stored one-row-per-order table."""
     return RF.merge_order_versions(spark, Sources(spark, sf_dir).shop_orders, _out(spark, output_dir))
+
+
+# --- streaming -----------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return output_dir or workspace(spark, "streams", name, new_version())
+
+
+def streaming_current_stock(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Latest stock per location and item, maintained from the change log as a stream."""
+    return ST.streaming_current_stock(spark, sf_dir, _stream_root(spark, output_dir, "current_stock"))
+
+
+def streaming_low_stock_alerts(spark: SparkSession, sf_dir: str, threshold: int = 0, output_dir: str | None = None) -> DataFrame:
+    """Low-stock alerts maintained from the change log as a stream."""
+    return ST.streaming_low_stock_alerts(spark, sf_dir, _stream_root(spark, output_dir, "low_stock_alerts"), threshold)
+
+
+def streaming_daily_net_sales(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Net units per day, shop and variant maintained from three streams."""
+    return ST.streaming_daily_net_sales(spark, sf_dir, _stream_root(spark, output_dir, "daily_net_sales"))
+
+
+def streaming_shop_order_counts(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Live uncancelled order counts per shop and day, maintained from the order stream."""
+    return ST.streaming_shop_order_counts(spark, sf_dir, _stream_root(spark, output_dir, "shop_order_counts"))

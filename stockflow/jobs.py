@@ -18,7 +18,9 @@ from stockflow.plans import catalog as C
 from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
 from stockflow.plans import orders as O
+from stockflow.plans import forecast as FC
 from stockflow.plans import products as PR
+from stockflow.plans import quality_model as QM
 from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
 from stockflow.plans.pipeline import ReportPipeline
@@ -481,3 +483,24 @@ def streaming_daily_net_sales(spark: SparkSession, sf_dir: str, output_dir: str
 def streaming_shop_order_counts(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live uncancelled order counts per shop and day, maintained from the order stream."""
     return ST.streaming_shop_order_counts(spark, sf_dir, _stream_root(spark, output_dir, "shop_order_counts"))
+
+
+# --- models --------------------------------------------------------------------------
+
+
+def demand_forecast_7d(spark: SparkSession, sf_dir: str, cutoff=None) -> DataFrame:
+    """Seven-day forecast of net units per market and variant after ``cutoff``
+    (default: the last order day in the data)."""
+    p = pipeline(spark, sf_dir)
+    daily = FC.market_daily_units(p.daily_net_sales, p.settings)
+    cutoff = cutoff or FC.last_sales_day(daily)
+    return FC.demand_forecast(daily, p.daily_catalog, cutoff)
+
+
+def bad_record_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every valid stock update scored for the chance that it is wrong."""
+    p = pipeline(spark, sf_dir)
+    s = p.sources
+    labelled = QM.labelled_updates(p.valid_levels, s.product_variants, s.locations, s.wrong_inventory_records, p.settings)
+    scores, _ = QM.bad_record_scores(labelled)
+    return scores

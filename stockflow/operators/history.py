@@ -43,7 +43,9 @@ def _neighbour_in_series(df, keys, order, value, out, segment, forward: bool) ->
         return df.withColumn(out, shift(value).over(Window.partitionBy(key).orderBy(*sort)))
 
     staged = df.withColumn("_series", key).withColumn("_segment", segment)
-    within = staged.withColumn("_near", shift(value).over(Window.partitionBy("_series", "_segment").orderBy(*sort)))
+    w_seg = Window.partitionBy("_series", "_segment").orderBy(*sort)
+    # _has_near tells a neighbour whose value is NULL from no neighbour in the segment
+    within = staged.withColumn("_near", shift(value).over(w_seg)).withColumn("_has_near", shift(F.lit(True)).over(w_seg))
     ranked = F.struct(F.struct(*[F.col(c) for c in order]).alias("r"), F.col(value).alias("v"))
     edge = F.min(ranked) if forward else F.max(ranked)
     summary = staged.groupBy("_series", "_segment").agg(edge.alias("_edge"))
@@ -51,8 +53,8 @@ def _neighbour_in_series(df, keys, order, value, out, segment, forward: bool) ->
     bridges = summary.select("_series", "_segment", shift(F.col("_edge.v")).over(w_key).alias("_bridge"))
     return (
         within.join(bridges, ["_series", "_segment"], "left")
-        .withColumn(out, F.coalesce(F.col("_near"), F.col("_bridge")))
-        .drop("_series", "_segment", "_near", "_bridge")
+        .withColumn(out, F.when(F.col("_has_near").isNotNull(), F.col("_near")).otherwise(F.col("_bridge")))
+        .drop("_series", "_segment", "_near", "_has_near", "_bridge")
     )
 
 

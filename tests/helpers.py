@@ -50,3 +50,26 @@ def assert_same_bag(df, root: str, sql: str):
     missing = expected - got
     extra = got - expected
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def write_sources(spark, root: str, tables: dict) -> str:
+    """Write small source tables (lists of dicts) under ``root``; tables not given are
+    written empty, so every job can read all eleven sources."""
+    from stockflow.sources.schemas import SCHEMAS
+
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name, [])
+        data = [tuple(r.get(f) for f in schema.fieldNames()) for r in rows]
+        spark.createDataFrame(data, schema).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def calendar_rows(first: str, last: str):
+    start = _dt.date.fromisoformat(first)
+    end = _dt.date.fromisoformat(last)
+    out = []
+    d = start
+    while d <= end:
+        out.append({"date": d, "fiscal_week": d.isocalendar()[1], "is_holiday": False})
+        d += _dt.timedelta(days=1)
+    return out

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.plans import analytics as A
 from stockflow.plans import catalog as C
@@ -25,7 +26,7 @@ from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.sinks import latest_version, new_version, publish, read_published, workspace
+from stockflow.sources.sinks import latest_version, new_version, publish, read_published, version_path, workspace
 from stockflow.sources.schemas import SOURCE_TABLES
 from stockflow.sources.tables import Sources
 from stockflow.streaming import jobs as ST
@@ -37,8 +38,12 @@ def pipeline(
     as_of: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     staging_root: str | None = None,
+    quarantine: bool = False,
 ) -> ReportPipeline:
-    return ReportPipeline(Sources(spark, sf_dir), settings.with_as_of(as_of), staging_root=staging_root)
+    """The stages of one run; intermediates are staged under ``staging_root`` (default:
+    a staging folder in the workspace)."""
+    staging = staging_root or workspace(spark, "staging")
+    return ReportPipeline(Sources(spark, sf_dir), settings.with_as_of(as_of), staging_root=staging, quarantine=quarantine)
 
 
 def _out(spark: SparkSession, output_dir: str | None) -> str:
@@ -46,8 +51,9 @@ def _out(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _publish_and_read(df: DataFrame, root: str, name: str, note: str = "") -> DataFrame:
-    publish(df, root, name, note=note)
-    return read_published(df.sparkSession, root, name)
+    """Publish ``df`` and return the rows of the version just published."""
+    version, _ = publish(df, root, name, note=note)
+    return df.sparkSession.read.parquet(version_path(root, name, version))
 
 
 # --- stock history ---------------------------------------------------------------
@@ -56,7 +62,7 @@ def _publish_and_read(df: DataFrame, root: str, name: str, note: str = "") -> Da
 def load_inventory_levels(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and parse the raw change log in one pass; malformed rows are written
     to the quarantine partition and the valid parsed rows are returned."""
-    p = pipeline(spark, sf_dir, staging_root=_out(spark, output_dir))
+    p = pipeline(spark, sf_dir, staging_root=_out(spark, output_dir), quarantine=True)
     return p.valid_levels
 
 
@@ -114,7 +120,7 @@ def location_restock_report(
 ) -> DataFrame:
     """Build and publish the daily location inventory table (restock per location)."""
     root = _out(spark, output_dir)
-    p = pipeline(spark, sf_dir, as_of, staging_root=root)
+    p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     return _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
 
 
@@ -123,7 +129,7 @@ def warehouse_gated_restock_report(
 ) -> DataFrame:
     """Build the location report, publish it, and publish the warehouse-gated report from it."""
     root = _out(spark, output_dir)
-    p = pipeline(spark, sf_dir, as_of, staging_root=root)
+    p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     location = _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
     return _publish_and_read(p.warehouse_gated_restock_report(location), root, "warehouse_restock", p.settings.as_of)
 
@@ -138,7 +144,7 @@ def market_scorecard(
 ) -> DataFrame:
     """Build and publish the market scorecard."""
     root = _out(spark, output_dir)
-    p = pipeline(spark, sf_dir, as_of, staging_root=root)
+    p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     return _publish_and_read(p.market_scorecard(), root, "score_card", p.settings.as_of)
 
 
@@ -382,9 +388,20 @@ def catalog_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return C.catalog_attribute_changes(pipeline(spark, sf_dir).daily_catalog)
 
 
-def catalog_history_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Type-2 history of catalog attributes per variant and market."""
-    return C.catalog_history_intervals(pipeline(spark, sf_dir).daily_catalog)
+def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Maintain the stored type-2 history of catalog attributes per variant and market:
+    built in full the first time, afterwards extended with the catalog days after the
+    last stored day.  Returns the stored history."""
+    root = _out(spark, output_dir)
+    catalog = pipeline(spark, sf_dir).daily_catalog
+    latest = latest_version(spark, root, "catalog_history")
+    if latest is None:
+        history = C.catalog_history_intervals(catalog)
+    else:
+        stored = spark.read.parquet(version_path(root, "catalog_history", latest.version))
+        history = C.merge_catalog_history(stored, catalog, _dt.date.fromisoformat(latest.note))
+    last_day = catalog.agg(F.max("date")).first()[0]
+    return _publish_and_read(history, root, "catalog_history", note=last_day.isoformat() if last_day else latest.note if latest else "")
 
 
 def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
@@ -450,7 +467,7 @@ def incremental_daily_inventory_refresh(
 
 def point_in_time_location_report(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """The location restock report as it stood at ``as_of``, from rows received by then."""
-    return RF.point_in_time_location_report(spark, sf_dir, DEFAULT_SETTINGS.with_as_of(as_of))
+    return RF.point_in_time_location_report(spark, sf_dir, DEFAULT_SETTINGS.with_as_of(as_of), workspace(spark, "staging"))
 
 
 def upsert_orders_current_state(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -39,22 +39,28 @@ def _neighbour_in_series(df, keys, order, value, out, segment, forward: bool) ->
     key = F.struct(*[F.col(k) for k in keys])  # struct equality treats NULL fields as equal
     sort = [F.col(c).asc_nulls_first() for c in order]
     shift = F.lead if forward else F.lag
+    back = F.lag if forward else F.lead
     if segment is None:
         return df.withColumn(out, shift(value).over(Window.partitionBy(key).orderBy(*sort)))
 
     staged = df.withColumn("_series", key).withColumn("_segment", segment)
     w_seg = Window.partitionBy("_series", "_segment").orderBy(*sort)
-    # _has_near tells a neighbour whose value is NULL from no neighbour in the segment
-    within = staged.withColumn("_near", shift(value).over(w_seg)).withColumn("_has_near", shift(F.lit(True)).over(w_seg))
-    ranked = F.struct(F.struct(*[F.col(c) for c in order]).alias("r"), F.col(value).alias("v"))
-    edge = F.min(ranked) if forward else F.max(ranked)
-    summary = staged.groupBy("_series", "_segment").agg(edge.alias("_edge"))
+    within = (
+        staged.withColumn("_near", shift(value).over(w_seg))
+        # _has_near tells a neighbour whose value is NULL from no neighbour in the segment
+        .withColumn("_has_near", shift(F.lit(True)).over(w_seg))
+        # the segment's edge row faces the neighbouring segment: first row when looking
+        # forward, last row when looking back
+        .withColumn("_is_edge", back(F.lit(True)).over(w_seg).isNull())
+    )
+    # Edge rows come from the same windowed rows, so both branches share one shuffle.
+    edges = within.where(F.col("_is_edge")).select("_series", "_segment", F.col(value).alias("_edge"))
     w_key = Window.partitionBy("_series").orderBy("_segment")
-    bridges = summary.select("_series", "_segment", shift(F.col("_edge.v")).over(w_key).alias("_bridge"))
+    bridges = edges.select("_series", "_segment", shift("_edge").over(w_key).alias("_bridge"))
     return (
         within.join(bridges, ["_series", "_segment"], "left")
         .withColumn(out, F.when(F.col("_has_near").isNotNull(), F.col("_near")).otherwise(F.col("_bridge")))
-        .drop("_series", "_segment", "_near", "_has_near", "_bridge")
+        .drop("_series", "_segment", "_near", "_has_near", "_is_edge", "_bridge")
     )
 
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
-    The check runs a small job that stops reading after ``max_rows + 1`` rows, so it
-    costs little for the small dimension tables this is meant for.
+    ``bounded_by`` is a table with at least as many rows as ``df`` (the raw table a
+    filtered or deduplicated lookup comes from); counting a plain Parquet scan is
+    answered from file footers, so the check is nearly free.  Otherwise ``df`` itself
+    is counted, stopping after ``max_rows + 1`` rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = bounded_by if bounded_by is not None else df
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -100,3 +100,35 @@ def catalog_history_intervals(catalog: DataFrame) -> DataFrame:
     w = Window.partitionBy(*keyed).orderBy("_day_no")
     runs = held.withColumn("_run", F.col("_day_no") - F.row_number().over(w))
     return runs.groupBy(*keyed, "_run").agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to")).drop("_run")
+
+
+def merge_catalog_history(stored: DataFrame, catalog: DataFrame, last_stored_day) -> DataFrame:
+    """Extend a stored catalog history with the catalog days after ``last_stored_day``.
+
+    Runs of the new days are found as in :func:`catalog_history_intervals`.  A run
+    that starts on the first new catalog day continues the stored version of the same
+    variant, market and attributes that was still open (ending on the last stored
+    day): that version's ``valid_to`` moves forward.  Every other stored version stays
+    closed as it was, and every other new run opens a new version.  Only the new days
+    are read from the catalog.
+    """
+    keyed = ["variant_id_shopify", "msa", *ATTRIBUTE_COLUMNS]
+    fresh = catalog.where(F.col("date") > F.lit(last_stored_day))
+    first_new_day = fresh.agg(F.min("date")).first()[0]
+    if first_new_day is None:
+        return stored
+    key = F.struct(*keyed)  # struct equality treats NULL attributes as equal
+    runs = catalog_history_intervals(fresh).withColumn("_k", key)
+    old = stored.withColumn("_k", key)
+    open_versions = old.where(F.col("valid_to") == F.lit(last_stored_day))
+    continuing = runs.where(F.col("valid_from") == F.lit(first_new_day))
+    extended = open_versions.join(continuing.select("_k", F.col("valid_to").alias("_new_to")), "_k", "inner").select(
+        *keyed, "valid_from", F.col("_new_to").alias("valid_to")
+    )
+    kept = old.where(F.col("valid_to") != F.lit(last_stored_day)).unionByName(
+        open_versions.join(continuing.select("_k"), "_k", "left_anti")
+    )
+    opened = runs.where(F.col("valid_from") != F.lit(first_new_day)).unionByName(
+        continuing.join(open_versions.select("_k"), "_k", "left_anti")
+    )
+    return kept.drop("_k").unionByName(extended).unionByName(opened.drop("_k"))

@@ -62,6 +62,14 @@ DAILY_COLUMNS = [
 ]
 
 
+def _parsed_columns(ok):
+    return [
+        F.when(ok, T.offset_hours("updated_at")).alias("offset_hours"),
+        F.when(ok, F.timestamp_add("HOUR", T.offset_hours("updated_at"), T.wall_clock("updated_at"))).alias("update_local_timestamp"),
+        F.when(ok, F.to_date(F.substring("updated_at", 1, 10))).alias("update_day"),
+    ]
+
+
 def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw change log into parsed valid rows and rejected rows.
 
@@ -71,16 +79,23 @@ def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rejected rows keep their original columns.  Together they are the input.
     """
     ok = T.valid_offset_text("updated_at")
-    valid = levels.where(ok).select(
-        *levels.columns,
-        T.offset_hours("updated_at").alias("offset_hours"),
-        F.timestamp_add("HOUR", T.offset_hours("updated_at"), T.wall_clock("updated_at")).alias("update_local_timestamp"),
-        F.to_date(F.substring("updated_at", 1, 10)).alias("update_day"),
-    )
+    valid = levels.where(ok).select(*levels.columns, *_parsed_columns(F.lit(True)))
     rejected = levels.where(~ok)
     return valid, rejected
 
 
+def tag_inventory_levels(levels: DataFrame) -> DataFrame:
+    """The change log with the parsed columns and ``row_status`` ('valid' or
+    'quarantined'), computed in one pass; parsed columns are NULL on rejected rows."""
+    tagged = levels.withColumn("_ok", T.valid_offset_text("updated_at"))
+    ok = F.col("_ok")
+    return tagged.select(
+        *levels.columns,
+        *_parsed_columns(ok),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")).alias("row_status"),
+    )
+
+
 def variant_lookup(variants: DataFrame) -> DataFrame:
     """Distinct (product, variant, stock item, sku) rows of the variant table."""
     return variants.select(
@@ -132,9 +147,9 @@ def corrected_inventory_updates(
         order=["updated_at", "available"],
     )
     named = (
-        daily_last.join(broadcast_bounded(variant_lookup(variants)), "inventory_item_id", "left")
-        .join(broadcast_bounded(product_lookup(products)), "product_id", "left")
-        .join(broadcast_bounded(location_lookup(locations, settings)), "location_id", "left")
+        daily_last.join(broadcast_bounded(variant_lookup(variants), bounded_by=variants), "inventory_item_id", "left")
+        .join(broadcast_bounded(product_lookup(products), bounded_by=products), "product_id", "left")
+        .join(broadcast_bounded(location_lookup(locations, settings), bounded_by=locations), "location_id", "left")
         .select(
             F.col("updated_at").alias("inventory_update_utc_timestamp"),
             F.col("update_local_timestamp").alias("inventory_update_local_timestamp"),
@@ -155,7 +170,7 @@ def corrected_inventory_updates(
         & F.col("variant_id").isNotNull()
         & F.col("inventory_update_utc_timestamp").isNotNull()
     ).distinct()
-    kept = named.join(broadcast_bounded(wrong), bad_keys, "left_anti").select(*UPDATE_COLUMNS)
+    kept = named.join(broadcast_bounded(wrong, bounded_by=wrong_records), bad_keys, "left_anti").select(*UPDATE_COLUMNS)
     fixes = backfill.select(*[F.col(c).cast(named.schema[c].dataType) for c in UPDATE_COLUMNS])
     updates = kept.unionByName(fixes)
     if drop_unmatched_locations:

@@ -29,16 +29,25 @@ from stockflow.sources.tables import Sources
 class ReportPipeline:
     """Stages of one report run over ``sources`` with one ``settings`` (and run time).
 
-    With ``staging_root`` the raw change log is validated once and written in a
-    single pass, split by validity: rejected rows land in the quarantine partition,
-    and every later stage reads only the pruned columns of the valid partition.
+    With ``staging_root`` the corrected stock updates, which several later steps read,
+    are written there once as an intermediate table instead of being recomputed from
+    the raw change log by each reader.  With ``quarantine`` as well, change rows with a
+    malformed update time are written to a quarantine folder there.
     """
 
-    def __init__(self, sources: Sources, settings: Settings = DEFAULT_SETTINGS, staging_root: str | None = None):
+    def __init__(
+        self,
+        sources: Sources,
+        settings: Settings = DEFAULT_SETTINGS,
+        staging_root: str | None = None,
+        quarantine: bool = False,
+    ):
         self.sources = sources
         self.settings = settings
         self.staging_root = staging_root
+        self.quarantine = quarantine and staging_root is not None
         self.quarantine_path: str | None = None
+        self._updates: dict[bool, DataFrame] = {}
 
     @property
     def spark(self):
@@ -48,22 +57,14 @@ class ReportPipeline:
     @cached_property
     def _validated(self) -> tuple[DataFrame, DataFrame]:
         valid, rejected = I.validate_inventory_levels(self.sources.inventory_levels)
-        if self.staging_root is None:
+        if not self.quarantine:
             return valid, rejected
-        path = f"{self.staging_root.rstrip('/')}/inventory_levels_checked/{new_version()}"
-        parsed_cols = [c for c in valid.columns if c not in rejected.columns]
-        both = valid.withColumn("row_status", F.lit("valid")).unionByName(
-            rejected.select(*rejected.columns, *[F.lit(None).cast(valid.schema[c].dataType).alias(c) for c in parsed_cols]).withColumn(
-                "row_status", F.lit("quarantined")
-            )
-        )
-        both.write.mode("errorifexists").partitionBy("row_status").parquet(path)
-        self.quarantine_path = f"{path}/row_status=quarantined"
-        staged = self.spark.read.schema(both.schema).parquet(path)
-        return (
-            staged.where(F.col("row_status") == "valid").drop("row_status"),
-            staged.where(F.col("row_status") == "quarantined").select(*rejected.columns),
-        )
+        # Only rejected rows are written; valid rows stay a filtered scan of the source,
+        # which at scale costs a second read instead of a full rewrite of the log.
+        path = f"{self.staging_root.rstrip('/')}/quarantine/inventory_levels/{new_version()}"
+        rejected.write.mode("errorifexists").parquet(path)
+        self.quarantine_path = path
+        return valid, self.spark.read.schema(rejected.schema).parquet(path)
 
     @property
     def valid_levels(self) -> DataFrame:
@@ -74,17 +75,28 @@ class ReportPipeline:
         return self._validated[1]
 
     def updates(self, drop_unmatched_locations: bool = False) -> DataFrame:
-        s = self.sources
-        return I.corrected_inventory_updates(
-            self.valid_levels,
-            s.product_variants,
-            s.products,
-            s.locations,
-            s.wrong_inventory_records,
-            s.inventory_backfill,
-            self.settings,
-            drop_unmatched_locations=drop_unmatched_locations,
-        )
+        if drop_unmatched_locations not in self._updates:
+            s = self.sources
+            updates = I.corrected_inventory_updates(
+                self.valid_levels,
+                s.product_variants,
+                s.products,
+                s.locations,
+                s.wrong_inventory_records,
+                s.inventory_backfill,
+                self.settings,
+                drop_unmatched_locations=drop_unmatched_locations,
+            )
+            self._updates[drop_unmatched_locations] = self._stage(updates, "inventory_updates")
+        return self._updates[drop_unmatched_locations]
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate once and read it back (cuts lineage, avoids recomputing)."""
+        if self.staging_root is None:
+            return df
+        path = f"{self.staging_root.rstrip('/')}/{name}/{new_version()}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def intervals(self, drop_unmatched_locations: bool = False) -> DataFrame:
         return I.inventory_validity_intervals(self.updates(drop_unmatched_locations), self.settings)

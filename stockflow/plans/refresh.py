@@ -46,7 +46,7 @@ def refresh_all_reports(spark: SparkSession, sf_dir: str, root: str, settings: S
     ends with the same tables.  Returns (report, row_count) for the three tables.
     """
     rid = run_id(sf_dir, settings)
-    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging")
+    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging", quarantine=True)
     done = {name: _published_for_run(spark, root, name, rid) for name in REPORT_TABLES}
     counts = {}
     daily = None
@@ -89,7 +89,7 @@ def incremental_scorecard_refresh(
     stored scorecard the full table is built first.
     """
     stored = read_published(spark, root, "score_card")
-    p = ReportPipeline(Sources(spark, sf_dir), settings)
+    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging")
     if stored is None:
         publish(p.market_scorecard(), root, "score_card", note="full")
         return read_published(spark, root, "score_card")
@@ -118,7 +118,7 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
     unchanged; when they change, drop the stored table for a full rebuild.
     """
     name = "daily_inventory"
-    p = ReportPipeline(sources, settings)
+    p = ReportPipeline(sources, settings, staging_root=f"{root.rstrip('/')}/_staging")
     valid = p.valid_levels
     latest = latest_version(spark, root, name)
     new_watermark = valid.agg(F.max("_sdc_received_at")).first()[0]
@@ -183,9 +183,9 @@ class ReceivedBy(Sources):
         return df
 
 
-def point_in_time_location_report(spark: SparkSession, sf_dir: str, settings: Settings) -> DataFrame:
+def point_in_time_location_report(spark: SparkSession, sf_dir: str, settings: Settings, staging_root: str | None = None) -> DataFrame:
     """The location restock report as it would have been built at ``settings.as_of``."""
-    p = ReportPipeline(ReceivedBy(spark, sf_dir, settings.as_of), settings)
+    p = ReportPipeline(ReceivedBy(spark, sf_dir, settings.as_of), settings, staging_root=staging_root)
     return p.location_restock_report()
 
 

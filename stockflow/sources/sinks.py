@@ -53,6 +53,10 @@ def new_version() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
 
 
+def version_path(root: str, name: str, version: str) -> str:
+    return f"{root.rstrip('/')}/{name}/data/{version}"
+
+
 def publish(df: DataFrame, root: str, name: str, note: str = "", partition_by: tuple = ()) -> tuple[str, int]:
     """Write ``df`` as a new version of table ``name`` and make it visible atomically.
 
@@ -60,7 +64,7 @@ def publish(df: DataFrame, root: str, name: str, note: str = "", partition_by: t
     """
     spark = df.sparkSession
     version = new_version()
-    data_path = f"{root.rstrip('/')}/{name}/data/{version}"
+    data_path = version_path(root, name, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

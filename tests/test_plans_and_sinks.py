@@ -46,7 +46,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_quarantine_and_valid_rows_add_up_to_the_input(spark, scratch_dir):
     root = f"{data_root()}/odd"
-    p = jobs.pipeline(spark, root, staging_root=scratch_dir)
+    p = jobs.pipeline(spark, root, staging_root=scratch_dir, quarantine=True)
     raw = Sources(spark, root).inventory_levels
     valid = p.valid_levels.select(*raw.columns)
     assert spark_bag(valid.unionByName(p.rejected_levels)) == spark_bag(raw)

@@ -66,3 +66,19 @@ def test_point_in_time_report_after_every_arrival_equals_the_report(spark):
     late = "2030-01-01 00:00:00"
     got = jobs.point_in_time_location_report(spark, root, as_of=late)
     assert spark_bag(got) == spark_bag(jobs.pipeline(spark, root, late).location_restock_report())
+
+
+def test_catalog_history_merge_equals_full_history(spark, scratch_dir):
+    from stockflow.plans import catalog as C
+
+    root = f"{data_root()}/sf0.01"
+    catalog = jobs.pipeline(spark, root).daily_catalog
+    cut = dt.date(2021, 1, 15)
+    stored = C.catalog_history_intervals(catalog.where(f"date <= '{cut}'"))
+    last = catalog.where(f"date <= '{cut}'").agg({"date": "max"}).first()[0]
+    merged = C.merge_catalog_history(stored, catalog, last)
+    assert spark_bag(merged) == spark_bag(C.catalog_history_intervals(catalog))
+    # the stored job: a second run with no new days keeps the history
+    first = jobs.catalog_history_intervals(spark, root, output_dir=scratch_dir)
+    again = jobs.catalog_history_intervals(spark, root, output_dir=scratch_dir)
+    assert spark_bag(again) == spark_bag(first)

@@ -460,7 +460,7 @@ def incremental_daily_inventory_refresh(
     root = _out(spark, output_dir)
     if latest_version(spark, root, "daily_inventory") is None:
         earlier = previous_as_of or (_dt.datetime.fromisoformat(settings.as_of) - _dt.timedelta(days=14)).strftime("%Y-%m-%d %H:%M:%S")
-        then = RF.ReceivedBy(spark, sf_dir, earlier, cut=("inventory_levels",))
+        then = RF.ReceivedBy(spark, sf_dir, earlier, cut=("inventory_levels",), keep_unknown=True)
         RF.incremental_daily_inventory_refresh(spark, then, root, settings.with_as_of(earlier))
     return RF.incremental_daily_inventory_refresh(spark, Sources(spark, sf_dir), root, settings)
 

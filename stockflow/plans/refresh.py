@@ -114,8 +114,9 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
     days included, mark their (location name, variant) series as touched: those series
     are rebuilt in full.  Every other series keeps its stored rows and only its open
     interval gains the days up to the new local today.  Without a stored table the
-    full table is built.  Lookups, wrong-record lists and backfill are taken as
-    unchanged; when they change, drop the stored table for a full rebuild.
+    full table is built.  Rows without an arrival time count as present in every run.
+    Lookups, wrong-record lists and backfill are taken as unchanged; when they change,
+    drop the stored table for a full rebuild.
     """
     name = "daily_inventory"
     p = ReportPipeline(sources, settings, staging_root=f"{root.rstrip('/')}/_staging")
@@ -169,17 +170,24 @@ ARRIVAL_COLUMNS = {
 
 class ReceivedBy(Sources):
     """Source tables as they stood at a past run time: rows of the ``cut`` tables that
-    had arrived by then.  Other tables are used whole."""
+    had arrived by then.  Other tables are used whole.  Rows without an arrival time
+    are left out, unless ``keep_unknown`` counts them as present from the start."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str, cut: tuple = tuple(ARRIVAL_COLUMNS)):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of: str, cut: tuple = tuple(ARRIVAL_COLUMNS), keep_unknown: bool = False
+    ):
         super().__init__(spark, root)
         self.as_of = as_of
         self.cut = cut
+        self.keep_unknown = keep_unknown
 
     def table(self, name: str) -> DataFrame:
         df = super().table(name)
         if name in self.cut:
-            return df.where(F.col(ARRIVAL_COLUMNS[name]) <= T.as_of_literal(self.as_of))
+            arrived = F.col(ARRIVAL_COLUMNS[name]) <= T.as_of_literal(self.as_of)
+            if self.keep_unknown:
+                arrived = arrived | F.col(ARRIVAL_COLUMNS[name]).isNull()
+            return df.where(arrived)
         return df
 
 

@@ -11,20 +11,6 @@ from stockflow.functions.quantities import sentinel_to_null
 from stockflow.operators.joins import broadcast_bounded
 from stockflow.settings import Settings
 
-CATALOG_COLUMNS = [
-    "load_timestamp",
-    "date",
-    "variant_id_shopify",
-    "product_name",
-    "macro_category",
-    "micro_category",
-    "target_selection",
-    "qty_per_bin",
-    "qty_of_bins",
-    "msa",
-]
-
-
 def last_loads(catalog_loads: DataFrame) -> DataFrame:
     """The last load time of every UTC day that has loads (one row per day)."""
     return catalog_loads.groupBy(F.to_date("load_date").alias("_day")).agg(F.max("load_date").alias("load_date")).select(

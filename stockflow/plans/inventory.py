@@ -29,38 +29,6 @@ UPDATE_COLUMNS = [
     "schema_src",
 ]
 
-INTERVAL_COLUMNS = [
-    "inventory_location",
-    "location_id",
-    "inventory_update_local_timestamp",
-    "variant_id",
-    "sku_id",
-    "product_type",
-    "product_title",
-    "inventory_quantity",
-    "start_timestamp",
-    "end_timestamp",
-    "start_date",
-    "end_date",
-    "current_inventory_indicator",
-    "schema_src",
-]
-
-DAILY_COLUMNS = [
-    "date",
-    "day_of_week",
-    "inventory_location",
-    "msa",
-    "location_id",
-    "variant_id",
-    "sku_id",
-    "product_type",
-    "product_title",
-    "inventory_quantity",
-    "current_inventory_indicator",
-    "schema_src",
-]
-
 
 def _parsed_columns(ok):
     return [
@@ -84,18 +52,6 @@ def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def tag_inventory_levels(levels: DataFrame) -> DataFrame:
-    """The change log with the parsed columns and ``row_status`` ('valid' or
-    'quarantined'), computed in one pass; parsed columns are NULL on rejected rows."""
-    tagged = levels.withColumn("_ok", T.valid_offset_text("updated_at"))
-    ok = F.col("_ok")
-    return tagged.select(
-        *levels.columns,
-        *_parsed_columns(ok),
-        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantined")).alias("row_status"),
-    )
-
-
 def variant_lookup(variants: DataFrame) -> DataFrame:
     """Distinct (product, variant, stock item, sku) rows of the variant table."""
     return variants.select(

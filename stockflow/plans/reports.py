@@ -11,25 +11,6 @@ from stockflow.functions.quantities import restock_quantity, zero_if_null
 from stockflow.operators.rolling import same_day_count, trailing_sum
 from stockflow.settings import Settings
 
-RESTOCK_COLUMNS = [
-    "date",
-    "product_updated_at",
-    "updated_timestamp",
-    "inventory_location",
-    "variant_id",
-    "sku_id",
-    "product_name",
-    "macro_category",
-    "micro_category",
-    "inventory_quantity",
-    "current_inventory_indicator",
-    "target_selection",
-    "qty_per_bin",
-    "qty_of_bins",
-    "qty_replenishment",
-    "msa",
-]
-
 STOCK_SALES_COLUMNS = [
     "date",
     "last_7_days_begin",

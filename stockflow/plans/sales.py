@@ -12,9 +12,6 @@ from stockflow.functions.quantities import full_name, zero_if_null
 from stockflow.operators.joins import broadcast_bounded
 from stockflow.settings import Settings
 
-SALES_LINE_COLUMNS = ["local_order_date", "schema_src", "is_cancelled", "variant_id", "sales_quantity", "refund_quantity"]
-
-
 def order_date(settings: Settings):
     """Order day: UTC creation time moved by the fixed order offset."""
     return T.business_date("created_at", settings.order_offset_hours)

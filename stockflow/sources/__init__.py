@@ -2,7 +2,7 @@
 
 from stockflow.sources.schemas import SCHEMAS, SOURCE_TABLES
 from stockflow.sources.tables import Sources, read_source
-from stockflow.sources.sinks import publish, read_published, published_versions, reload_table, workspace
+from stockflow.sources.sinks import publish, published_versions, read_published, workspace
 
 __all__ = [
     "SCHEMAS",
@@ -12,6 +12,5 @@ __all__ = [
     "publish",
     "read_published",
     "published_versions",
-    "reload_table",
     "workspace",
 ]

@@ -98,11 +98,3 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
     if latest is None:
         return None
     return spark.read.parquet(f"{root.rstrip('/')}/{name}/data/{latest.version}")
-
-
-def reload_table(df: DataFrame, table: str) -> None:
-    """Replace all rows of an existing catalog table, keeping its definition.
-
-    Columns are matched by position, as an ``INSERT OVERWRITE`` does.
-    """
-    df.write.insertInto(table, overwrite=True)

@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.history import latest_per_group
@@ -41,20 +41,40 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def append_bronze(batch: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Store a micro-batch's raw rows under its batch id (idempotent on replay)."""
-    batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/bronze/{name}/batch_id={batch_id}")
+def append_bronze(batch: DataFrame, root: str, name: str, batch_id: int, partition: Column | None = None) -> None:
+    """Store a micro-batch's raw rows under its batch id (idempotent on replay).
 
+    With ``partition`` the rows are also split by that column (``_part``), so later
+    batches read back only the parts their keys fall in.
+    """
+    path = f"{root.rstrip('/')}/bronze/{name}/batch_id={batch_id}"
+    if partition is None:
+        batch.write.mode("overwrite").parquet(path)
+    else:
+        batch.withColumn("_part", partition).write.mode("overwrite").partitionBy("_part").parquet(path)
+
+
+def read_bronze(spark: SparkSession, root: str, name: str, parts: list | None = None) -> DataFrame | None:
+    """Raw rows stored so far for ``name`` (without batch id or part), or None.
 
-def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """All raw rows stored so far for ``name`` (without the batch id), or None."""
+    ``parts`` limits the read to those values of the part column; the folders of other
+    parts are pruned before any file is opened.
+    """
     path = f"{root.rstrip('/')}/bronze/{name}"
     try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        df = spark.read.parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    if parts is not None:
+        df = df.where(F.col("_part").isin(parts))
+    return df.select(*SCHEMAS[name].fieldNames())
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Hash bucket of a key, for partitioning stored rows by key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16) -> None:
@@ -67,8 +87,7 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     idempotent, so replays and late rows are safe.
     """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = updates.withColumn("_bucket", bucket)
+    incoming = updates.withColumn("_bucket", key_bucket(keys, buckets))
     touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
         return

@@ -18,7 +18,10 @@ from stockflow.plans import sales as S
 from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.sinks import publish, read_published
-from stockflow.streaming.common import append_bronze, read_bronze, run_available, stream_source, upsert_latest
+from stockflow.streaming.common import append_bronze, key_bucket, read_bronze, run_available, stream_source, upsert_latest
+
+# Hash parts of the stored change log; a batch reads back only the parts it touches.
+BRONZE_BUCKETS = 64
 
 
 def _path(source_dir: str, name: str) -> str:
@@ -81,11 +84,15 @@ def streaming_low_stock_alerts(
     """
     name = "low_stock_alerts"
 
+    series = ["location_id", "inventory_item_id"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_bronze(batch, root, "inventory_levels", batch_id)
+        append_bronze(batch, root, "inventory_levels", batch_id, partition=key_bucket(series, BRONZE_BUCKETS))
         valid_batch, _ = I.validate_inventory_levels(batch)
-        touched = valid_batch.select("location_id", "inventory_item_id").distinct()
-        history, _ = I.validate_inventory_levels(read_bronze(spark, root, "inventory_levels"))
+        touched = valid_batch.select(*series).distinct()
+        parts = [r[0] for r in touched.select(key_bucket(series, BRONZE_BUCKETS)).distinct().collect()]
+        # only the bronze parts holding the touched series are read back
+        history, _ = I.validate_inventory_levels(read_bronze(spark, root, "inventory_levels", parts))
         fresh = low_stock_alerts(history.join(touched, ["location_id", "inventory_item_id"], "left_semi"), threshold)
         stored = read_published(spark, root, name)
         kept = None if stored is None else stored.join(touched, ["location_id", "inventory_item_id"], "left_anti")
@@ -148,13 +155,14 @@ def streaming_daily_net_sales(
     table = f"{root.rstrip('/')}/daily_net_sales"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for t in _SALES_TABLES:
+        append_bronze(_unpack(batch, "shop_orders"), root, "shop_orders", batch_id, partition=S.order_date(settings))
+        for t in _SALES_TABLES[1:]:
             append_bronze(_unpack(batch, t), root, t, batch_id)
         days = _affected_dates(spark, root, batch, settings).collect()
         if not days:
             return
         day_list = [r["local_order_date"] for r in days]
-        orders = read_bronze(spark, root, "shop_orders").where(S.order_date(settings).isin(day_list))
+        orders = read_bronze(spark, root, "shop_orders", day_list)
         lines = read_bronze(spark, root, "order_line_items")
         refunds = read_bronze(spark, root, "refund_line_items")
         fresh = S.daily_net_sales(S.sales_lines(orders, lines, refunds, settings))
@@ -191,11 +199,11 @@ def streaming_shop_order_counts(
     table = f"{root.rstrip('/')}/shop_order_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_bronze(batch, root, "shop_orders", batch_id)
+        append_bronze(batch, root, "shop_orders", batch_id, partition=S.order_date(settings))
         days = [r["d"] for r in batch.select(S.order_date(settings).alias("d")).distinct().collect()]
         if not days:
             return
-        orders = read_bronze(spark, root, "shop_orders").where(S.order_date(settings).isin(days))
+        orders = read_bronze(spark, root, "shop_orders", days)
         fresh = live_order_counts(orders, settings)
         if fresh.limit(1).count() == 0:
             return

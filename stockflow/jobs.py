@@ -10,6 +10,8 @@ tables are published (default: a folder under the cluster's ``spark.checkpoint.d
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +48,13 @@ def pipeline(
     return ReportPipeline(Sources(spark, sf_dir), settings.with_as_of(as_of), staging_root=staging, quarantine=quarantine)
 
 
-def _out(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or workspace(spark, "tables")
+def _out(spark: SparkSession, output_dir: str | None, sf_dir: str | None = None) -> str:
+    """Where a job publishes: ``output_dir``, else a workspace folder of its own for
+    each source folder, so stored state of one dataset never mixes with another's."""
+    if output_dir:
+        return output_dir
+    source_key = hashlib.sha256(os.path.abspath(sf_dir).encode()).hexdigest()[:16] if sf_dir else "shared"
+    return workspace(spark, "tables", source_key)
 
 
 def _publish_and_read(df: DataFrame, root: str, name: str, note: str = "") -> DataFrame:
@@ -62,7 +69,7 @@ def _publish_and_read(df: DataFrame, root: str, name: str, note: str = "") -> Da
 def load_inventory_levels(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and parse the raw change log in one pass; malformed rows are written
     to the quarantine partition and the valid parsed rows are returned."""
-    p = pipeline(spark, sf_dir, staging_root=_out(spark, output_dir), quarantine=True)
+    p = pipeline(spark, sf_dir, staging_root=_out(spark, output_dir, sf_dir), quarantine=True)
     return p.valid_levels
 
 
@@ -119,7 +126,7 @@ def location_restock_report(
     spark: SparkSession, sf_dir: str, as_of: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Build and publish the daily location inventory table (restock per location)."""
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     return _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
 
@@ -128,7 +135,7 @@ def warehouse_gated_restock_report(
     spark: SparkSession, sf_dir: str, as_of: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Build the location report, publish it, and publish the warehouse-gated report from it."""
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     location = _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
     return _publish_and_read(p.warehouse_gated_restock_report(location), root, "warehouse_restock", p.settings.as_of)
@@ -143,7 +150,7 @@ def market_scorecard(
     spark: SparkSession, sf_dir: str, as_of: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Build and publish the market scorecard."""
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     return _publish_and_read(p.market_scorecard(), root, "score_card", p.settings.as_of)
 
@@ -392,7 +399,7 @@ def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str
     """Maintain the stored type-2 history of catalog attributes per variant and market:
     built in full the first time, afterwards extended with the catalog days after the
     last stored day.  Returns the stored history."""
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     catalog = pipeline(spark, sf_dir).daily_catalog
     latest = latest_version(spark, root, "catalog_history")
     if latest is None:
@@ -420,7 +427,7 @@ def sku_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_all_reports(spark: SparkSession, sf_dir: str, as_of: str | None = None, output_dir: str | None = None) -> DataFrame:
     """Rebuild the three report tables with one run time; returns their row counts."""
     settings = DEFAULT_SETTINGS.with_as_of(as_of)
-    return RF.refresh_all_reports(spark, sf_dir, _out(spark, output_dir), settings)
+    return RF.refresh_all_reports(spark, sf_dir, _out(spark, output_dir, sf_dir), settings)
 
 
 def reload_scorecard_in_place(
@@ -428,7 +435,7 @@ def reload_scorecard_in_place(
 ) -> DataFrame:
     """Replace all rows of the catalog table ``table`` with a fresh scorecard, keeping
     its definition (created on first use)."""
-    location = f"{_out(spark, output_dir)}/catalog/{table}"
+    location = f"{_out(spark, output_dir, sf_dir)}/catalog/{table}"
     return RF.reload_table_in_place(spark, pipeline(spark, sf_dir, as_of).market_scorecard(), table, location)
 
 
@@ -438,7 +445,7 @@ def incremental_scorecard_refresh(
     """Recompute the stored scorecard from ``from_date`` on (default: two weeks before
     the run date); builds the full table first when none is stored."""
     settings = DEFAULT_SETTINGS.with_as_of(as_of)
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     if from_date is None:
         from_date = _dt.datetime.fromisoformat(settings.as_of).date() - _dt.timedelta(days=14)
     if read_published(spark, root, "score_card") is None:
@@ -457,7 +464,7 @@ def incremental_daily_inventory_refresh(
     since its watermark.  With nothing stored, the table is first built as it stood at
     ``previous_as_of`` (default: two weeks earlier), from the rows received by then."""
     settings = DEFAULT_SETTINGS.with_as_of(as_of)
-    root = _out(spark, output_dir)
+    root = _out(spark, output_dir, sf_dir)
     if latest_version(spark, root, "daily_inventory") is None:
         earlier = previous_as_of or (_dt.datetime.fromisoformat(settings.as_of) - _dt.timedelta(days=14)).strftime("%Y-%m-%d %H:%M:%S")
         then = RF.ReceivedBy(spark, sf_dir, earlier, cut=("inventory_levels",), keep_unknown=True)
@@ -472,7 +479,7 @@ def point_in_time_location_report(spark: SparkSession, sf_dir: str, as_of: str |
 
 def upsert_orders_current_state(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the replicated order rows into the stored one-row-per-order table."""
-    return RF.merge_order_versions(spark, Sources(spark, sf_dir).shop_orders, _out(spark, output_dir))
+    return RF.merge_order_versions(spark, Sources(spark, sf_dir).shop_orders, _out(spark, output_dir, sf_dir))
 
 
 # --- streaming -----------------------------------------------------------------------

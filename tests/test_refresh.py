@@ -82,3 +82,16 @@ def test_catalog_history_merge_equals_full_history(spark, scratch_dir):
     first = jobs.catalog_history_intervals(spark, root, output_dir=scratch_dir)
     again = jobs.catalog_history_intervals(spark, root, output_dir=scratch_dir)
     assert spark_bag(again) == spark_bag(first)
+
+
+def test_default_state_is_kept_apart_per_source_folder(spark):
+    small, odd = f"{data_root()}/sf0.001", f"{data_root()}/odd"
+    jobs.upsert_orders_current_state(spark, small)
+    jobs.catalog_history_intervals(spark, small)
+    got_orders = jobs.upsert_orders_current_state(spark, odd)
+    got_history = jobs.catalog_history_intervals(spark, odd)
+    from stockflow.plans import catalog as C
+    from stockflow.plans.orders import current_order_state
+
+    assert spark_bag(got_orders) == spark_bag(current_order_state(jobs.Sources(spark, odd).shop_orders))
+    assert spark_bag(got_history) == spark_bag(C.catalog_history_intervals(jobs.pipeline(spark, odd).daily_catalog))

@@ -87,3 +87,9 @@ def week_start(c) -> Column:
 
 def date_literal(d: _dt.date) -> Column:
     return F.lit(d.isoformat()).cast("date")
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``).  The
+    difference is taken as a day-time interval, so no time zone is involved."""
+    return (_col(end) - _col(start)).cast("interval second").cast("long")

@@ -34,7 +34,7 @@ def late_arrival_report(valid_levels: DataFrame) -> DataFrame:
     """Rows per update day and shop, how many arrived more than a day late, and the
     worst delay in hours."""
     utc = T.utc_from_offset_text("updated_at")
-    lag_seconds = F.timestamp_diff("SECOND", utc, F.col("_sdc_received_at"))
+    lag_seconds = T.seconds_between(utc, "_sdc_received_at")
     rows = valid_levels.where(F.col("_sdc_received_at").isNotNull()).select(
         F.to_date(utc).alias("update_date"), "schema_src", lag_seconds.alias("_lag")
     )

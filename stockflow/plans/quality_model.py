@@ -71,7 +71,7 @@ def labelled_updates(valid_levels: DataFrame, variants: DataFrame, locations: Da
         F.col("_prev").isNull().cast("double").alias("first_in_series"),
         F.hour("update_local_timestamp").cast("double").alias("hour"),
         F.dayofweek("update_local_timestamp").cast("double").alias("weekday"),
-        F.coalesce(F.timestamp_diff("MINUTE", F.col("updated_utc"), F.col("_sdc_received_at")) / F.lit(60.0), F.lit(0.0)).alias("delay_hours"),
+        F.coalesce(T.seconds_between("updated_utc", "_sdc_received_at") / F.lit(3600.0), F.lit(0.0)).alias("delay_hours"),
         F.count(F.lit(1)).over(per_day).cast("double").alias("updates_that_day"),
     )
 

@@ -87,3 +87,23 @@ def test_series_neighbours_do_not_depend_on_segmenting(spark):
         plain = fn(updates, keys, order, "inventory_quantity", "n")
         cut = fn(updates, keys, order, "inventory_quantity", "n", segment=F.to_date("inventory_update_local_timestamp"))
         assert spark_bag(plain) == spark_bag(cut)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "location_restock_report", "market_scorecard", "current_stock_by_location", "daily_order_counts", "late_arrival_report",
+        "inventory_validity_intervals", "daily_net_sales", "stale_inventory_series", "cancelled_order_share", "demand_forecast_7d",
+    ],
+)
+def test_results_do_not_depend_on_the_session_time_zone(spark, name, scratch_dir):
+    root = f"{data_root()}/odd"
+    fn = getattr(jobs, name)
+    kwargs = {"output_dir": scratch_dir} if "output_dir" in fn.__code__.co_varnames else {}
+    in_utc = spark_bag(fn(spark, root, **kwargs))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = spark_bag(fn(spark, root, **kwargs))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc

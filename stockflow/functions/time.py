@@ -93,3 +93,10 @@ def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``).  The
     difference is taken as a day-time interval, so no time zone is involved."""
     return (_col(end) - _col(start)).cast("interval second").cast("long")
+
+
+def hour_number(c) -> Column:
+    """Hours since 1970-01-01 of a ``timestamp_ntz`` (no time zone involved); a
+    segment key for series that can hold many rows per day."""
+    c = _col(c)
+    return F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)

@@ -57,7 +57,7 @@ def labelled_updates(valid_levels: DataFrame, variants: DataFrame, locations: Da
         order=["updated_utc", "available", "updated_at", "current_indicator", "schema_src", "_sdc_received_at"],
         value="available",
         out="_prev",
-        segment=F.to_date("updated_utc"),
+        segment=T.hour_number("updated_utc"),
     )
     per_day = Window.partitionBy("inventory_item_id", "location_id", "update_day")
     qty = F.coalesce(F.col("available"), F.lit(0)).cast("double")

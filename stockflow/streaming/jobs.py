@@ -66,7 +66,7 @@ def low_stock_alerts(valid_levels: DataFrame, threshold: int) -> DataFrame:
         order=["updated_utc", "available", "updated_at", "current_indicator", "schema_src", "_sdc_received_at"],
         value="available",
         out="_prev",
-        segment=F.to_date("updated_utc"),
+        segment=T.hour_number("updated_utc"),
     )
     # no preceding row and a preceding row without a quantity both leave _prev NULL
     at_or_below = F.col("available").isNotNull() & (F.col("available") <= F.lit(threshold))

@@ -20,8 +20,8 @@ from stockflow.plans import analytics as A
 from stockflow.plans import catalog as C
 from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
-from stockflow.plans import orders as O
 from stockflow.plans import forecast as FC
+from stockflow.plans import orders as O
 from stockflow.plans import products as PR
 from stockflow.plans import quality_model as QM
 from stockflow.plans import refresh as RF
@@ -67,8 +67,9 @@ def _publish_and_read(df: DataFrame, root: str, name: str, note: str = "") -> Da
 
 
 def load_inventory_levels(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate and parse the raw change log in one pass; malformed rows are written
-    to the quarantine partition and the valid parsed rows are returned."""
+    """Validate and parse the raw change log: rows with a malformed update time are
+    written to a quarantine folder, the valid rows are returned with the parsed
+    offset, local update time and update day."""
     p = pipeline(spark, sf_dir, staging_root=_out(spark, output_dir, sf_dir), quarantine=True)
     return p.valid_levels
 
@@ -402,13 +403,14 @@ def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str
     root = _out(spark, output_dir, sf_dir)
     catalog = pipeline(spark, sf_dir).daily_catalog
     latest = latest_version(spark, root, "catalog_history")
-    if latest is None:
+    if latest is None or not latest.note:
         history = C.catalog_history_intervals(catalog)
     else:
         stored = spark.read.parquet(version_path(root, "catalog_history", latest.version))
         history = C.merge_catalog_history(stored, catalog, _dt.date.fromisoformat(latest.note))
     last_day = catalog.agg(F.max("date")).first()[0]
-    return _publish_and_read(history, root, "catalog_history", note=last_day.isoformat() if last_day else latest.note if latest else "")
+    note = last_day.isoformat() if last_day is not None else (latest.note if latest is not None else "")
+    return _publish_and_read(history, root, "catalog_history", note=note)
 
 
 def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:

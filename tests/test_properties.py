@@ -50,3 +50,17 @@ def test_daily_inventory_rows_equal_clipped_interval_lengths(spark):
         F.greatest("start_date", F.lit(calendar.lo)).alias("a"), F.least("end_date", F.lit(calendar.hi)).alias("b")
     ).where("a <= b").select(F.sum(F.date_diff("b", "a") + 1)).first()[0]
     assert p.daily_inventory().count() == days
+
+
+def test_scorecard_with_unattributed_is_the_scorecard_plus_the_grid(spark):
+    root = f"{data_root()}/odd"
+    got = jobs.scorecard_with_unattributed(spark, root)
+    base = got.where("location_code is null").drop("location_code")
+    assert spark_bag(base) == spark_bag(jobs.pipeline(spark, root).market_scorecard())
+    # the placeholder rows, rebuilt in plain Python from the grid and the unattributed sales
+    sales = {(r.local_order_date, r.variant_id): r.sku_sales_quantity for r in jobs.unattributed_net_sales(spark, root).collect()}
+    grid = [(r.date, r.variant_id) for r in jobs.date_variant_grid(spark, root).collect()]
+    expected = sorted(((d, v, sales.get((d, v), 0)) for d, v in grid), key=repr)
+    extra = got.where("location_code = 'MIA-blanks'").select("date", "variant_id", "sku_sales_quantity").collect()
+    assert sorted((tuple(r) for r in extra), key=repr) == expected
+    assert got.where("location_code = 'MIA-blanks' and inventory_quantity is not null").count() == 0

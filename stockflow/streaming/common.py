@@ -54,11 +54,14 @@ def append_bronze(batch: DataFrame, root: str, name: str, batch_id: int, partiti
         batch.withColumn("_part", partition).write.mode("overwrite").partitionBy("_part").parquet(path)
 
 
-def read_bronze(spark: SparkSession, root: str, name: str, parts: list | None = None) -> DataFrame | None:
+def read_bronze(
+    spark: SparkSession, root: str, name: str, parts: list | None = None, columns: Sequence[str] | None = None
+) -> DataFrame | None:
     """Raw rows stored so far for ``name`` (without batch id or part), or None.
 
     ``parts`` limits the read to those values of the part column; the folders of other
-    parts are pruned before any file is opened.
+    parts are pruned before any file is opened.  ``columns`` defaults to the source
+    table's declared columns.
     """
     path = f"{root.rstrip('/')}/bronze/{name}"
     try:
@@ -69,7 +72,13 @@ def read_bronze(spark: SparkSession, root: str, name: str, parts: list | None =
         raise
     if parts is not None:
         df = df.where(F.col("_part").isin(parts))
-    return df.select(*SCHEMAS[name].fieldNames())
+    return df.select(*(columns or SCHEMAS[name].fieldNames()))
+
+
+def parts_of(df: DataFrame, part: Column) -> list:
+    """The distinct part values a (small) set of keys falls in; at most the bucket or
+    day count, so collecting them is bounded."""
+    return [r[0] for r in df.select(part.alias("_p")).distinct().collect()]
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:

@@ -18,7 +18,15 @@ from stockflow.plans import sales as S
 from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.sinks import publish, read_published
-from stockflow.streaming.common import append_bronze, key_bucket, read_bronze, run_available, stream_source, upsert_latest
+from stockflow.streaming.common import (
+    append_bronze,
+    key_bucket,
+    parts_of,
+    read_bronze,
+    run_available,
+    stream_source,
+    upsert_latest,
+)
 
 # Hash parts of the stored change log; a batch reads back only the parts it touches.
 BRONZE_BUCKETS = 64
@@ -127,18 +135,43 @@ def _unpack(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col("source") == name).select(F.from_json("payload", SCHEMAS[name]).alias("r")).select("r.*")
 
 
-def _affected_dates(spark: SparkSession, root: str, batch: DataFrame, settings: Settings) -> DataFrame:
+def _store_sales_batch(batch: DataFrame, root: str, batch_id: int, settings: Settings) -> None:
+    """Store a batch's orders by order day, lines by order bucket and refunds by line
+    bucket, plus two narrow indexes (line id to order id, order id to order day)
+    bucketed by their first column, so later batches look rows up by key."""
+    orders = _unpack(batch, "shop_orders")
+    lines = _unpack(batch, "order_line_items")
+    refunds = _unpack(batch, "refund_line_items")
+    append_bronze(orders, root, "shop_orders", batch_id, partition=S.order_date(settings))
+    append_bronze(lines, root, "order_line_items", batch_id, partition=key_bucket(["_sdc_source_key_id"], BRONZE_BUCKETS))
+    append_bronze(refunds, root, "refund_line_items", batch_id, partition=key_bucket(["line_item_id"], BRONZE_BUCKETS))
+    line_index = lines.select(F.col("id").alias("line_id"), F.col("_sdc_source_key_id").alias("order_id"))
+    append_bronze(line_index, root, "line_index", batch_id, partition=key_bucket(["line_id"], BRONZE_BUCKETS))
+    order_index = orders.select(F.col("id").alias("order_id"), S.order_date(settings).alias("order_day"))
+    append_bronze(order_index, root, "order_index", batch_id, partition=key_bucket(["order_id"], BRONZE_BUCKETS))
+
+
+def _affected_dates(spark: SparkSession, root: str, batch: DataFrame, settings: Settings) -> list:
     """Order days whose totals a batch can change: days of every order the batch's
-    orders, lines or refunds belong to."""
-    lines = read_bronze(spark, root, "order_line_items")
-    ids = _unpack(batch, "shop_orders").select("id").unionByName(
-        _unpack(batch, "order_line_items").select(F.col("_sdc_source_key_id").alias("id"))
+    orders, lines or refunds belong to.  Only the index buckets of the batch's keys
+    are read."""
+    order_ids = _unpack(batch, "shop_orders").select(F.col("id").alias("order_id")).unionByName(
+        _unpack(batch, "order_line_items").select(F.col("_sdc_source_key_id").alias("order_id"))
     )
-    if lines is not None:
-        refunded = _unpack(batch, "refund_line_items").select(F.col("line_item_id").alias("id"))
-        ids = ids.unionByName(lines.join(refunded, "id", "left_semi").select(F.col("_sdc_source_key_id").alias("id")))
-    orders = read_bronze(spark, root, "shop_orders")
-    return orders.join(ids.distinct(), "id", "left_semi").select(S.order_date(settings).alias("local_order_date")).distinct()
+    refunded = _unpack(batch, "refund_line_items").select(F.col("line_item_id").alias("line_id")).distinct()
+    line_parts = parts_of(refunded, key_bucket(["line_id"], BRONZE_BUCKETS))
+    line_index = read_bronze(spark, root, "line_index", line_parts, columns=["line_id", "order_id"]) if line_parts else None
+    if line_index is not None:
+        order_ids = order_ids.unionByName(line_index.join(refunded, "line_id", "left_semi").select("order_id"))
+    order_ids = order_ids.distinct()
+    order_parts = parts_of(order_ids, key_bucket(["order_id"], BRONZE_BUCKETS))
+    if not order_parts:
+        return []
+    order_index = read_bronze(spark, root, "order_index", order_parts, columns=["order_id", "order_day"])
+    if order_index is None:
+        return []
+    days = order_index.join(order_ids, "order_id", "left_semi").select("order_day").distinct()
+    return [r[0] for r in days.collect()]
 
 
 def streaming_daily_net_sales(
@@ -147,24 +180,28 @@ def streaming_daily_net_sales(
     """Maintain net units per order day, shop and variant from three streams.
 
     A batch stores its rows, finds the order days it can change and recomputes those
-    days from all stored rows with the batch rules (distinct rows, refunds deduplicated
+    days from the stored rows with the batch rules (distinct rows, refunds deduplicated
     on line and quantity, uncancelled versions counted), then overwrites only those
-    days' partitions.  A day once present never loses all its rows, so overwriting
-    partitions is exact.
+    days' partitions.  The recomputation reads the stored orders of those days, the
+    line buckets of their orders and the refund buckets of their lines.  A day once
+    present never loses all its rows, so overwriting partitions is exact.
     """
     table = f"{root.rstrip('/')}/daily_net_sales"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_bronze(_unpack(batch, "shop_orders"), root, "shop_orders", batch_id, partition=S.order_date(settings))
-        for t in _SALES_TABLES[1:]:
-            append_bronze(_unpack(batch, t), root, t, batch_id)
-        days = _affected_dates(spark, root, batch, settings).collect()
+        _store_sales_batch(batch, root, batch_id, settings)
+        days = _affected_dates(spark, root, batch, settings)
         if not days:
             return
-        day_list = [r["local_order_date"] for r in days]
-        orders = read_bronze(spark, root, "shop_orders", day_list)
-        lines = read_bronze(spark, root, "order_line_items")
-        refunds = read_bronze(spark, root, "refund_line_items")
+        orders = read_bronze(spark, root, "shop_orders", days)
+        order_parts = parts_of(orders.select(F.col("id").alias("order_id")), key_bucket(["order_id"], BRONZE_BUCKETS))
+        lines = read_bronze(spark, root, "order_line_items", order_parts)
+        if lines is None:
+            lines = spark.createDataFrame([], SCHEMAS["order_line_items"])
+        line_parts = parts_of(lines.select(F.col("id").alias("line_id")), key_bucket(["line_id"], BRONZE_BUCKETS))
+        refunds = read_bronze(spark, root, "refund_line_items", line_parts)
+        if refunds is None:
+            refunds = spark.createDataFrame([], SCHEMAS["refund_line_items"])
         fresh = S.daily_net_sales(S.sales_lines(orders, lines, refunds, settings))
         (
             fresh.write.mode("overwrite")

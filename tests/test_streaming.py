@@ -66,3 +66,18 @@ def test_live_order_counts_take_back_later_cancellations(spark, tmp_path):
         (r.schema_src, r.local_order_date): r.orders - r.cancelled_orders for r in jobs.cancelled_order_share(spark, src).collect()
     }
     assert {(r.schema_src, r.local_order_date): r.live_orders for r in got.collect()} == exact
+
+
+def test_net_sales_stream_with_orders_first_and_no_refunds_yet(spark, tmp_path):
+    src = f"{data_root()}/odd"
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _split(spark, src, "shop_orders", feed, 2, seed=9)
+    empty = Sources(spark, src)
+    for name in ("order_line_items", "refund_line_items"):
+        empty.table(name).limit(0).write.parquet(os.path.join(feed, f"{name}.parquet"))
+    first = ST.streaming_daily_net_sales(spark, feed, state, max_files_per_trigger=1)
+    assert first.where("variant_id is not null").count() == 0
+    _split(spark, src, "order_line_items", feed, 2, seed=9)
+    _split(spark, src, "refund_line_items", feed, 2, seed=9)
+    got = ST.streaming_daily_net_sales(spark, feed, state, max_files_per_trigger=1)
+    assert spark_bag(got) == spark_bag(jobs.daily_net_sales(spark, src))

@@ -20,7 +20,7 @@ from stockflow.plans.orders import current_order_state
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.plans.reports import SCORECARD_COLUMNS
 from stockflow.settings import Settings
-from stockflow.sources.sinks import latest_version, publish, published_versions, read_published
+from stockflow.sources.sinks import latest_version, new_version, publish, published_versions, read_published
 from stockflow.sources.tables import Sources
 
 REPORT_TABLES = ("daily_location_inventory", "warehouse_restock", "score_card")
@@ -51,8 +51,9 @@ def refresh_all_reports(spark: SparkSession, sf_dir: str, root: str, settings: S
     counts = {}
     daily = None
     if done["daily_location_inventory"] is None or done["score_card"] is None:
-        daily_path = f"{root.rstrip('/')}/_staging/daily_inventory/{rid}"
-        p.daily_inventory().write.mode("overwrite").parquet(daily_path)
+        # A fresh folder per attempt: a resumed run never deletes what a stopped one left.
+        daily_path = f"{root.rstrip('/')}/_staging/daily_inventory/{rid}/{new_version()}"
+        p.daily_inventory().write.mode("errorifexists").parquet(daily_path)
         daily = spark.read.parquet(daily_path)
     if done["daily_location_inventory"] is None:
         _, counts["daily_location_inventory"] = publish(p.location_restock_report(daily), root, "daily_location_inventory", note=rid)

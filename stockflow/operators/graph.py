@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stockflow.sources.sinks import workspace
 
 
-def connected_components(links: DataFrame, node: str = "node", attribute: str = "attribute", max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    links: DataFrame, node: str = "node", attribute: str = "attribute", max_rounds: int | None = None
+) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``links`` holds (node, attribute) pairs; two nodes are connected when they share an
@@ -18,13 +20,18 @@ def connected_components(links: DataFrame, node: str = "node", attribute: str =
     takes the smallest label of its nodes, then every node the smallest label of its
     attributes.  Rounds repeat until no label changes; the round count is bounded by
     the graph's diameter.  Labels are checkpointed each round, so lineage stays short
-    and a lost executor recomputes one round only.
+    and a lost executor recomputes one round only.  With ``max_rounds`` a run that has
+    not converged by then fails instead of returning partial labels.
     """
     spark = links.sparkSession
     workspace(spark)  # makes sure a checkpoint folder exists
     edges = links.select(F.col(node).alias("node"), F.col(attribute).alias("attribute")).distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
         attr_label = edges.join(labels, "node").groupBy("attribute").agg(F.min("label").alias("a_label"))
         proposed = edges.join(attr_label, "attribute").groupBy("node").agg(F.min("a_label").alias("p_label"))
         updated = (

@@ -77,6 +77,16 @@ def test_connected_components_follow_links_to_any_depth(spark):
     assert labels[50] == 50
 
 
+def test_connected_components_fail_rather_than_stop_early(spark):
+    # a path of 30 nodes needs more rounds than the bound given here
+    links = [(i, f"a{i}") for i in range(30)] + [(i + 1, f"a{i}") for i in range(29)]
+    df = spark.createDataFrame(links, "node long, attribute string")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        connected_components(df, max_rounds=3)
+    labels = {r.node: r.label for r in connected_components(df).collect()}
+    assert set(labels.values()) == {0} and len(labels) == 30
+
+
 def test_series_neighbours_do_not_depend_on_segmenting(spark):
     updates = jobs.corrected_inventory_updates(spark, f"{data_root()}/odd")
     from stockflow.operators.history import next_in_series, previous_in_series

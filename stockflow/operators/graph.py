@@ -44,3 +44,36 @@ def connected_components(
         if changed == 0:
             break
     return labels
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """Label the nodes of an edge list (``a``, ``b``) with the smallest node they connect to.
+
+    Returns (``node``, ``component``) for every node that has a link.  Each round moves
+    links towards the smallest neighbour twice: first those to larger neighbours, then
+    those to smaller ones.  Long chains shrink by half a round, so the number of rounds
+    grows with the logarithm of the longest chain, and the number of links never grows.
+    Rounds repeat until the links no longer change; each is checkpointed, so a lost
+    executor costs part of one round.
+    """
+    workspace(links.sparkSession)  # makes sure a checkpoint folder exists
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    state = _edge_state(edges)
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        outward = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        nearest = outward.groupBy("a").agg(F.min("b").alias("m"))
+        inward = outward.join(nearest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = inward.unionByName(nearest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        previous, state = state, _edge_state(edges)
+        if state == previous:
+            break
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _edge_state(edges: DataFrame) -> tuple:
+    """Number of links and a sum of their hashes: equal for equal sets of links."""
+    hashed = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed)).first())

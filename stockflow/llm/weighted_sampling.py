@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 POSITIONS = 64
 # Draws are looked up in a table: each position spreads the pairs over its rows anew.
 _ROWS_LOG2 = 16
-_BLOCK = 1024
+_BLOCK = 512
 
 _random = np.random.Generator(np.random.PCG64(20))
 _r, _c = (-np.log(1 - _random.random((2, 1 << _ROWS_LOG2))).sum(axis=0) for _ in range(2))
@@ -38,14 +38,14 @@ def _draw(rows: np.ndarray, weights: np.ndarray | int) -> tuple[np.ndarray, np.n
 
 
 # Most pairs stand once in a text, at level 0.
-_VALUES_OF_ONE = _draw(np.arange(1 << _ROWS_LOG2), 1)[0]
+_VALUES_OF_ONE = _draw(np.arange(1 << _ROWS_LOG2), 1)[0].astype(np.float32)
 
 
 def _weighted_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct word pairs, ascending, and their counts."""
-    words = text.encode().split()
-    pairs = map(b" ".join, zip(words, words[1:])) if len(words) > 1 else words
-    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, pairs), np.uint64), return_counts=True)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.encode().split()), np.uint64)
+    pairs = (words[:-1] ^ words[:-1] >> np.uint64(32)) * _SPREAD[0] + words[1:] if len(words) > 1 else words
+    return np.unique(pairs, return_counts=True)
 
 
 def samples(text: str | None) -> np.ndarray:
@@ -53,14 +53,18 @@ def samples(text: str | None) -> np.ndarray:
     hashes, counts = _weighted_pairs(text or "")
     if not len(hashes):
         return np.empty(0, np.uint16)
-    least, chosen = np.full(POSITIONS, np.inf), np.zeros(POSITIONS, np.uint64)
+    least, chosen = np.full(POSITIONS, np.inf, np.float32), np.zeros(POSITIONS, np.uint64)
     position = np.arange(POSITIONS)
     for once in (True, False):
         alike, weights = hashes[(counts == 1) == once], counts[(counts == 1) == once]
         for start in range(0, len(alike), _BLOCK):
             block = alike[start : start + _BLOCK]
-            rows = np.multiply.outer(_SPREAD, block) >> _TO_ROW
-            values, levels = (_VALUES_OF_ONE[rows], None) if once else _draw(rows, weights[start : start + _BLOCK])
+            rows = (np.multiply.outer(_SPREAD, block) >> _TO_ROW).view(np.int64)
+            if once:
+                values = _VALUES_OF_ONE.take(rows, mode="wrap")
+            else:
+                values, levels = _draw(rows, weights[start : start + _BLOCK])
+                values = values.astype(np.float32)
             best = values.argmin(axis=1)
             value = values[position, best]
             sample = block[best] if once else block[best] + levels[position, best].astype(np.int64).astype(np.uint64)

@@ -56,7 +56,8 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     their texts; rows without an id come last.  A single document follows itself.
     """
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Several ranges a task, so that the tasks come out about even.
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     schema = pa.schema(zip(names, [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]))
 

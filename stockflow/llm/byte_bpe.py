@@ -113,7 +113,7 @@ def decode_column(ids: Column, ranks_path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([codec(path).decode([] if r is None else r.tolist()) for r in rows], dtype=object)
+        return pd.Series([codec(path).decode([] if r is None else list(r)) for r in rows], dtype=object)
 
     return decode(ids)
 

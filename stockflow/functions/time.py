@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss followed by a signed HH:mm offset, nothing else.
-OFFSET_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+OFFSET_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
 _WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
@@ -90,9 +90,9 @@ def date_literal(d: _dt.date) -> Column:
 
 
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``).  The
+    """Seconds from ``start`` to ``end`` (both ``timestamp_ntz``), fractions kept.  The
     difference is taken as a day-time interval, so no time zone is involved."""
-    return (_col(end) - _col(start)).cast("interval second").cast("long")
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)").cast("double")
 
 
 def hour_number(c) -> Column:

@@ -53,7 +53,9 @@ def _out(spark: SparkSession, output_dir: str | None, sf_dir: str | None = None)
     each source folder, so stored state of one dataset never mixes with another's."""
     if output_dir:
         return output_dir
-    source_key = hashlib.sha256(os.path.abspath(sf_dir).encode()).hexdigest()[:16] if sf_dir else "shared"
+    # Only a local path depends on the working directory; an address of a store does not.
+    source = sf_dir.rstrip("/") if sf_dir and "://" in sf_dir else os.path.abspath(sf_dir or "shared")
+    source_key = hashlib.sha256(source.encode()).hexdigest()[:16]
     return workspace(spark, "tables", source_key)
 
 
@@ -244,6 +246,13 @@ def restock_totals_by_market(spark: SparkSession, sf_dir: str, as_of: str | None
     return A.restock_totals_by_market(p.location_restock_report(), p.settings)
 
 
+def warehouse_pick_list(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Units to pick in each market warehouse for every selling location."""
+    p = pipeline(spark, sf_dir, as_of)
+    daily = p.daily_inventory()
+    return A.warehouse_pick_list(p.location_restock_report(daily), daily, p.settings)
+
+
 def warehouse_shortfall(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Restock demand the market warehouse cannot cover."""
     p = pipeline(spark, sf_dir, as_of)
@@ -293,6 +302,12 @@ def stock_sales_reconciliation(spark: SparkSession, sf_dir: str, as_of: str | No
     return A.stock_sales_reconciliation(p.daily_shop_stock(), p.daily_net_sales)
 
 
+def daily_sales_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders, sales value and refunded value per order day and shop."""
+    p = pipeline(spark, sf_dir)
+    return SL.daily_sales_value(p.sources.shop_orders, p.sources.order_line_items, p.sources.refund_line_items, p.settings)
+
+
 def refund_rate_by_variant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Units sold, refunded and the refund rate per variant."""
     return A.refund_rate_by_variant(pipeline(spark, sf_dir).sales_lines)
@@ -398,19 +413,9 @@ def catalog_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the stored type-2 history of catalog attributes per variant and market:
-    built in full the first time, afterwards extended with the catalog days after the
-    last stored day.  Returns the stored history."""
-    root = _out(spark, output_dir, sf_dir)
-    catalog = pipeline(spark, sf_dir).daily_catalog
-    latest = latest_version(spark, root, "catalog_history")
-    if latest is None or not latest.note:
-        history = C.catalog_history_intervals(catalog)
-    else:
-        stored = spark.read.parquet(version_path(root, "catalog_history", latest.version))
-        history = C.merge_catalog_history(stored, catalog, _dt.date.fromisoformat(latest.note))
-    last_day = catalog.agg(F.max("date")).first()[0]
-    note = last_day.isoformat() if last_day is not None else (latest.note if latest is not None else "")
-    return _publish_and_read(history, root, "catalog_history", note=note)
+    built in full the first time, afterwards rebuilt from the first catalog day that has
+    changed.  Returns the stored history."""
+    return RF.refresh_catalog_history(spark, pipeline(spark, sf_dir).daily_catalog, _out(spark, output_dir, sf_dir))
 
 
 def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
@@ -520,6 +525,8 @@ def demand_forecast_7d(spark: SparkSession, sf_dir: str, cutoff=None) -> DataFra
     p = pipeline(spark, sf_dir)
     daily = FC.market_daily_units(p.daily_net_sales, p.settings)
     cutoff = cutoff or FC.last_sales_day(daily)
+    if cutoff is None:  # nothing was ever sold
+        return spark.createDataFrame([], "msa string, variant_id bigint, forecast_date date, forecast_units double")
     return FC.demand_forecast(daily, p.daily_catalog, cutoff)
 
 

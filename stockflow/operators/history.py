@@ -14,7 +14,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import broadcast_bounded
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -114,12 +113,12 @@ def expand_to_days(
 
     Intervals are clipped to the calendar's range before ``explode(sequence(...))``,
     so open intervals never generate days the calendar does not have; empty or NULL
-    intervals give nothing.  The calendar is then joined by equality on the day, as a
-    broadcast of checked size: no range join and no nested loop.
+    intervals give nothing.  The calendar, a fixed table of a few years of days, is then broadcast
+    and joined by equality: no range join and no nested loop.
     """
     lo, hi = calendar_bounds(calendar, date_col)
     if lo is None:  # an empty calendar covers no day
-        lo, hi = _dt.date(1, 1, 2), _dt.date(1, 1, 1)
+        lo, hi = _dt.date(1970, 1, 2), _dt.date(1970, 1, 1)
     first = F.greatest(F.col(start_col), F.lit(lo))
     last = F.least(F.col(end_col), F.lit(hi))
     days = (
@@ -127,4 +126,4 @@ def expand_to_days(
         .where((first <= last))
         .withColumn(date_col, F.explode(F.sequence(first, last)))
     )
-    return days.join(broadcast_bounded(calendar), date_col, "inner")
+    return days.join(F.broadcast(calendar), date_col, "inner")

@@ -22,14 +22,39 @@ def restock_totals_by_market(report: DataFrame, settings: Settings) -> DataFrame
     )
 
 
+def _warehouse_stock(daily: DataFrame, settings: Settings) -> DataFrame:
+    """Stock and name of the market warehouse per day, market and variant."""
+    held = daily.where(F.col("inventory_location").isin(*settings.warehouses)).groupBy("date", "msa", "variant_id")
+    return held.agg(F.sum("inventory_quantity").alias("_ws"), F.min("inventory_location").alias("warehouse"))
+
+
+def warehouse_pick_list(report: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
+    """Units to pick for each selling location, within the market warehouse's stock.
+
+    A location needs the greatest restock quantity that its report rows name.  Scarce
+    stock goes to the greatest needs first, then by location name.
+    """
+    selling = report.where(~F.col("inventory_location").isin(*settings.warehouses) & (F.col("qty_replenishment") > 0))
+    key = ["date", "msa", "variant_id"]
+    needs = selling.groupBy(*key, "inventory_location").agg(F.max("qty_replenishment").alias("units_needed"))
+    stocked = needs.join(_warehouse_stock(daily, settings).where("_ws > 0"), key)
+    served_before = Window.partitionBy(*key).orderBy(F.desc("units_needed"), "inventory_location").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_ws") - F.coalesce(F.sum("units_needed").over(served_before), F.lit(0))
+    return stocked.select(
+        "date",
+        "msa",
+        "warehouse",
+        "variant_id",
+        "inventory_location",
+        "units_needed",
+        F.col("_ws").cast("long").alias("warehouse_stock"),
+        F.greatest(F.least("units_needed", left), F.lit(0)).cast("long").alias("units_to_pick"),
+    )
+
+
 def warehouse_shortfall(totals: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
     """Restock demand against the market warehouse's stock, with the uncovered units."""
-    stock = (
-        daily.where(F.col("inventory_location").isin(*settings.warehouses))
-        .groupBy("date", "msa", "variant_id")
-        .agg(F.sum("inventory_quantity").alias("_ws"))
-    )
-    joined = totals.join(stock, ["date", "msa", "variant_id"], "left").withColumn(
+    joined = totals.join(_warehouse_stock(daily, settings), ["date", "msa", "variant_id"], "left").withColumn(
         "warehouse_stock", F.coalesce(F.col("_ws"), F.lit(0)).cast("long")
     )
     short = F.when(F.col("warehouse_stock") > 0, F.col("units_needed") - F.col("warehouse_stock")).otherwise(F.col("units_needed"))

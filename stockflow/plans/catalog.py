@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stockflow.functions import time as T
 from stockflow.functions.markets import recode, split_markets
 from stockflow.functions.quantities import sentinel_to_null
-from stockflow.operators.joins import broadcast_bounded
 from stockflow.settings import Settings
 
 def last_loads(catalog_loads: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
     market becomes one row per code, and identical rows collapse.  Conflicting rows for
     one (date, variant, market) all stay.
     """
-    latest = catalog_loads.join(broadcast_bounded(last_loads(catalog_loads)), "load_date", "left_semi")
+    latest = catalog_loads.join(last_loads(catalog_loads), "load_date", "left_semi")
     cleaned = latest.where(
         F.col("variant_id_shopify").isNotNull()
         & (F.col("variant_id_shopify") != F.lit(settings.placeholder_variant))
@@ -75,14 +74,14 @@ def catalog_history_intervals(catalog: DataFrame) -> DataFrame:
     """Type-2 history per variant and market: each attribute version with the first and
     last catalog day of every unbroken run in which it held.
 
-    Catalog days are numbered once (a small table, broadcast); a run is a stretch of
+    Catalog days are numbered once (a small table); a run is a stretch of
     consecutive numbers, found with the gaps-and-islands trick: the day number minus
     the row number is constant inside a run.
     """
     days = catalog.select("date").distinct()
     numbered = days.withColumn("_day_no", F.dense_rank().over(Window.orderBy("date")))
     keyed = ["variant_id_shopify", "msa", *ATTRIBUTE_COLUMNS]
-    held = catalog.select(*keyed, "date").distinct().join(broadcast_bounded(numbered), "date", "inner")
+    held = catalog.select(*keyed, "date").distinct().join(numbered, "date", "inner")
     w = Window.partitionBy(*keyed).orderBy("_day_no")
     runs = held.withColumn("_run", F.col("_day_no") - F.row_number().over(w))
     return runs.groupBy(*keyed, "_run").agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to")).drop("_run")

@@ -169,17 +169,12 @@ def source_quality_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in tables.items():
         first = SCHEMAS[name].fieldNames()[0] if name in SCHEMAS else df.columns[0]
-        totals = df.groupBy(F.lit(name).alias("table_name")).agg(
+        totals = df.agg(
             F.count(F.lit(1)).alias("row_count"), F.count(F.when(F.col(first).isNull(), F.lit(1))).alias("null_first_column")
-        )
-        distinct = df.distinct().groupBy(F.lit(name).alias("table_name")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+        ).withColumn("table_name", F.lit(name))
+        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).withColumn("table_name", F.lit(name))
         parts.append(
-            totals.join(distinct, "table_name", "full").select(
-                "table_name",
-                F.coalesce("row_count", F.lit(0)).alias("row_count"),
-                F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
-                F.coalesce("null_first_column", F.lit(0)).alias("null_first_column"),
-            )
+            totals.join(distinct, "table_name").select("table_name", "row_count", "distinct_rows", "null_first_column")
         )
     out = parts[0]
     for p in parts[1:]:

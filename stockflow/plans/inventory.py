@@ -6,13 +6,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.functions.markets import market_from_location
 from stockflow.operators.history import expand_to_days, latest_per_group, next_in_series
-from stockflow.operators.joins import broadcast_bounded
 from stockflow.settings import Settings
 
 UPDATE_COLUMNS = [
@@ -103,9 +104,9 @@ def corrected_inventory_updates(
         order=["updated_at", "available"],
     )
     named = (
-        daily_last.join(broadcast_bounded(variant_lookup(variants), bounded_by=variants), "inventory_item_id", "left")
-        .join(broadcast_bounded(product_lookup(products), bounded_by=products), "product_id", "left")
-        .join(broadcast_bounded(location_lookup(locations, settings), bounded_by=locations), "location_id", "left")
+        daily_last.join(variant_lookup(variants), "inventory_item_id", "left")
+        .join(product_lookup(products), "product_id", "left")
+        .join(location_lookup(locations, settings), "location_id", "left")
         .select(
             F.col("updated_at").alias("inventory_update_utc_timestamp"),
             F.col("update_local_timestamp").alias("inventory_update_local_timestamp"),
@@ -126,7 +127,7 @@ def corrected_inventory_updates(
         & F.col("variant_id").isNotNull()
         & F.col("inventory_update_utc_timestamp").isNotNull()
     ).distinct()
-    kept = named.join(broadcast_bounded(wrong, bounded_by=wrong_records), bad_keys, "left_anti").select(*UPDATE_COLUMNS)
+    kept = named.join(wrong, bad_keys, "left_anti").select(*UPDATE_COLUMNS)
     fixes = backfill.select(*[F.col(c).cast(named.schema[c].dataType) for c in UPDATE_COLUMNS])
     updates = kept.unionByName(fixes)
     if drop_unmatched_locations:
@@ -150,6 +151,17 @@ def interval_order() -> list[str]:
     ]
 
 
+def _with_next_update(updates: DataFrame, segment: Column | None = None) -> DataFrame:
+    return next_in_series(
+        updates,
+        keys=["inventory_location", "variant_id"],
+        order=interval_order(),
+        value="inventory_update_local_timestamp",
+        out="_next_ts",
+        segment=segment,
+    )
+
+
 def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_open_flag: bool = False) -> DataFrame:
     """Each update holds until the next update of its (location name, variant).
 
@@ -158,14 +170,11 @@ def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_op
     update's own offset hours, and includes that day.  End dates may precede start
     dates when two updates fall on one local day; expansion drops those.
     """
-    with_next = next_in_series(
-        updates,
-        keys=["inventory_location", "variant_id"],
-        order=interval_order(),
-        value="inventory_update_local_timestamp",
-        out="_next_ts",
-        segment=F.to_date("inventory_update_local_timestamp"),
-    )
+    # A named series has about one row per day.  Updates without a name or variant all
+    # share a few series, which are cut into days; rows without a time come first.
+    is_named = F.col("inventory_location").isNotNull() & F.col("variant_id").isNotNull()
+    day = F.coalesce(F.to_date("inventory_update_local_timestamp"), T.date_literal(_dt.date.min))
+    with_next = _with_next_update(updates.where(is_named)).unionByName(_with_next_update(updates.where(~is_named), day))
     open_end = F.timestamp_add("HOUR", T.offset_hours("inventory_update_utc_timestamp"), T.as_of_literal(settings.as_of))
     return with_next.select(
         "inventory_location",

@@ -3,12 +3,11 @@ counts, sales without a location, and the current state of replicated orders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.operators.history import calendar_bounds, latest_per_group
-from stockflow.operators.joins import broadcast_bounded
 from stockflow.operators.rolling import trailing_sum
 from stockflow.plans.reports import SCORECARD_COLUMNS
 from stockflow.plans.sales import sales_lines, with_sales_location
@@ -84,36 +83,39 @@ def date_variant_grid(calendar: DataFrame, unattributed: DataFrame) -> DataFrame
     if variants.limit(1).count() == 0:
         return days.select("date", F.lit(None).cast("long").alias("variant_id"))
     grid = variants.select("variant_id", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"))
-    return grid.join(broadcast_bounded(days), "date", "inner").select("date", "variant_id")
+    return grid.join(F.broadcast(days), "date", "inner").select("date", "variant_id")
 
 
 def scorecard_with_unattributed(
-    scorecard: DataFrame, grid: DataFrame, unattributed: DataFrame, settings: Settings, placeholder: str = "MIA-blanks"
+    scorecard: DataFrame,
+    grid: DataFrame,
+    unattributed: DataFrame,
+    settings: Settings,
+    location_code: str = "MIA-blanks",
+    market: str = "Miami",
 ) -> DataFrame:
-    """The scorecard plus zero-stock rows for sales without a selling location.
+    """The scorecard plus rows without stock for sales that have no selling location.
 
-    Extra rows sit under the ``placeholder`` location code, with NULL stock and
-    categories, and the day's unattributed net units as sales (0 when none).
-    Scorecard rows carry a NULL location code.
+    The added rows stand under a placeholder location and market.  They carry the day's
+    unattributed net units (0 when none) and the sum of the trailing days before, so that
+    these sales can be restocked too.  Scorecard rows carry a NULL location code.
     """
     sales = unattributed.select(F.col("local_order_date").alias("date"), "variant_id", "sku_sales_quantity")
-    extra = grid.join(sales, ["date", "variant_id"], "left").select(
-        "date",
-        F.date_sub("date", settings.trailing_days).alias("last_7_days_begin"),
-        T.weekday_name("date").alias("day_of_week"),
-        F.lit(None).cast("string").alias("msa"),
-        "variant_id",
-        F.lit(None).cast("long").alias("inventory_quantity"),
-        F.coalesce(F.col("sku_sales_quantity"), F.lit(0)).cast("long").alias("sku_sales_quantity"),
-        F.lit(None).cast("string").alias("macro_category"),
-        F.lit(None).cast("string").alias("micro_category"),
-        F.lit(None).cast("string").alias("target_selection"),
-        F.lit(None).cast("timestamp_ntz").alias("load_timestamp"),
-        F.lit(None).cast("long").alias("last_7_days_sku_sales"),
-        F.lit(placeholder).alias("location_code"),
-    )
+    units = F.coalesce(F.col("sku_sales_quantity"), F.lit(0)).cast("long")
+    added = grid.join(sales, ["date", "variant_id"], "left").withColumn("sku_sales_quantity", units)
+    days_before = Window.partitionBy("variant_id").orderBy(F.unix_date("date")).rangeBetween(-settings.trailing_days, -1)
+    counts = F.col("variant_id").isNotNull() & (F.col("date") >= T.date_literal(settings.first_valid_date))
+    filled = {
+        "last_7_days_begin": F.date_sub("date", settings.trailing_days),
+        "day_of_week": T.weekday_name("date"),
+        "location_code": F.lit(location_code),
+        "msa": F.lit(market),
+        "last_7_days_sku_sales": F.when(counts, F.sum("sku_sales_quantity").over(days_before)),
+    }
     base = scorecard.select(*SCORECARD_COLUMNS, F.lit(None).cast("string").alias("location_code"))
-    return base.unionByName(extra)
+    place = SCORECARD_COLUMNS.index("msa")
+    base = base.select(*SCORECARD_COLUMNS[:place], "location_code", *SCORECARD_COLUMNS[place:])
+    return base.unionByName(added.withColumns(filled), allowMissingColumns=True)
 
 
 def current_order_state(orders: DataFrame) -> DataFrame:

@@ -76,6 +76,12 @@ def labelled_updates(valid_levels: DataFrame, variants: DataFrame, locations: Da
     )
 
 
+_SCORED = (
+    "location_id", "inventory_item_id", "updated_at", "inventory_location", "variant_id", "available",
+    "cast(label as int) as listed_wrong",
+)
+
+
 def bad_record_scores(labelled: DataFrame, holdout_share: float = 0.2) -> tuple[DataFrame, float]:
     """Train on the rows outside the hash-chosen holdout and score every row.
 
@@ -85,7 +91,9 @@ def bad_record_scores(labelled: DataFrame, holdout_share: float = 0.2) -> tuple[
     split = F.pmod(F.xxhash64("location_id", "inventory_item_id", "updated_at"), F.lit(1000)) < F.lit(int(holdout_share * 1000))
     data = labelled.withColumn("_holdout", split)
     positives = data.where(~F.col("_holdout")).agg(F.avg("label")).first()[0] or 0.0
-    weight = (1.0 - positives) / positives if positives > 0 else 1.0
+    if not 0 < positives < 1:  # one class only: nothing to tell apart
+        return data.select(*map(F.expr, _SCORED), F.lit(float(positives)).alias("wrong_probability"), F.col("_holdout").alias("held_out")), float("nan")
+    weight = (1.0 - positives) / positives
     data = data.withColumn("_weight", F.when(F.col("label") > 0, F.lit(weight)).otherwise(F.lit(1.0)))
     model = Pipeline(
         stages=[
@@ -96,8 +104,7 @@ def bad_record_scores(labelled: DataFrame, holdout_share: float = 0.2) -> tuple[
     scored = model.transform(data)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored.where(F.col("_holdout")))
     out = scored.select(
-        "location_id", "inventory_item_id", "updated_at", "inventory_location", "variant_id", "available",
-        F.col("label").cast("int").alias("listed_wrong"),
+        *map(F.expr, _SCORED),
         vector_to_array("probability")[1].alias("wrong_probability"),
         F.col("_holdout").alias("held_out"),
     )

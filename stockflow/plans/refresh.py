@@ -8,7 +8,6 @@ see a complete version and a stopped run can simply be started again.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,56 +15,64 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.plans import inventory as I
+from stockflow.plans.catalog import catalog_history_intervals, merge_catalog_history
 from stockflow.plans.orders import current_order_state
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.plans.reports import SCORECARD_COLUMNS
 from stockflow.settings import Settings
-from stockflow.sources.sinks import latest_version, new_version, publish, published_versions, read_published
+from stockflow.sources.sinks import latest_version, new_version, publish, read_published, version_path
 from stockflow.sources.tables import Sources
 
 REPORT_TABLES = ("daily_location_inventory", "warehouse_restock", "score_card")
 
 
-def run_id(sf_dir: str, settings: Settings) -> str:
-    """Identity of a run: the inputs folder and every setting, the run time included."""
-    text = json.dumps({"sources": sf_dir, "settings": repr(settings)}, sort_keys=True)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
-
-
-def _published_for_run(spark: SparkSession, root: str, name: str, rid: str):
-    versions = published_versions(spark, root, name).where(F.col("note") == rid).orderBy(F.col("version").desc()).limit(1).collect()
-    return versions[0] if versions else None
-
-
 def refresh_all_reports(spark: SparkSession, sf_dir: str, root: str, settings: Settings) -> DataFrame:
     """Rebuild and publish the three report tables with one run time.
 
-    The daily inventory is written once and shared by the location report and the
-    scorecard.  A report already published by this same run (same inputs folder and
-    settings) is kept, so starting a stopped run again resumes where it stopped and
-    ends with the same tables.  Returns (report, row_count) for the three tables.
+    Every call reads the sources anew, so rows that arrived since the last run count.
+    The columns of the daily inventory that the reports use are written once and shared.
+    Each table is published atomically; a stopped run is simply started again.  Returns
+    (report, row_count) for the three tables.
     """
-    rid = run_id(sf_dir, settings)
-    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging", quarantine=True)
-    done = {name: _published_for_run(spark, root, name, rid) for name in REPORT_TABLES}
-    counts = {}
-    daily = None
-    if done["daily_location_inventory"] is None or done["score_card"] is None:
-        # A fresh folder per attempt: a resumed run never deletes what a stopped one left.
-        daily_path = f"{root.rstrip('/')}/_staging/daily_inventory/{rid}/{new_version()}"
-        p.daily_inventory().write.mode("errorifexists").parquet(daily_path)
-        daily = spark.read.parquet(daily_path)
-    if done["daily_location_inventory"] is None:
-        _, counts["daily_location_inventory"] = publish(p.location_restock_report(daily), root, "daily_location_inventory", note=rid)
-    if done["warehouse_restock"] is None:
-        location = spark.read.parquet(f"{root.rstrip('/')}/daily_location_inventory/data/{_published_for_run(spark, root, 'daily_location_inventory', rid).version}")
-        _, counts["warehouse_restock"] = publish(p.warehouse_gated_restock_report(location), root, "warehouse_restock", note=rid)
-    if done["score_card"] is None:
-        _, counts["score_card"] = publish(p.market_scorecard(shop_stock=I.daily_shop_stock(daily)), root, "score_card", note=rid)
-    for name, row in done.items():
-        if row is not None:
-            counts[name] = row.row_count
-    return spark.createDataFrame([(name, int(counts[name])) for name in REPORT_TABLES], "report string, row_count bigint")
+    staging = f"{root.rstrip('/')}/_staging"
+    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=staging, quarantine=True)
+    daily_path = f"{staging}/daily_inventory/{new_version()}"
+    p.daily_inventory().drop("product_type", "product_title").write.parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
+    version, locations = publish(p.location_restock_report(daily), root, REPORT_TABLES[0])
+    location_report = spark.read.parquet(version_path(root, REPORT_TABLES[0], version))
+    _, gated = publish(p.warehouse_gated_restock_report(location_report), root, REPORT_TABLES[1])
+    _, scored = publish(p.market_scorecard(shop_stock=I.daily_shop_stock(daily)), root, REPORT_TABLES[2])
+    return spark.createDataFrame(list(zip(REPORT_TABLES, (locations, gated, scored))), "report string, row_count bigint")
+
+
+def refresh_catalog_history(spark: SparkSession, catalog: DataFrame, root: str) -> DataFrame:
+    """Bring the stored type-2 catalog history up to date with ``catalog``.
+
+    A checksum of every catalog day is stored beside the history.  The first day that is
+    new, gone or different from its checksum, be it an old day that got a later load, is
+    where the history is cut off and built again.  The checksums are published after the
+    history; a run stopped in between does the same work again.
+    """
+    row = F.xxhash64(*catalog.columns).cast("decimal(38,0)")
+    days = catalog.groupBy("date").agg(F.sum(row).alias("checksum"))
+    stored, known = read_published(spark, root, "catalog_history"), read_published(spark, root, "catalog_history_days")
+    last_kept = None
+    if stored is not None and known is not None:
+        both = days.join(known.withColumnRenamed("checksum", "stored_checksum"), "date", "full")
+        changed = both.where(~F.col("checksum").eqNullSafe(F.col("stored_checksum"))).agg(F.min("date")).first()[0]
+        if changed is None:
+            return stored
+        last_kept = days.where(F.col("date") < F.lit(changed)).agg(F.max("date")).first()[0]
+    if last_kept is None:
+        history = catalog_history_intervals(catalog)
+    else:
+        kept = stored.where(F.col("valid_from") <= F.lit(last_kept))
+        kept = kept.withColumn("valid_to", F.least("valid_to", F.lit(last_kept)))
+        history = merge_catalog_history(kept, catalog, last_kept)
+    publish(history, root, "catalog_history")
+    publish(days, root, "catalog_history_days")
+    return read_published(spark, root, "catalog_history")
 
 
 def reload_table_in_place(spark: SparkSession, df: DataFrame, table: str, location: str) -> DataFrame:
@@ -107,6 +114,17 @@ def _series_key():
     return F.struct("inventory_location", "variant_id")
 
 
+def _side_tables(sources: Sources) -> dict[str, list[str]]:
+    """Row count and checksum of every table, besides the change log, that stock depends on."""
+    names = ("product_variants", "products", "locations", "wrong_inventory_records", "inventory_backfill", "calendar_dates")
+    found = {}
+    for name in names:
+        table = sources.table(name)
+        row = F.xxhash64(*table.columns).cast("decimal(38,0)")
+        found[name] = [str(x) for x in table.agg(F.count("*"), F.sum(row)).first()]
+    return found
+
+
 def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, root: str, settings: Settings) -> DataFrame:
     """Bring a stored daily inventory table to ``settings.as_of``.
 
@@ -116,18 +134,19 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
     are rebuilt in full.  Every other series keeps its stored rows and only its open
     interval gains the days up to the new local today.  Without a stored table the
     full table is built.  Rows without an arrival time count as present in every run.
-    Lookups, wrong-record lists and backfill are taken as unchanged; when they change,
-    drop the stored table for a full rebuild.
+    When a lookup, the wrong-record list, the backfill or the calendar has changed since,
+    everything is rebuilt.
     """
     name = "daily_inventory"
     p = ReportPipeline(sources, settings, staging_root=f"{root.rstrip('/')}/_staging")
     valid = p.valid_levels
     latest = latest_version(spark, root, name)
-    new_watermark = valid.agg(F.max("_sdc_received_at")).first()[0]
-    if latest is None:
-        publish(p.daily_inventory(), root, name, note=json.dumps({"watermark": str(new_watermark), "as_of": settings.as_of}))
+    new_watermark = valid.agg(F.max("_sdc_received_at").cast("string")).first()[0]
+    note = json.dumps({"watermark": new_watermark, "as_of": settings.as_of, "side_tables": _side_tables(sources)})
+    meta = json.loads(latest.note) if latest is not None else {}
+    if meta.get("watermark") is None or meta.get("side_tables") != json.loads(note)["side_tables"]:
+        publish(p.daily_inventory(), root, name, note=note)
         return read_published(spark, root, name)
-    meta = json.loads(latest.note)
     stored = spark.read.parquet(f"{root.rstrip('/')}/{name}/data/{latest.version}")
     old_as_of = meta["as_of"]
     watermark = F.lit(meta["watermark"]).cast("timestamp_ntz")
@@ -157,7 +176,7 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
     extended = I.daily_inventory(open_rows, p.calendar, settings)
     kept = stored.withColumn("_series", _series_key()).join(touched, "_series", "left_anti").drop("_series")
     result = kept.unionByName(rebuilt).unionByName(extended)
-    publish(result, root, name, note=json.dumps({"watermark": str(new_watermark), "as_of": settings.as_of}))
+    publish(result, root, name, note=note)
     return read_published(spark, root, name)
 
 

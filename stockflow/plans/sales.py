@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.functions.quantities import full_name, zero_if_null
-from stockflow.operators.joins import broadcast_bounded
 from stockflow.settings import Settings
 
 def order_date(settings: Settings):
@@ -41,7 +40,7 @@ def with_sales_location(orders: DataFrame, locations: DataFrame, settings: Setti
     """Add customer_name and sales_location_id: the desk location for sales-desk
     customers, else the order's own location (NULL stays NULL)."""
     named = orders.withColumn("customer_name", full_name("customer__first_name", "customer__last_name"))
-    return named.join(broadcast_bounded(sales_desk_ids(locations, settings)), "customer_name", "left").withColumn(
+    return named.join(sales_desk_ids(locations, settings), "customer_name", "left").withColumn(
         "sales_location_id", F.coalesce(F.col("desk_location_id"), F.col("location_id"))
     ).drop("desk_location_id")
 
@@ -71,7 +70,9 @@ def sales_lines(orders: DataFrame, lines: DataFrame, refunds: DataFrame, setting
         .distinct()
         .where(F.col("cancelled_at").isNull())
     )
-    joined = o.join(distinct_lines(lines), "order_id", "left").join(distinct_refunds(refunds), "line_id", "left")
+    # Refunds join lines first: orders without lines have no line id to join on.
+    sold = distinct_lines(lines).join(distinct_refunds(refunds), "line_id", "left")
+    joined = o.join(sold, "order_id", "left")
     return joined.select(
         "local_order_date",
         "schema_src",
@@ -90,6 +91,12 @@ def daily_net_sales(lines: DataFrame) -> DataFrame:
     ).select("local_order_date", "schema_src", "variant_id", "sku_sales_quantity")
 
 
+def refunded_per_line(refunds: DataFrame) -> DataFrame:
+    """Units refunded per order line; a refund line id counts once, with its greatest quantity."""
+    per_refund_line = refunds.groupBy(F.col("line_item_id").alias("line_id"), "id").agg(F.max("quantity").alias("q"))
+    return per_refund_line.groupBy("line_id").agg(F.sum("q").alias("refunded"))
+
+
 def daily_net_sales_refunds_first(orders: DataFrame, lines: DataFrame, refunds: DataFrame, settings: Settings) -> DataFrame:
     """Net units with each line's refunds summed before the join.
 
@@ -102,11 +109,30 @@ def daily_net_sales_refunds_first(orders: DataFrame, lines: DataFrame, refunds:
         .distinct()
         .where(F.col("cancelled_at").isNull())
     )
-    per_refund_line = refunds.groupBy(F.col("line_item_id").alias("line_id"), "id").agg(F.max("quantity").alias("q"))
-    per_line = per_refund_line.groupBy("line_id").agg(F.sum("q").alias("refunded"))
-    joined = o.join(distinct_lines(lines), "order_id", "left").join(per_line, "line_id", "left")
+    per_line = refunded_per_line(refunds)
+    joined = o.join(distinct_lines(lines).join(per_line, "line_id", "left"), "order_id", "left")
     return (
         joined.groupBy("schema_src", "local_order_date", "variant_id")
         .agg((F.sum(zero_if_null("sold")) - F.sum(zero_if_null("refunded"))).cast("long").alias("sku_sales_quantity"))
         .select("local_order_date", "schema_src", "variant_id", "sku_sales_quantity")
     )
+
+
+def daily_sales_value(orders: DataFrame, lines: DataFrame, refunds: DataFrame, settings: Settings) -> DataFrame:
+    """Orders, sales value and refunded value per order day and shop.
+
+    Uncancelled orders without lines count as orders of no value.  Rows that were sent
+    again change nothing.  A line without a quantity or price is worth nothing.
+    """
+    o = since_sales_start(orders, settings).where(F.col("cancelled_at").isNull())
+    o = o.select(order_date(settings).alias("local_order_date"), "id", "schema_src").distinct()
+    sold = lines.where(F.col("variant_id").isNotNull())
+    sold = sold.select(F.col("_sdc_source_key_id").alias("id"), F.col("id").alias("line_id"), "variant_id", "quantity", "price").distinct()
+    value = lambda units: F.sum(F.coalesce(F.col(units) * F.col("price"), F.lit(0.0)))
+    per_order = sold.join(refunded_per_line(refunds), "line_id", "left").groupBy("id").agg(value("quantity").alias("sold"), value("refunded").alias("back"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    return (
+        o.join(per_order, "id", "left")
+        .groupBy("local_order_date", "schema_src")
+        .agg(F.count_distinct("id").alias("orders"), total("sold").alias("sales_value"), total("back").alias("refund_value"))
+    )

@@ -1,6 +1,4 @@
 -- uses: daily_order_counts
-SELECT l1.local_order_date, l1.sales_location_id, CAST(sum(l2.count_of_orders) AS BIGINT) AS last_7_day_sales
-FROM daily_order_counts l1
-LEFT JOIN daily_order_counts l2
-  ON l2.local_order_date BETWEEN l1.last_7_day_begin_date AND l1.local_order_date AND l1.sales_location_id = l2.sales_location_id
-GROUP BY 1, 2
+SELECT local_order_date, sales_location_id, sum(count_of_orders) OVER eight_days ::BIGINT AS last_7_day_sales
+FROM daily_order_counts
+WINDOW eight_days AS (PARTITION BY sales_location_id ORDER BY local_order_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW)

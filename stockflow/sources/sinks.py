@@ -14,6 +14,7 @@ data folder that no reader follows.  Rerunning simply publishes a new version.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -39,7 +40,7 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running report jobs")
         base = tempfile.mkdtemp(prefix="stockflow-")
         spark.sparkContext.setCheckpointDir(base)

@@ -19,11 +19,14 @@ from __future__ import annotations
 import os
 from typing import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.operators.history import latest_per_group
 from stockflow.sources.schemas import SCHEMAS
+from stockflow.sources.sinks import latest_version, publish, read_published
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,34 +89,42 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence[str], buckets: int = 16) -> None:
-    """Merge ``updates`` into the table at ``path``, keeping per key the row greatest in
-    ``order`` (ties broken on the remaining columns).
-
-    The table is partitioned into hash buckets of the key; only the buckets a batch
-    touches are read, merged and overwritten (dynamic partition overwrite), so the
-    cost follows the batch, not the table.  A maximum is order-independent and
-    idempotent, so replays and late rows are safe.
-    """
-    spark = updates.sparkSession
-    incoming = updates.withColumn("_bucket", key_bucket(keys, buckets))
-    touched = [r["_bucket"] for r in incoming.select("_bucket").distinct().collect()]
-    if not touched:
-        return
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; no rows if no batch has written it yet."""
     try:
-        existing = spark.read.schema(incoming.schema).parquet(path).where(F.col("_bucket").isin(touched))
-        rows = existing.unionByName(incoming)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = incoming
-    merged = latest_per_group(rows, [*keys, "_bucket"], list(order)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
+        return spark.createDataFrame([], schema)
+
+
+def store_batch(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Keep the rows of one micro-batch in a folder of their own.
+
+    A batch that is replayed after a stop replaces its own rows only.
+    """
+    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batches/batch_id={batch_id}")
+
+
+def merge_batches(spark: SparkSession, root: str, name: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row greatest in ``order`` over all stored batches.
+
+    Batches that came since the last merge are merged into a new published version, which
+    notes the last batch that it holds.  A stop at any point leaves the version before it
+    and all batches in place.
+    """
+    last = latest_version(spark, root, f"{name}_merged")
+    batches = read_or_empty(spark, f"{root.rstrip('/')}/{name}/batches", f"{schema}, batch_id bigint")
+    fresh = batches.where(F.col("batch_id") > F.lit(int(last.note) if last else -1))
+    newest = fresh.agg(F.max("batch_id")).first()[0]
+    merged = read_published(spark, root, f"{name}_merged")
+    if newest is not None:
+        rows = fresh.drop("batch_id")
+        rows = rows if merged is None else rows.unionByName(merged)
+        publish(latest_per_group(rows, list(keys), list(order)), root, f"{name}_merged", note=str(newest))
+        merged = read_published(spark, root, f"{name}_merged")
+    return spark.createDataFrame([], schema) if merged is None else merged
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -19,13 +19,15 @@ from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.sinks import publish, read_published
 from stockflow.streaming.common import (
+    merge_batches,
+    read_or_empty,
     append_bronze,
     key_bucket,
     parts_of,
     read_bronze,
     run_available,
     stream_source,
-    upsert_latest,
+    store_batch,
 )
 
 # Hash parts of the stored change log; a batch reads back only the parts it touches.
@@ -43,19 +45,19 @@ def streaming_current_stock(spark: SparkSession, source_dir: str, root: str, max
     """Maintain the latest stock per (location, item) from the change log stream.
 
     Malformed rows go to a quarantine folder per batch; valid rows are reduced to the
-    latest per key within the batch and upserted by key.
+    latest per key within the batch and merged by key when the run ends.
     """
-    table = f"{root.rstrip('/')}/current_stock"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, rejected = I.validate_inventory_levels(batch)
         rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/inventory_levels/batch_id={batch_id}")
         latest = D.current_stock_by_location(valid)
-        upsert_latest(latest, table, ["location_id", "inventory_item_id"], ["updated_utc", "available"])
+        store_batch(latest, root, "current_stock", batch_id)
 
     stream = stream_source(spark, _path(source_dir, "inventory_levels"), "inventory_levels", max_files_per_trigger)
     run_available(stream, handle, f"{root.rstrip('/')}/_checkpoints/current_stock")
-    return spark.read.parquet(table).drop("_bucket").select("location_id", "inventory_item_id", "available", "updated_at", "updated_utc")
+    schema = "location_id bigint, inventory_item_id bigint, available bigint, updated_at string, updated_utc timestamp_ntz"
+    return merge_batches(spark, root, "current_stock", schema, ["location_id", "inventory_item_id"], ["updated_utc", "available"])
 
 
 # --- low stock alerts ----------------------------------------------------------------
@@ -211,7 +213,7 @@ def streaming_daily_net_sales(
         )
 
     run_available(_envelope(spark, source_dir, max_files_per_trigger), handle, f"{root.rstrip('/')}/_checkpoints/daily_net_sales")
-    return spark.read.parquet(table).select("local_order_date", "schema_src", "variant_id", "sku_sales_quantity")
+    return read_or_empty(spark, table, "local_order_date date, schema_src string, variant_id bigint, sku_sales_quantity bigint")
 
 
 def live_order_counts(orders: DataFrame, settings: Settings) -> DataFrame:
@@ -253,4 +255,4 @@ def streaming_shop_order_counts(
 
     stream = stream_source(spark, _path(source_dir, "shop_orders"), "shop_orders", max_files_per_trigger)
     run_available(stream, handle, f"{root.rstrip('/')}/_checkpoints/shop_order_counts")
-    return spark.read.parquet(table).select("schema_src", "local_order_date", "live_orders")
+    return read_or_empty(spark, table, "schema_src string, local_order_date date, live_orders bigint")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stockflow import jobs
 from stockflow.operators.graph import connected_components
-from stockflow.operators.joins import broadcast_bounded
 from stockflow.plans import inventory as I
 from stockflow.sources.sinks import publish, published_versions, read_published
 from stockflow.sources.tables import Sources
@@ -88,22 +87,6 @@ def test_connected_components_fail_rather_than_stop_early(spark):
     assert set(labels.values()) == {0} and len(labels) == 30
 
 
-def test_broadcast_only_within_the_row_bound(spark):
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    small, large = spark.range(3).withColumnRenamed("id", "k"), spark.range(10).withColumnRenamed("id", "k")
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # only the hint may broadcast
-    try:
-        assert "BroadcastHashJoin" in _plan(facts.join(broadcast_bounded(small, max_rows=5), "k"))
-        assert "BroadcastHashJoin" not in _plan(facts.join(broadcast_bounded(large, max_rows=5), "k"))
-        # bounded by a bigger table: the check uses that table's count
-        bounded = broadcast_bounded(small, max_rows=5, bounded_by=large)
-        assert "BroadcastHashJoin" not in _plan(facts.join(bounded, "k"))
-        assert facts.join(broadcast_bounded(large, max_rows=5), "k").count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_series_neighbours_do_not_depend_on_segmenting(spark):
     updates = jobs.corrected_inventory_updates(spark, f"{data_root()}/odd")
     from stockflow.operators.history import next_in_series, previous_in_series

@@ -56,7 +56,7 @@ def test_scorecard_with_unattributed_is_the_scorecard_plus_the_grid(spark):
     root = f"{data_root()}/odd"
     got = jobs.scorecard_with_unattributed(spark, root)
     base = got.where("location_code is null").drop("location_code")
-    assert spark_bag(base) == spark_bag(jobs.pipeline(spark, root).market_scorecard())
+    assert spark_bag(base) == spark_bag(jobs.pipeline(spark, root).market_scorecard().select(*base.columns))
     # the placeholder rows, rebuilt in plain Python from the grid and the unattributed sales
     sales = {(r.local_order_date, r.variant_id): r.sku_sales_quantity for r in jobs.unattributed_net_sales(spark, root).collect()}
     grid = [(r.date, r.variant_id) for r in jobs.date_variant_grid(spark, root).collect()]

@@ -36,7 +36,7 @@ BOILERPLATE = re.compile(
 CLOSED_BY_OPENING = {
     "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
     "option": ("select",),
-}
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ALWAYS_KEPT = frozenset(("html", "body", "article", "main"))
 SIBLING_SHARE = 0.2

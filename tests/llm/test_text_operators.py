@@ -1,6 +1,5 @@
 """Operators that judge or convert one text at a time."""
 
-import fnmatch
 import os
 import random
 import re
@@ -48,7 +47,7 @@ def test_repetition_counts_match_a_plain_search():
         inside = {i + d for i, w in enumerate(windows) if windows.count(w) > 1 for d in range(3)} if len(words) < 100 else None
         longest = max(
             (n for n in range(1, len(words)) if len({tuple(words[i : i + n]) for i in range(len(words) - n + 1)}) < len(words) - n + 1), default=0
-        ) if len(words) < 100 else None
+        ) if len(words) < 100 else None
         found = repetition.measure(text)
         assert found["n_words"] == len(words)
         if inside is not None:
@@ -74,7 +73,6 @@ def test_globs_match_like_regular_expressions():
         # Three or more stars read as pairs and a rest; any pair matches everything.
         pattern = "".join((".*" if len(p) > 1 else "[^/]*") if p.startswith("*") else re.escape(p) for p in parts)
         assert [bool(re.fullmatch(pattern, t)) for t in texts] == found[:, column].tolist(), glob
-    assert fnmatch.fnmatch("ab", "a*")
 
 
 def test_url_rules(spark):

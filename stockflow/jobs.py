@@ -14,7 +14,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.plans import analytics as A
 from stockflow.plans import catalog as C

@@ -15,7 +15,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockflow.plans import catalog as C
 from stockflow.plans import inventory as I

@@ -23,7 +23,7 @@ STOCK = {
         {"updated_at": "2020-09-09T12:00:00-04:00", "inventory_item_id": 21, "location_id": 31, "available": 3, "schema_src": "shop_ny",
          "_sdc_received_at": dt.datetime(2020, 9, 9, 17)}
     ],
-}
+}
 
 
 def load(day, hour, bins, product="Tea"):

@@ -152,6 +152,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     interval = ["length", "head", "tail"]
     place = F.struct(*_DOCUMENT, "line")
     first = blocks.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Only a written table lets Spark split the join of a very common passage over tasks.
+    first = staging.write(first.drop("n"))
     return blocks.join(first, interval).where(place > F.col("first")).select(*_DOCUMENT, "line", "length")
 
 

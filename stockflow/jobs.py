@@ -25,6 +25,7 @@ from stockflow.plans import products as PR
 from stockflow.plans import quality_model as QM
 from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
+from stockflow.plans import stockouts as SO
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.sinks import latest_version, new_version, publish, read_published, version_path, workspace
@@ -185,6 +186,18 @@ def stockout_days(spark: SparkSession, sf_dir: str, as_of: str | None = None) ->
     return D.stockout_days(pipeline(spark, sf_dir, as_of).daily_inventory())
 
 
+def stockout_episodes(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each stock-out of a selling location, with the days on which it could have been refilled."""
+    p = pipeline(spark, sf_dir, as_of)
+    return SO.stockout_episodes(p.daily_inventory(), p.settings)
+
+
+def stockout_lost_sales(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Estimated units not sold per location and variant because of stock-outs."""
+    p = pipeline(spark, sf_dir, as_of)
+    return SO.stockout_lost_sales(p.daily_inventory(), _located_lines(p))
+
+
 def negative_stock_alerts(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Days with negative stock at a named location."""
     return D.negative_stock_alerts(pipeline(spark, sf_dir, as_of).daily_inventory())
@@ -417,6 +430,12 @@ def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str
     return RF.refresh_catalog_history(spark, pipeline(spark, sf_dir).daily_catalog, _out(spark, output_dir, sf_dir))
 
 
+def catalog_history_merge(spark: SparkSession, sf_dir: str, load_time: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """The stored catalog history after merging one load, with what the load changed."""
+    root = f"{_out(spark, output_dir, sf_dir)}/catalog_merge"
+    return RF.merge_catalog_load(spark, Sources(spark, sf_dir).catalog_loads, root, DEFAULT_SETTINGS, load_time)
+
+
 def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Stock history with touching ranges of equal quantity merged."""
     return I.compact_inventory_intervals(pipeline(spark, sf_dir, as_of).intervals())
@@ -500,6 +519,11 @@ def streaming_current_stock(spark: SparkSession, sf_dir: str, output_dir: str |
     return ST.streaming_current_stock(spark, sf_dir, _stream_root(spark, output_dir, "current_stock"))
 
 
+def streaming_restock_needs(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Units that selling locations lack of their shelf plans, maintained from the change log as a stream."""
+    return ST.streaming_restock_needs(spark, sf_dir, _stream_root(spark, output_dir, "restock_needs"))
+
+
 def streaming_low_stock_alerts(spark: SparkSession, sf_dir: str, threshold: int = 0, output_dir: str | None = None) -> DataFrame:
     """Low-stock alerts maintained from the change log as a stream."""
     return ST.streaming_low_stock_alerts(spark, sf_dir, _stream_root(spark, output_dir, "low_stock_alerts"), threshold)

@@ -14,39 +14,19 @@ def connected_components(
     """Label every node with the smallest node of its connected component.
 
     ``links`` holds (node, attribute) pairs; two nodes are connected when they share an
-    attribute value, transitively.  The graph stays bipartite (node to attribute), so
-    an attribute shared by many nodes costs one row per node instead of every pair
-    of them.  Each round is two aggregations with map-side combining: every attribute
-    takes the smallest label of its nodes, then every node the smallest label of its
-    attributes.  Rounds repeat until no label changes; the round count is bounded by
-    the graph's diameter.  Labels are checkpointed each round, so lineage stays short
-    and a lost executor recomputes one round only.  With ``max_rounds`` a run that has
-    not converged by then fails instead of returning partial labels.
+    attribute value, transitively.  Every node is linked to the smallest node of each of
+    its attributes, so an attribute shared by many nodes costs one link per node instead
+    of every pair of them.  :func:`components_of_links` labels these links.
     """
-    spark = links.sparkSession
-    workspace(spark)  # makes sure a checkpoint folder exists
-    edges = links.select(F.col(node).alias("node"), F.col(attribute).alias("attribute")).distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        rounds += 1
-        attr_label = edges.join(labels, "node").groupBy("attribute").agg(F.min("label").alias("a_label"))
-        proposed = edges.join(attr_label, "attribute").groupBy("node").agg(F.min("a_label").alias("p_label"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("p_label"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    workspace(links.sparkSession)  # makes sure a checkpoint folder exists
+    pairs = links.select(F.col(node).alias("node"), F.col(attribute).alias("attribute")).distinct().checkpoint()
+    smallest = pairs.groupBy("attribute").agg(F.min("node").alias("b"))
+    labels = components_of_links(pairs.join(smallest, "attribute").select(F.col("node").alias("a"), "b"), max_rounds)
+    nodes = pairs.select("node").distinct().join(labels, "node", "left")
+    return nodes.select("node", F.coalesce("component", "node").alias("label"))
 
 
-def components_of_links(links: DataFrame) -> DataFrame:
+def components_of_links(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Label the nodes of an edge list (``a``, ``b``) with the smallest node they connect to.
 
     Returns (``node``, ``component``) for every node that has a link.  Each round moves
@@ -54,12 +34,16 @@ def components_of_links(links: DataFrame) -> DataFrame:
     those to smaller ones.  Long chains shrink by half a round, so the number of rounds
     grows with the logarithm of the longest chain, and the number of links never grows.
     Rounds repeat until the links no longer change; each is checkpointed, so a lost
-    executor costs part of one round.
+    executor costs part of one round.  With ``max_rounds`` a run that has not converged by
+    then fails instead of returning partial labels.
     """
     workspace(links.sparkSession)  # makes sure a checkpoint folder exists
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
-    state = _edge_state(edges)
+    state, rounds = _edge_state(edges), 0
     while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         outward = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()

@@ -22,7 +22,7 @@ def restock_totals_by_market(report: DataFrame, settings: Settings) -> DataFrame
     )
 
 
-def _warehouse_stock(daily: DataFrame, settings: Settings) -> DataFrame:
+def warehouse_stock(daily: DataFrame, settings: Settings) -> DataFrame:
     """Stock and name of the market warehouse per day, market and variant."""
     held = daily.where(F.col("inventory_location").isin(*settings.warehouses)).groupBy("date", "msa", "variant_id")
     return held.agg(F.sum("inventory_quantity").alias("_ws"), F.min("inventory_location").alias("warehouse"))
@@ -37,7 +37,7 @@ def warehouse_pick_list(report: DataFrame, daily: DataFrame, settings: Settings)
     selling = report.where(~F.col("inventory_location").isin(*settings.warehouses) & (F.col("qty_replenishment") > 0))
     key = ["date", "msa", "variant_id"]
     needs = selling.groupBy(*key, "inventory_location").agg(F.max("qty_replenishment").alias("units_needed"))
-    stocked = needs.join(_warehouse_stock(daily, settings).where("_ws > 0"), key)
+    stocked = needs.join(warehouse_stock(daily, settings).where("_ws > 0"), key)
     served_before = Window.partitionBy(*key).orderBy(F.desc("units_needed"), "inventory_location").rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("_ws") - F.coalesce(F.sum("units_needed").over(served_before), F.lit(0))
     return stocked.select(
@@ -54,7 +54,7 @@ def warehouse_pick_list(report: DataFrame, daily: DataFrame, settings: Settings)
 
 def warehouse_shortfall(totals: DataFrame, daily: DataFrame, settings: Settings) -> DataFrame:
     """Restock demand against the market warehouse's stock, with the uncovered units."""
-    joined = totals.join(_warehouse_stock(daily, settings), ["date", "msa", "variant_id"], "left").withColumn(
+    joined = totals.join(warehouse_stock(daily, settings), ["date", "msa", "variant_id"], "left").withColumn(
         "warehouse_stock", F.coalesce(F.col("_ws"), F.lit(0)).cast("long")
     )
     short = F.when(F.col("warehouse_stock") > 0, F.col("units_needed") - F.col("warehouse_stock")).otherwise(F.col("units_needed"))
@@ -100,6 +100,15 @@ def days_of_supply_by_market(scorecard: DataFrame, settings: Settings) -> DataFr
     )
 
 
+def location_units(located_sales: DataFrame) -> DataFrame:
+    """Net units sold per location, variant and order day."""
+    return (
+        located_sales.where(F.col("sales_location_id").isNotNull() & F.col("variant_id").isNotNull())
+        .groupBy(F.col("sales_location_id").alias("location_id"), "variant_id", F.col("local_order_date").alias("sale_date"))
+        .agg((F.sum("sales_quantity") - F.sum("refund_quantity")).alias("units"))
+    )
+
+
 def days_of_supply_by_location(daily: DataFrame, located_sales: DataFrame, settings: Settings) -> DataFrame:
     """Days each location's stock lasts at its own sales rate over the previous days.
 
@@ -113,12 +122,7 @@ def days_of_supply_by_location(daily: DataFrame, located_sales: DataFrame, setti
         .groupBy("date", "location_id", "variant_id")
         .agg(F.sum("inventory_quantity").alias("stock"))
     )
-    per_day = (
-        located_sales.where(F.col("sales_location_id").isNotNull() & F.col("variant_id").isNotNull())
-        .groupBy(F.col("sales_location_id").alias("location_id"), "variant_id", F.col("local_order_date").alias("sale_date"))
-        .agg((F.sum("sales_quantity") - F.sum("refund_quantity")).alias("units"))
-    )
-    spread = per_day.select(
+    spread = location_units(located_sales).select(
         "location_id",
         "variant_id",
         "units",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.plans import inventory as I
-from stockflow.plans.catalog import catalog_history_intervals, merge_catalog_history
+from stockflow.plans.catalog import catalog_history_intervals, daily_catalog, merge_catalog_history
 from stockflow.plans.orders import current_order_state
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.plans.reports import SCORECARD_COLUMNS
@@ -75,6 +75,33 @@ def refresh_catalog_history(spark: SparkSession, catalog: DataFrame, root: str)
     return read_published(spark, root, "catalog_history")
 
 
+def merge_catalog_load(spark: SparkSession, catalog_loads: DataFrame, root: str, settings: Settings, load_time: str | None = None) -> DataFrame:
+    """Merge one catalog load (default: the newest) into the stored history and tell what it did.
+
+    The history without the load is stored beside the merged one; each is brought up to date
+    from its first changed day, so merging the same load again changes nothing.  ``change``
+    is 'opened' for a version that the load began, 'extended' if it now lasts longer,
+    'closed' if it was current before and no longer is, else 'kept'.
+    """
+    if load_time is None:
+        load_time = catalog_loads.agg(F.max("load_date").cast("string")).first()[0]
+    loaded = T.as_of_literal(load_time)
+    before, after = (
+        refresh_catalog_history(spark, daily_catalog(catalog_loads.where(rows), settings), f"{root.rstrip('/')}/{folder}")
+        for rows, folder in ((F.col("load_date") < loaded, "before_load"), (F.col("load_date") <= loaded, "with_load"))
+    )
+    current_before, current = (F.lit(history.agg(F.max("valid_to")).first()[0]).cast("date") for history in (before, after))
+    version = F.struct(*[c for c in after.columns if c != "valid_to"])  # equal also where attributes are NULL
+    old = before.select(version.alias("_version"), F.col("valid_to").alias("_was_valid_to"))
+    change = (
+        F.when(F.col("_was_valid_to").isNull(), "opened")
+        .when(F.col("valid_to") > F.col("_was_valid_to"), "extended")
+        .when((F.col("_was_valid_to") == current_before) & (F.col("valid_to") != current), "closed")
+        .otherwise("kept")
+    )
+    return after.withColumn("_version", version).join(old, "_version", "left").select(*after.columns, change.alias("change"))
+
+
 def reload_table_in_place(spark: SparkSession, df: DataFrame, table: str, location: str) -> DataFrame:
     """Replace all rows of catalog table ``table`` with ``df``, keeping its definition.
 

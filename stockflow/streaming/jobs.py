@@ -15,9 +15,12 @@ from stockflow.operators.history import previous_in_series
 from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
 from stockflow.plans import sales as S
+from stockflow.plans.catalog import daily_catalog
+from stockflow.plans.stockouts import restock_needs
 from stockflow.settings import DEFAULT_SETTINGS, Settings
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.sinks import publish, read_published
+from stockflow.sources.tables import Sources
 from stockflow.streaming.common import (
     merge_batches,
     read_or_empty,
@@ -60,6 +63,20 @@ def streaming_current_stock(spark: SparkSession, source_dir: str, root: str, max
     return merge_batches(spark, root, "current_stock", schema, ["location_id", "inventory_item_id"], ["updated_utc", "available"])
 
 
+def streaming_restock_needs(
+    spark: SparkSession, source_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the table of units that selling locations lack, from the change log stream.
+
+    The stream maintains the current stock; the needs follow from it and are published as a
+    whole, so a stop leaves the last complete table.
+    """
+    stock = streaming_current_stock(spark, source_dir, root, max_files_per_trigger)
+    s = Sources(spark, source_dir)
+    publish(restock_needs(stock, s.product_variants, s.locations, daily_catalog(s.catalog_loads, settings), settings), root, "restock_needs")
+    return read_published(spark, root, "restock_needs")
+
+
 # --- low stock alerts ----------------------------------------------------------------
 
 

@@ -183,41 +183,41 @@ def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stockout_days(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Tracked days and stock-out days per named location and variant."""
-    return D.stockout_days(pipeline(spark, sf_dir, as_of).daily_inventory())
+    return D.stockout_days(pipeline(spark, sf_dir, as_of).daily_stock())
 
 
 def stockout_episodes(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Each stock-out of a selling location, with the days on which it could have been refilled."""
     p = pipeline(spark, sf_dir, as_of)
-    return SO.stockout_episodes(p.daily_inventory(), p.settings)
+    return SO.stockout_episodes(p.daily_stock(), p.settings)
 
 
 def stockout_lost_sales(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Estimated units not sold per location and variant because of stock-outs."""
     p = pipeline(spark, sf_dir, as_of)
-    return SO.stockout_lost_sales(p.daily_inventory(), _located_lines(p))
+    return SO.stockout_lost_sales(p.daily_stock(), _located_lines(p))
 
 
 def negative_stock_alerts(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Days with negative stock at a named location."""
-    return D.negative_stock_alerts(pipeline(spark, sf_dir, as_of).daily_inventory())
+    return D.negative_stock_alerts(pipeline(spark, sf_dir, as_of).daily_stock())
 
 
 def stale_inventory_series(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Stock series without an update for at least the stale-days setting."""
     p = pipeline(spark, sf_dir, as_of)
-    return D.stale_inventory_series(p.updates(), p.settings)
+    return D.stale_inventory_series(p.updates(product_text=False), p.settings)
 
 
 def inventory_update_deltas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Change in stock at each corrected update."""
-    return D.inventory_update_deltas(pipeline(spark, sf_dir).updates())
+    return D.inventory_update_deltas(pipeline(spark, sf_dir).updates(product_text=False))
 
 
 def unmatched_stock_rows(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Stock rows that the catalog join drops, per day and market."""
     p = pipeline(spark, sf_dir, as_of)
-    return D.unmatched_stock_rows(p.daily_inventory(), p.daily_catalog)
+    return D.unmatched_stock_rows(p.daily_stock(), p.daily_catalog)
 
 
 def unmatched_sales(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
@@ -261,14 +261,14 @@ def restock_totals_by_market(spark: SparkSession, sf_dir: str, as_of: str | None
 def warehouse_pick_list(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Units to pick in each market warehouse for every selling location."""
     p = pipeline(spark, sf_dir, as_of)
-    daily = p.daily_inventory()
+    daily = p.daily_stock()
     return A.warehouse_pick_list(p.location_restock_report(daily), daily, p.settings)
 
 
 def warehouse_shortfall(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Restock demand the market warehouse cannot cover."""
     p = pipeline(spark, sf_dir, as_of)
-    daily = p.daily_inventory()
+    daily = p.daily_stock()
     totals = A.restock_totals_by_market(p.location_restock_report(daily), p.settings)
     return A.warehouse_shortfall(totals, daily, p.settings)
 
@@ -294,7 +294,7 @@ def days_of_supply_by_location(spark: SparkSession, sf_dir: str, as_of: str | No
     p = pipeline(spark, sf_dir, as_of)
     s = p.sources
     located = O.located_sales_lines(s.shop_orders, s.order_line_items, s.refund_line_items, s.locations, p.settings)
-    return A.days_of_supply_by_location(p.daily_inventory(), located, p.settings)
+    return A.days_of_supply_by_location(p.daily_stock(), located, p.settings)
 
 
 def weekly_market_rollup(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
@@ -345,12 +345,12 @@ def trailing_sales_custom_window(spark: SparkSession, sf_dir: str, window_days:
 
 def approx_distinct_in_stock(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Approximate distinct in-stock variants per day and market."""
-    return A.approx_distinct_in_stock(pipeline(spark, sf_dir, as_of).daily_inventory())
+    return A.approx_distinct_in_stock(pipeline(spark, sf_dir, as_of).daily_stock())
 
 
 def approx_stock_quantiles(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of stock per day and market."""
-    return A.approx_stock_quantiles(pipeline(spark, sf_dir, as_of).daily_inventory())
+    return A.approx_stock_quantiles(pipeline(spark, sf_dir, as_of).daily_stock())
 
 
 def approx_distinct_variants_sold(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -438,7 +438,7 @@ def catalog_history_merge(spark: SparkSession, sf_dir: str, load_time: str | Non
 
 def compact_inventory_intervals(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Stock history with touching ranges of equal quantity merged."""
-    return I.compact_inventory_intervals(pipeline(spark, sf_dir, as_of).intervals())
+    return I.compact_inventory_intervals(pipeline(spark, sf_dir, as_of).intervals(product_text=False))
 
 
 def sku_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

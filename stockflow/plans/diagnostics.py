@@ -86,10 +86,9 @@ def inventory_update_deltas(updates: DataFrame) -> DataFrame:
     with_prev = previous_in_series(
         named,
         keys=["inventory_location", "variant_id"],
-        order=interval_order(),
+        order=interval_order(named),
         value="inventory_quantity",
         out="previous_quantity",
-        segment=F.to_date("inventory_update_local_timestamp"),
     )
     return with_prev.select(
         "inventory_location",

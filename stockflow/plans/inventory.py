@@ -30,6 +30,14 @@ UPDATE_COLUMNS = [
     "schema_src",
 ]
 
+# Long texts that only the stock history and the daily inventory themselves show.  The
+# stages below also take updates without them.
+PRODUCT_TEXT = ["product_type", "product_title"]
+
+
+def _product_text(df: DataFrame) -> list[str]:
+    return [c for c in PRODUCT_TEXT if c in df.columns]
+
 
 def _parsed_columns(ok):
     return [
@@ -135,9 +143,10 @@ def corrected_inventory_updates(
     return updates
 
 
-def interval_order() -> list[str]:
+def interval_order(updates: DataFrame) -> list[str]:
     """Order of updates inside one (location name, variant) series: time, then quantity,
-    location and shop; the remaining columns only make full ties deterministic."""
+    location and shop; the remaining columns only make full ties deterministic.  Product
+    text comes last, so updates without it are ordered the same way."""
     return [
         "inventory_update_local_timestamp",
         "inventory_quantity",
@@ -145,9 +154,8 @@ def interval_order() -> list[str]:
         "schema_src",
         "inventory_update_utc_timestamp",
         "sku_id",
-        "product_type",
-        "product_title",
         "current_inventory_indicator",
+        *_product_text(updates),
     ]
 
 
@@ -155,7 +163,7 @@ def _with_next_update(updates: DataFrame, segment: Column | None = None) -> Data
     return next_in_series(
         updates,
         keys=["inventory_location", "variant_id"],
-        order=interval_order(),
+        order=interval_order(updates),
         value="inventory_update_local_timestamp",
         out="_next_ts",
         segment=segment,
@@ -182,8 +190,7 @@ def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_op
         "inventory_update_local_timestamp",
         "variant_id",
         "sku_id",
-        "product_type",
-        "product_title",
+        *_product_text(updates),
         "inventory_quantity",
         F.col("inventory_update_local_timestamp").alias("start_timestamp"),
         F.coalesce(F.col("_next_ts"), open_end).alias("end_timestamp"),
@@ -221,8 +228,7 @@ def daily_inventory(intervals: DataFrame, calendar: DataFrame, settings: Setting
         "location_id",
         "variant_id",
         "sku_id",
-        "product_type",
-        "product_title",
+        *_product_text(intervals),
         "inventory_quantity",
         "current_inventory_indicator",
         "schema_src",
@@ -230,10 +236,13 @@ def daily_inventory(intervals: DataFrame, calendar: DataFrame, settings: Setting
 
 
 def daily_shop_stock(daily: DataFrame) -> DataFrame:
-    """Total stock per day, shop and variant over all locations, unnamed ones included."""
-    return daily.groupBy("date", "day_of_week", "schema_src", "variant_id").agg(
-        F.sum("inventory_quantity").alias("inventory_quantity")
-    )
+    """Total stock per day, shop and variant over all locations, unnamed ones included.
+
+    The weekday is added afterwards: the rows are then already partitioned by the keys
+    on which the day's sales are joined.
+    """
+    totals = daily.groupBy("date", "schema_src", "variant_id").agg(F.sum("inventory_quantity").alias("inventory_quantity"))
+    return totals.select("date", T.weekday_name("date").alias("day_of_week"), "schema_src", "variant_id", "inventory_quantity")
 
 
 def compact_inventory_intervals(intervals: DataFrame) -> DataFrame:

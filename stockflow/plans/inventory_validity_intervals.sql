@@ -5,7 +5,7 @@ WITH nxt AS (
         PARTITION BY inventory_location, variant_id
         ORDER BY inventory_update_local_timestamp NULLS FIRST, inventory_quantity NULLS FIRST, location_id NULLS FIRST,
                  schema_src NULLS FIRST, inventory_update_utc_timestamp NULLS FIRST, sku_id NULLS FIRST,
-                 product_type NULLS FIRST, product_title NULLS FIRST, current_inventory_indicator NULLS FIRST) AS n,
+                 current_inventory_indicator NULLS FIRST, product_type NULLS FIRST, product_title NULLS FIRST) AS n,
         TIMESTAMP '2021-04-01 06:00:00' + to_hours(TRY_CAST(substr(inventory_update_utc_timestamp, 20, 3) AS INTEGER)) AS open_end
     FROM corrected_inventory_updates
 )

@@ -46,7 +46,7 @@ class ReportPipeline:
         self.staging_root = staging_root
         self.quarantine = quarantine and staging_root is not None
         self.quarantine_path: str | None = None
-        self._updates: dict[bool, DataFrame] = {}
+        self._updates: dict[tuple[bool, bool], DataFrame] = {}
 
     @property
     def spark(self):
@@ -73,21 +73,26 @@ class ReportPipeline:
     def rejected_levels(self) -> DataFrame:
         return self._validated[1]
 
-    def updates(self, drop_unmatched_locations: bool = False) -> DataFrame:
-        if drop_unmatched_locations not in self._updates:
-            s = self.sources
-            updates = I.corrected_inventory_updates(
-                self.valid_levels,
-                s.product_variants,
-                s.products,
-                s.locations,
-                s.wrong_inventory_records,
-                s.inventory_backfill,
-                self.settings,
-                drop_unmatched_locations=drop_unmatched_locations,
-            )
-            self._updates[drop_unmatched_locations] = self._stage(updates, "inventory_updates")
-        return self._updates[drop_unmatched_locations]
+    def updates(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
+        s = self.sources
+        updates = I.corrected_inventory_updates(
+            self.valid_levels,
+            s.product_variants,
+            s.products,
+            s.locations,
+            s.wrong_inventory_records,
+            s.inventory_backfill,
+            self.settings,
+            drop_unmatched_locations=drop_unmatched_locations,
+        )
+        return updates if product_text else updates.drop(*I.PRODUCT_TEXT)
+
+    def staged_updates(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
+        """The corrected updates, written once for steps that read them several times."""
+        wanted = (drop_unmatched_locations, product_text)
+        if wanted not in self._updates:
+            self._updates[wanted] = self._stage(self.updates(*wanted), "inventory_updates")
+        return self._updates[wanted]
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate once and read it back (cuts lineage, avoids recomputing)."""
@@ -97,8 +102,8 @@ class ReportPipeline:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def intervals(self, drop_unmatched_locations: bool = False) -> DataFrame:
-        return I.inventory_validity_intervals(self.updates(drop_unmatched_locations), self.settings)
+    def intervals(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
+        return I.inventory_validity_intervals(self.staged_updates(drop_unmatched_locations, product_text), self.settings)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -107,8 +112,13 @@ class ReportPipeline:
     def daily_inventory(self, drop_unmatched_locations: bool = False) -> DataFrame:
         return I.daily_inventory(self.intervals(drop_unmatched_locations), self.calendar, self.settings)
 
+    def daily_stock(self, drop_unmatched_locations: bool = False) -> DataFrame:
+        """The daily inventory without product type and title, which no report shows: these
+        texts are then neither staged, shuffled nor sorted."""
+        return I.daily_inventory(self.intervals(drop_unmatched_locations, product_text=False), self.calendar, self.settings)
+
     def daily_shop_stock(self, drop_unmatched_locations: bool = False) -> DataFrame:
-        return I.daily_shop_stock(self.daily_inventory(drop_unmatched_locations))
+        return I.daily_shop_stock(self.daily_stock(drop_unmatched_locations))
 
     # catalog -------------------------------------------------------------------
     @cached_property
@@ -127,7 +137,7 @@ class ReportPipeline:
 
     # reports -------------------------------------------------------------------
     def location_restock_report(self, daily: DataFrame | None = None) -> DataFrame:
-        daily = self.daily_inventory() if daily is None else daily
+        daily = self.daily_stock() if daily is None else daily
         return R.location_restock_report(daily, self.daily_catalog, self.settings)
 
     def warehouse_gated_restock_report(self, report: DataFrame | None = None) -> DataFrame:

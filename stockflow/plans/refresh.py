@@ -37,7 +37,7 @@ def refresh_all_reports(spark: SparkSession, sf_dir: str, root: str, settings: S
     staging = f"{root.rstrip('/')}/_staging"
     p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=staging, quarantine=True)
     daily_path = f"{staging}/daily_inventory/{new_version()}"
-    p.daily_inventory().drop("product_type", "product_title").write.parquet(daily_path)
+    p.daily_stock().write.parquet(daily_path)
     daily = spark.read.parquet(daily_path)
     version, locations = publish(p.location_restock_report(daily), root, REPORT_TABLES[0])
     location_report = spark.read.parquet(version_path(root, REPORT_TABLES[0], version))
@@ -130,7 +130,7 @@ def incremental_scorecard_refresh(
         return read_published(spark, root, "score_card")
     since = from_date - _dt.timedelta(days=settings.trailing_days)
     calendar = p.calendar.where(F.col("date") >= F.lit(since))
-    daily = I.daily_inventory(p.intervals(), calendar, settings)
+    daily = I.daily_inventory(p.intervals(product_text=False), calendar, settings)
     fresh = p.market_scorecard(shop_stock=I.daily_shop_stock(daily)).where(F.col("date") >= F.lit(from_date))
     kept = stored.where(F.col("date") < F.lit(from_date)).select(*SCORECARD_COLUMNS)
     publish(kept.unionByName(fresh), root, "score_card", note=f"from {from_date.isoformat()}")
@@ -186,7 +186,7 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
         .distinct()
     )
 
-    intervals = I.inventory_validity_intervals(p.updates(), settings, with_open_flag=True).withColumn("_series", _series_key())
+    intervals = I.inventory_validity_intervals(p.staged_updates(), settings, with_open_flag=True).withColumn("_series", _series_key())
     rebuilt = I.daily_inventory(intervals.join(touched, "_series", "left_semi").drop("_series", "is_open"), p.calendar, settings)
 
     # untouched series: stored rows, plus the open interval's days after the old run date

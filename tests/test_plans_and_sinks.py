@@ -91,7 +91,7 @@ def test_series_neighbours_do_not_depend_on_segmenting(spark):
     updates = jobs.corrected_inventory_updates(spark, f"{data_root()}/odd")
     from stockflow.operators.history import next_in_series, previous_in_series
 
-    order = I.interval_order()
+    order = I.interval_order(updates)
     keys = ["inventory_location", "variant_id"]
     for fn in (next_in_series, previous_in_series):
         plain = fn(updates, keys, order, "inventory_quantity", "n")

@@ -2,9 +2,10 @@
 
 Every paragraph passes points for its length and its commas to the elements around it,
 all to the parent and fewer to each one further up.  An element's points are discounted
-by the share of its text that stands in links.  The text of the best element is kept, with
-neighbours that score well enough; menus, forms, notices and the like are left out
-wherever they stand.
+by the share of its text that stands in links.  The best element may be only a part of the
+article, such as a long quote, so the text of what holds the whole article is kept, with
+neighbours that score well enough or read as text themselves; menus, forms, notices and
+the like are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -39,8 +40,15 @@ CLOSED_BY_OPENING = {
 }
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ALWAYS_KEPT = frozenset(("html", "body", "article", "main"))
+# Elements that are a part of a longer text, and those that are a part of a table or the table itself.
+TEXT_PARTS = frozenset("blockquote dd details dl dt figure li ol p pre section ul".split())
+TABLE_PARTS = frozenset("table tbody tfoot thead tr".split())
 SIBLING_SHARE = 0.2
+# A paragraph of so many letters reads as text if few of them stand in links.
+PROSE_CHARS = 80
+PROSE_LINK_SHARE = 0.25
 _SPACE = re.compile(r"\s+")
+_SENTENCE_END = re.compile(r"[.!?:…。！？][\"'”’»)\]]*\s*$")
 
 
 class Element:
@@ -145,6 +153,40 @@ def _score(root: Element) -> list[Element]:
     return elements
 
 
+def _reads_as_text(child: Element | str) -> bool:
+    """Whether a paragraph, or text outside of any, is part of an article by itself."""
+    if isinstance(child, str):
+        return len(child) - child.count(" ") >= PROSE_CHARS
+    if child.dropped or child.tag not in TEXT_PARTS | {"article"}:
+        return False
+    if child.text_chars >= PROSE_CHARS:
+        return child.link_chars < PROSE_LINK_SHARE * child.text_chars
+    if child.tag != "p" or child.link_chars:
+        return False
+    blocks: list[list[str]] = []
+    _write(child, blocks)
+    return bool(_SENTENCE_END.search("".join(part for parts in blocks for part in parts)))
+
+
+def _whole_article(best: Element) -> Element:
+    """The element that holds the whole article of which ``best`` is the best part."""
+    line = [best]
+    while line[-1].parent is not None:
+        line.append(line[-1].parent)
+    for tag, place in (("article", -1), ("main", 0)):
+        if around := [element for element in line if element.tag == tag]:
+            return around[place]
+    whole = best
+    for inner, outer in zip(line, line[1:]):
+        part = inner.tag in TEXT_PARTS or inner is whole and inner.tag in TABLE_PARTS
+        beside = outer.tag not in ("body", "html") and any(
+            _reads_as_text(c) for c in outer.children if c is not inner and (isinstance(c, str) or c.tag == "p")
+        )
+        if part or beside:
+            whole = outer
+    return whole
+
+
 def _write(element: Element, blocks: list[list[str]]) -> None:
     """Collect the text of an element, a list of parts for each block."""
     stack: list[tuple[Element, int]] = [(element, 0)]
@@ -173,16 +215,17 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     elements = _score(builder.root)
-    best = max(elements, key=Element.score)
-    while best.parent is not None and best.tag not in ALWAYS_KEPT and best.parent.tag in ("article", "main"):
-        best = best.parent
+    best = _whole_article(max(elements, key=Element.score))
     kept = [best]
     if best.parent is not None:
         enough = SIBLING_SHARE * best.score()
         kept = [
             c
             for c in best.parent.children
-            if c is best or isinstance(c, Element) and not c.dropped and (c.score() >= enough > 0 or c.tag in HEADINGS)
+            if c is best
+            or isinstance(c, Element)
+            and not c.dropped
+            and (c.score() >= enough > 0 or c.tag in HEADINGS or _reads_as_text(c))
         ]
     blocks: list[list[str]] = []
     for element in kept:

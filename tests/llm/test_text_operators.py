@@ -109,6 +109,22 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("around", ["<article><div class=entry>{}</div></article>", "<main><div><div>{}</div></div></main>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("part", ["<blockquote><p>{}</p></blockquote>", "<ul><li>{}</ul>", "<section><p>{}</p></section>", "<div><div><p>{}</p></div></div>"])
+def test_main_text_keeps_what_stands_beside_a_long_part(around, part):
+    first, last = "The first paragraph is short.", "So is the last one."
+    long = ("Some words, and more of them, make up a part that is far longer than the rest. " * 20).strip()
+    page = around.format(f"<p>{first}</p>{part.format(long)}<p>{last}</p>")
+    menu = "<div><a href=/a>One page of many</a> <a href=/b>Another page of many</a></div>"
+    assert html_text.main_text(f"<body>{menu}{page}</body>").split("\n") == [first, long, last]
+
+
+def test_main_text_keeps_short_sections():
+    long = ("Some words, and more of them, make up a section. " * 40).strip()
+    page = f"<div><section><p>{long}</p></section><section><h2>Note</h2><p>Short</p></section></div>"
+    assert html_text.main_text(page).split("\n") == [long, "Note", "Short"]
+
+
 def toxic_examples(spark, size):
     """Made-up texts for the test; the toxic ones hold one of three invented insults."""
     rng = random.Random(size)

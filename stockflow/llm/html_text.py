@@ -5,7 +5,7 @@ all to the parent and fewer to each one further up.  An element's points are dis
 by the share of its text that stands in links.  The best element may be only a part of the
 article, such as a long quote, so the text of what holds the whole article is kept, with
 neighbours that score well enough or read as text themselves; menus, forms, notices and
-the like are left out wherever they stand.
+the like are left out wherever they stand, unless the article itself stands in them.
 """
 
 from __future__ import annotations
@@ -23,16 +23,26 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 DROPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas nav footer aside form button select textarea "
-    "input label dialog menu audio video".split()
+    "head title script style noscript template iframe object svg canvas button select textarea input label audio video".split()
+)
+# Elements that surround an article, unless a page wraps its whole text in one.
+SURROUNDING = frozenset("nav footer aside form dialog menu".split())
+# Class names, ids and roles of what surrounds an article: listed words, alone or with words for places and boxes.
+# Names such as no-sidebar or has-comments say something else about an element.
+_WORDS = (
+    "ads?|advert[a-z]*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|gdpr|footer|masthead|menu|nav|navbar|navigation|"
+    "newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|respond|search|share|sharing|sidebar|side[-_]bar|site[-_]?header|social|"
+    "sponsor[a-z]*|subscribe|toolbar|complementary|contentinfo"
+)
+_PLACES = (
+    "site|page|main|primary|secondary|left|right|top|bottom|global|mobile|sticky|post|posts|entry|article|articles|blog|wp|js|td|jp|"
+    "area|bar|block|body|box|buttons?|container|form|icons?|inner|items?|links?|list|media|message|modal|overlay|panel|"
+    "section|signup|slot|stories|text|thread|unit|widgets?|wrap|wrapper|title|heading|count|author|meta|previous|next|reply"
 )
-# Parts of class names, ids and roles of what surrounds an article.
 BOILERPLATE = re.compile(
-    r"(?:^|[-_\s])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|footer|gdpr|masthead|"
-    r"menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|"
-    r"sidebar|side-?bar|site-?header|social|sponsor\w*|subscribe|toolbar|complementary|contentinfo)(?:$|[-_\s\d])|^header$",
-    re.I,
+    rf"(?:^|\s)(?:(?:{_PLACES})[-_]+)*(?:{_WORDS})(?:[-_]+(?:{_WORDS}|{_PLACES}|\d+))*\d*(?:$|\s)|^header$", re.I
 )
+DISCUSSION = re.compile(r"comment|disqus|replies|respond", re.I)
 # Elements that an opening tag of the same kind closes, up to one of their containers.
 CLOSED_BY_OPENING = {
     "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
@@ -52,10 +62,11 @@ _SENTENCE_END = re.compile(r"[.!?:…。！？][\"'”’»)\]]*\s*$")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "text_chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "dropped", "surrounding", "discussion", "points", "text_chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.surrounding = self.discussion = False
         self.children: list[Element | str] = []
         self.points, self.text_chars, self.link_chars = 0.0, 0, 0
 
@@ -78,12 +89,15 @@ class TreeBuilder(HTMLParser):
         if tag in CLOSED_BY_OPENING:
             for open_tag in ("dt", "dd") if tag in ("dt", "dd") else ("td", "th") if tag in ("td", "th") else (tag,):
                 self._close(open_tag, CLOSED_BY_OPENING[tag])
-        dropped = self.at.dropped or tag in DROPPED or (tag == "header" and self._outside_article())
-        if not dropped and tag not in ALWAYS_KEPT:
+        element = Element(tag, self.at, self.at.dropped or tag in DROPPED)
+        element.surrounding = tag in SURROUNDING or (tag == "header" and self._outside_article())
+        if not element.dropped and tag not in ALWAYS_KEPT:
             for name, value in attrs:
-                if value and (name in ("class", "id", "role") and BOILERPLATE.search(value)) or name == "hidden":
-                    dropped = True
-        element = Element(tag, self.at, dropped)
+                if name == "hidden":
+                    element.dropped = True
+                elif value and name in ("class", "id", "role") and BOILERPLATE.search(value):
+                    element.surrounding = True
+                    element.discussion |= bool(DISCUSSION.search(value))
         self.at.children.append(element)
         if tag not in VOID:
             self.at = element
@@ -128,6 +142,50 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _drop_surroundings(root: Element) -> None:
+    """Drop what surrounds the article, but nothing that holds the article itself.
+
+    An element with a main element in it stays.  So does one, inside of main if the page
+    has it, that holds more running text than stands free of all surroundings, if it also
+    holds the longest article or, where there is none, most of the page's running text.
+    """
+    elements = _elements(root)
+    if not any(element.surrounding for element in elements):
+        return
+    prose: dict[Element, int] = {}
+    inside: dict[Element | None, tuple[bool, ...]] = {None: (False,) * 5}
+    for element in elements:
+        paragraph, link, surrounded, discussion, main = inside[element.parent]
+        paragraph, link = paragraph or element.tag == "p", link or element.tag == "a"
+        surrounded, discussion = surrounded or element.surrounding, discussion or element.discussion
+        inside[element] = paragraph, link, surrounded, discussion, main or element.tag == "main"
+        own = sum(len(c.strip()) for c in element.children if isinstance(c, str))
+        prose[element] = own if not link and (paragraph or own >= PROSE_CHARS) else 0
+
+    def around(held: list[Element]) -> set[Element]:
+        found = set()
+        for element in held:
+            while element is not None and element not in found:
+                found.add(element)
+                element = element.parent
+        return found
+
+    mains = around([e for e in elements if e.tag == "main"])
+    eligible = [e for e in elements if inside[e][4] or not mains]
+    free, most = sum(prose[e] for e in eligible if not inside[e][2]), sum(prose[e] for e in eligible) / 2
+    for element in reversed(elements):
+        if element.parent is not None:
+            prose[element.parent] += prose[element]
+    longest = max((e for e in eligible if e.tag == "article" and not inside[e][3]), key=prose.__getitem__, default=None)
+    holders = around([longest]) if longest else {e for e in eligible if prose[e] > most and not (free and e.discussion)}
+    holders = {e for e in holders.intersection(eligible) if prose[e] > free or not free}
+    for element in elements:
+        dropped = element.parent is not None and element.parent.dropped
+        if element.surrounding and not dropped:
+            dropped = element not in mains and element not in holders
+        element.dropped = dropped
+
+
 def _score(root: Element) -> list[Element]:
     elements = _elements(root)
     for element in reversed(elements):
@@ -214,6 +272,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    _drop_surroundings(builder.root)
     elements = _score(builder.root)
     best = _whole_article(max(elements, key=Element.score))
     kept = [best]

@@ -125,6 +125,25 @@ def test_main_text_keeps_short_sections():
     assert html_text.main_text(page).split("\n") == [long, "Note", "Short"]
 
 
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize("wrapper", ["div class='site no-sidebar'", "div class='post has-comments'", "form id=page", "div class=sidebar-wrapper", "div id=comments"])
+def test_main_text_keeps_articles_in_wrappers(wrapper, body):
+    text = ("Some words, and more of them, make up an article. " * 9).strip()
+    extra = "<div class=sidebar><p>Other words stand here.</p></div><nav><a href=/>Home</a></nav>"
+    page = f"<body><{wrapper}>{extra}{body.format(f'<p>{text}</p>')}</{wrapper.split()[0]}>"
+    assert html_text.main_text(page) == text
+    beside = "Much more text stands outside of the main element. " * 18
+    assert html_text.main_text(f"<main>{page}</main><div><p>{beside}</p></div>").split("\n")[0] == text
+
+
+@pytest.mark.parametrize("body", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_main_text_leaves_out_long_comments_and_teasers(body):
+    long = "Some words, and more of them, make up a comment or a teaser. " * 9
+    around = f"<div id=comments><ol class=comment-list><li><article class=comment-body><p>{long}</p></article></ol></div>"
+    teasers = "<aside><article class=card><p>Another article.</p></article></aside>"
+    assert html_text.main_text(f"<body>{body.format('<p>A short article of a few words.</p>')}{around}{teasers}") == "A short article of a few words."
+
+
 def toxic_examples(spark, size):
     """Made-up texts for the test; the toxic ones hold one of three invented insults."""
     rng = random.Random(size)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.staging import Staging
 
-# Texts of known language to learn trigrams from, chosen by a hash of their ids.
-SAMPLE_TEXTS = 4_000
-MAX_LANGUAGES = 200
+# About so many texts of each language are enough to learn its trigrams; a hash chooses them.
+TEXTS_PER_LANGUAGE = 1_000
 # Neighbouring trigrams say much the same, so a text counts as this many at most.
 INDEPENDENT_TRIGRAMS = 60
 # Texts that a domain lends to a host, and the corpus to a domain.
@@ -36,27 +35,27 @@ def _buckets(text: str | None) -> np.ndarray:
 
 def _trigram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for language, texts in batch.groupby("lang")["text"]:
+        for place, texts in batch.groupby("place")["text"]:
             counts = sum(np.bincount(_buckets(t), minlength=1 << _BUCKETS_LOG2) for t in texts)
             used = np.flatnonzero(counts)
-            yield pd.DataFrame({"lang": language, "bucket": used, "n": counts[used]})
+            yield pd.DataFrame({"place": place, "bucket": used, "n": counts[used]})
 
 
 def learn_languages(examples: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each trigram bucket in each of them.
 
-    ``examples`` has ``doc_id``, ``text`` and ``lang``; up to ``SAMPLE_TEXTS`` rows count.
+    ``examples`` has ``doc_id``, ``text`` and ``lang``.  Every language that any row names
+    is learned, however rare, from all its texts or about ``TEXTS_PER_LANGUAGE`` of them.
     """
-    chosen = examples.where("lang is not null and text is not null").select("doc_id", "lang")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
-    texts = examples.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    counts = texts.mapInPandas(_trigram_counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    counts = counts.toPandas()
-    names = sorted(counts.groupby("lang")["n"].sum().nlargest(MAX_LANGUAGES).index)
+    known = examples.where("lang is not null and octet_length(text) > 2").select("doc_id", "text", "lang")
+    found = sorted(tuple(row) for row in known.groupBy("lang").count().collect())
+    names = [name for name, _ in found]
+    places = examples.sparkSession.createDataFrame([(name, i, n) for i, (name, n) in enumerate(found)], "lang string, place int, n long")
+    chosen = known.join(F.broadcast(places), "lang").where(F.pmod(F.xxhash64("doc_id", "text"), "n") < TEXTS_PER_LANGUAGE)
+    counts = chosen.select("place", "text").mapInPandas(_trigram_counts, "place int, bucket int, n long")
+    counts = counts.groupBy("place", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.full((len(names), 1 << _BUCKETS_LOG2), 0.5)
-    for i, name in enumerate(names):
-        own = counts[counts["lang"] == name]
-        table[i, own["bucket"]] += own["n"]
+    table[counts["place"], counts["bucket"]] += counts["n"]
     return names, np.log(table / table.sum(axis=1, keepdims=True))
 
 
@@ -94,8 +93,15 @@ def identify_languages(texts: DataFrame, keys: list[str], languages: list[str],
 
     top = F.array_position("by_text", F.array_max("by_text"))
     guessed = staged.where(F.array_max("by_text") != 0).withColumn("guess", top)
-    tally = F.array(*[F.sum(F.when(F.col("guess") == i + 1, 1.0).otherwise(0.0)) for i in range(size)]).alias("n")
-    corpus = [x or 0.0 for x in guessed.agg(tally).first()[0]]
+
+    def tally(rows: DataFrame, *by: str) -> DataFrame:
+        """How many rows of each group were guessed to be in each language, as an array ``n``."""
+        counted = rows.groupBy(*by, "guess").agg(F.count("*").cast("double").alias("n"))
+        counted = counted.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("guess", "n"))).alias("n"))
+        every = F.sequence(F.lit(1), F.lit(size))
+        return counted.select(*by, F.transform(every, lambda i: F.coalesce(F.element_at("n", i.cast("long")), F.lit(0.0))).alias("n"))
+
+    corpus = tally(guessed).first()[0]
     corpus = [(x + 1) / (sum(corpus) + size) for x in corpus]
     whole = F.array(*map(F.lit, corpus))
 
@@ -103,14 +109,14 @@ def identify_languages(texts: DataFrame, keys: list[str], languages: list[str],
         total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x) + BORROWED_TEXTS
         return F.zip_with(counts, parent, lambda n, p: (n + BORROWED_TEXTS * p) / total)
 
-    domains = guessed.where("domain is not null").groupBy("domain").agg(tally).select("domain", smoothed(F.col("n"), whole).alias("of_domain"))
-    hosts = guessed.where("host is not null").groupBy("host", "domain").agg(tally).join(domains, "domain")
+    domains = tally(guessed.where("domain is not null"), "domain").select("domain", smoothed(F.col("n"), whole).alias("of_domain"))
+    hosts = tally(guessed.where("host is not null"), "host", "domain").join(domains, "domain")
     hosts = hosts.select("host", smoothed(F.col("n"), F.col("of_domain")).alias("of_host"))
     fused = staged.join(hosts, "host", "left")
     evidence = F.zip_with("by_text", F.coalesce("of_host", whole), lambda t, p: t + F.log(p))
     for kind in _EVIDENCE:
         # How much more often the value comes with a language than the language does overall.
-        given = guessed.where(F.col(kind).isNotNull()).groupBy(kind).agg(tally)
+        given = tally(guessed.where(F.col(kind).isNotNull()), kind)
         given = given.select(kind, F.zip_with(smoothed(F.col("n"), whole), whole, lambda p, q: F.log(p / q)).alias(f"by_{kind}"))
         fused = fused.join(given, kind, "left")
         evidence = F.zip_with(evidence, F.coalesce(f"by_{kind}", F.array_repeat(F.lit(0.0), size)), lambda a, b: a + b)

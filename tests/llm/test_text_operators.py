@@ -193,6 +193,21 @@ def test_languages_weigh_all_evidence(spark, sf0001):
     assert language.identify_languages(texts.limit(0), ["known"], names, table).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    """Two texts in each of 250 made-up languages among many texts of one language."""
+    rng = random.Random(5)
+    letters = {f"x{i:03}": rng.sample("abcdefghijklmnopqrstuvwxyz", 6) for i in range(250)}
+    write = lambda name: " ".join("".join(rng.choices(letters[name], k=5)) for _ in range(60))
+    rare = [(i, write(name), name) for i, name in enumerate(2 * list(letters))]
+    common = spark.range(1000, 41000).selectExpr("id as doc_id", "concat('the words of number ', id) as text", "'en' as lang")
+    names, table = language.learn_languages(common.unionByName(spark.createDataFrame(rare, "doc_id long, text string, lang string")))
+    assert names == ["en", *letters]
+    texts = spark.createDataFrame([(name, write(name)) for name in letters], "known string, text string")
+    texts = texts.selectExpr("*", "string(null) as declared", "string(null) as suffix", "'a.example.net' as host")
+    found = language.identify_languages(texts, ["known"], names, table).collect()
+    assert len(found) == 250 and sum(r.known == r.lang for r in found) > 240
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_queries_cover_every_row(spark, folder):
     root = f"{os.environ['TEST_DATA_DIR']}/{folder}"

@@ -1,7 +1,7 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
-Every task packs the pieces of its documents by best fit, largest first.  Full and
-nearly full sequences are final.  The underfull ones are dealt to fewer tasks and
+The pieces of all documents are dealt to tasks by a hash, so that each task has long and
+short ones, and packed by best fit, largest first.  Full and nearly full sequences are final.  The underfull ones are dealt to fewer tasks and
 packed again as single items, round after round, until they fit one task or a round no
 longer saves anything.  A task holds a bounded number of items at any input size.
 """
@@ -135,6 +135,10 @@ _ARROW_BINS = pa.schema(
 )
 
 
+def _batch(used: list[int], pieces: list[list[dict]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(pieces, _ARROW_BINS.field(1).type)], schema=_ARROW_BINS)
+
+
 def _pack(items: list[tuple[int, list[dict]]], capacity: int) -> pa.RecordBatch:
     used, pieces = [], []
     for chosen in best_fit([size for size, _ in items], capacity):
@@ -144,7 +148,7 @@ def _pack(items: list[tuple[int, list[dict]]], capacity: int) -> pa.RecordBatch:
             filled += piece["length"]
         used.append(filled)
         pieces.append(inside)
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(pieces, _ARROW_BINS.field(1).type)], schema=_ARROW_BINS)
+    return _batch(used, pieces)
 
 
 def _in_groups(items: Iterator, capacity: int) -> Iterator[pa.RecordBatch]:
@@ -162,7 +166,7 @@ def _pieces(doc_id: int, ids: bytes, capacity: int) -> Iterator[tuple[int, list[
         part = ids[start : start + 4 * capacity]
         length = len(part) // 4
         yield length, [
-            {"doc_id": doc_id, "piece": piece, "start": start // 4, "length": length, "ids_crc32": zlib.crc32(part)}
+            {"doc_id": doc_id, "piece": piece, "start": start // 4, "length": length, "ids_crc32": zlib.crc32(part), "offset": 0}
         ]
 
 
@@ -185,19 +189,23 @@ def pack_documents(
     end_mark = END_OF_DOCUMENT.to_bytes(4, "little")
     staging = Staging(docs.sparkSession, "packing")
 
-    def tokenize_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every piece in a sequence of its own."""
         encode = tokenizer(path).encode
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1)))
-        yield from _in_groups(
-            (p for doc_id, text in rows for p in _pieces(doc_id, encode(text.as_py() or "") + end_mark, capacity)), capacity
-        )
-
-    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            used, pieces = [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                for length, piece in _pieces(doc_id, encode(text.as_py() or "") + end_mark, capacity):
+                    used.append(length)
+                    pieces.append(piece)
+            yield _batch(used, pieces)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         yield from _in_groups(rows, capacity)
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    bins = staging.write(narrow.mapInArrow(tokenize_and_pack, _BINS))
+    bins = staging.write(narrow.mapInArrow(tokenize, _BINS))
     final = bins.where(F.col("used") >= capacity - SPARE_TOKENS)
     underfull = bins.where(F.col("used") < capacity - SPARE_TOKENS)
     left = underfull.count()
@@ -205,7 +213,7 @@ def pack_documents(
         tasks = -(-left // ITEMS_PER_TASK)
         # Dealing by the first piece repeats the same way if a task is run again.
         dealt = underfull.repartition(tasks, F.xxhash64(F.col("pieces")[0], F.lit(tasks)))
-        bins = staging.write(dealt.mapInArrow(pack_again, _BINS))
+        bins = staging.write(dealt.mapInArrow(pack, _BINS))
         final = final.unionByName(bins.where(F.col("used") >= capacity - SPARE_TOKENS))
         underfull = bins.where(F.col("used") < capacity - SPARE_TOKENS)
         before, left = left, bins.count()

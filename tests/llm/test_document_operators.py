@@ -198,6 +198,14 @@ def test_packing_places_every_token_once(spark, monkeypatch, items_per_task):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_mixes_long_and_short_documents(spark):
+    """Nine short documents fit beside each long one, also if they come from other files."""
+    long, short = table(spark, ["a " * 1099] * 100), table(spark, ["a " * 99] * 900, first_id=100)
+    packed = packing.pack_documents(long.unionByName(short))
+    assert packed.agg(F.sum("length")).first()[0] == 200_000
+    assert packed.select("sequence_id").distinct().count() == 100
+
+
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch_dir):
     rng = random.Random(6)
     clean = [invented_text(rng, 200) for _ in range(30)]

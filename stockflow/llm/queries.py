@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_bpe, edited_copies, html_text, language, line_runs, packing, repetition, simhash, toxicity, url_filter
+from stockflow.llm import byte_bpe, edited_copies, html_text, language, line_runs, packing, repetition, simhash, token_alignment, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts and verdict for every document."""
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", repetition.repetition_report(F.col("text")).alias("r")).select("doc_id", "r.*")
+
+
+def aligned_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """How two vocabularies cut every document, and how usual their links are in the corpus."""
+    return token_alignment.alignment_statistics(_table(spark, folder, "documents"))

@@ -28,7 +28,7 @@ from stockflow.plans import sales as SL
 from stockflow.plans import stockouts as SO
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.sinks import latest_version, new_version, publish, read_published, version_path, workspace
+from stockflow.sources.sinks import latest_version, new_version, publish, version_path, workspace
 from stockflow.sources.schemas import SOURCE_TABLES
 from stockflow.sources.tables import Sources
 from stockflow.streaming import jobs as ST
@@ -131,7 +131,9 @@ def location_restock_report(
     """Build and publish the daily location inventory table (restock per location)."""
     root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
-    return _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
+    report = _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
+    p.finish()
+    return report
 
 
 def warehouse_gated_restock_report(
@@ -141,6 +143,7 @@ def warehouse_gated_restock_report(
     root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
     location = _publish_and_read(p.location_restock_report(), root, "daily_location_inventory", p.settings.as_of)
+    p.finish()
     return _publish_and_read(p.warehouse_gated_restock_report(location), root, "warehouse_restock", p.settings.as_of)
 
 
@@ -155,7 +158,9 @@ def market_scorecard(
     """Build and publish the market scorecard."""
     root = _out(spark, output_dir, sf_dir)
     p = pipeline(spark, sf_dir, as_of, staging_root=root, quarantine=True)
-    return _publish_and_read(p.market_scorecard(), root, "score_card", p.settings.as_of)
+    report = _publish_and_read(p.market_scorecard(), root, "score_card", p.settings.as_of)
+    p.finish()
+    return report
 
 
 def market_scorecard_drop_unmatched_locations(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
@@ -461,7 +466,10 @@ def reload_scorecard_in_place(
     """Replace all rows of the catalog table ``table`` with a fresh scorecard, keeping
     its definition (created on first use)."""
     location = f"{_out(spark, output_dir, sf_dir)}/catalog/{table}"
-    return RF.reload_table_in_place(spark, pipeline(spark, sf_dir, as_of).market_scorecard(), table, location)
+    p = pipeline(spark, sf_dir, as_of)
+    reloaded = RF.reload_table_in_place(spark, p.market_scorecard(), table, location)
+    p.finish()
+    return reloaded
 
 
 def incremental_scorecard_refresh(
@@ -473,8 +481,6 @@ def incremental_scorecard_refresh(
     root = _out(spark, output_dir, sf_dir)
     if from_date is None:
         from_date = _dt.datetime.fromisoformat(settings.as_of).date() - _dt.timedelta(days=14)
-    if read_published(spark, root, "score_card") is None:
-        RF.incremental_scorecard_refresh(spark, sf_dir, root, settings, from_date)
     return RF.incremental_scorecard_refresh(spark, sf_dir, root, settings, from_date)
 
 

@@ -21,11 +21,12 @@ def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
     """Each UTC day's catalog: every row of that day's last load, cleaned and mapped.
 
     The last load is chosen over the whole table before any filter, so a variant
-    missing from it is missing that day.  Market text is mapped to codes, a combined
+    missing from it is missing that day.  The last loads are one row per day, so they are
+    broadcast, and rows of replaced loads go before anything is shuffled.  Market text is mapped to codes, a combined
     market becomes one row per code, and identical rows collapse.  Conflicting rows for
     one (date, variant, market) all stay.
     """
-    latest = catalog_loads.join(last_loads(catalog_loads), "load_date", "left_semi")
+    latest = catalog_loads.join(F.broadcast(last_loads(catalog_loads)), "load_date", "left_semi")
     cleaned = latest.where(
         F.col("variant_id_shopify").isNotNull()
         & (F.col("variant_id_shopify") != F.lit(settings.placeholder_variant))

@@ -35,6 +35,10 @@ UPDATE_COLUMNS = [
 PRODUCT_TEXT = ["product_type", "product_title"]
 
 
+# The raw update time of the row that holds a day; kept only where stock is carried on later.
+UPDATE_TEXT = "inventory_update_utc_timestamp"
+
+
 def _product_text(df: DataFrame) -> list[str]:
     return [c for c in PRODUCT_TEXT if c in df.columns]
 
@@ -170,13 +174,14 @@ def _with_next_update(updates: DataFrame, segment: Column | None = None) -> Data
     )
 
 
-def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_open_flag: bool = False) -> DataFrame:
+def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_update_text: bool = False) -> DataFrame:
     """Each update holds until the next update of its (location name, variant).
 
     An update followed by another ends at that update's time, and its last full day is
     the day before.  The newest update stays open until the run time, moved by the
     update's own offset hours, and includes that day.  End dates may precede start
     dates when two updates fall on one local day; expansion drops those.
+    ``with_update_text`` keeps the raw update time, which tells the offset of an open interval.
     """
     # A named series has about one row per day.  Updates without a name or variant all
     # share a few series, which are cut into days; rows without a time come first.
@@ -200,7 +205,7 @@ def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_op
         .alias("end_date"),
         "current_inventory_indicator",
         "schema_src",
-        *([F.col("_next_ts").isNull().alias("is_open")] if with_open_flag else []),
+        *([UPDATE_TEXT] if with_update_text else []),
     )
 
 
@@ -232,6 +237,7 @@ def daily_inventory(intervals: DataFrame, calendar: DataFrame, settings: Setting
         "inventory_quantity",
         "current_inventory_indicator",
         "schema_src",
+        *(c for c in [UPDATE_TEXT] if c in intervals.columns),
     )
 
 

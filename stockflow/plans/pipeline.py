@@ -12,16 +12,19 @@ so each job asks for the stage it returns and every stage is built once per run.
 
 from __future__ import annotations
 
+import datetime as _dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.plans import catalog as C
 from stockflow.plans import inventory as I
 from stockflow.plans import reports as R
 from stockflow.plans import sales as S
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.sinks import new_version
+from stockflow.sources.sinks import RunFolders, new_version
 from stockflow.sources.tables import Sources
 
 
@@ -47,6 +50,7 @@ class ReportPipeline:
         self.quarantine = quarantine and staging_root is not None
         self.quarantine_path: str | None = None
         self._updates: dict[tuple[bool, bool], DataFrame] = {}
+        self._staged = RunFolders(sources.spark, staging_root) if staging_root else None
 
     @property
     def spark(self):
@@ -73,10 +77,17 @@ class ReportPipeline:
     def rejected_levels(self) -> DataFrame:
         return self._validated[1]
 
-    def updates(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
-        s = self.sources
+    def updates(
+        self, drop_unmatched_locations: bool = False, product_text: bool = True, since: _dt.date | None = None
+    ) -> DataFrame:
+        """The corrected updates; with ``since`` only those of local days from then on."""
+        s, levels = self.sources, self.valid_levels
+        if since is not None:
+            # An offset moves an update by less than a day.  The text begins with its date, so the
+            # bound also skips parts of the stored change log.
+            levels = levels.where(F.col("updated_at") >= F.lit((since - _dt.timedelta(days=1)).isoformat()))
         updates = I.corrected_inventory_updates(
-            self.valid_levels,
+            levels,
             s.product_variants,
             s.products,
             s.locations,
@@ -85,22 +96,27 @@ class ReportPipeline:
             self.settings,
             drop_unmatched_locations=drop_unmatched_locations,
         )
+        if since is not None:
+            updates = updates.where(F.to_date("inventory_update_local_timestamp") >= F.lit(since))
         return updates if product_text else updates.drop(*I.PRODUCT_TEXT)
 
     def staged_updates(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
         """The corrected updates, written once for steps that read them several times."""
         wanted = (drop_unmatched_locations, product_text)
         if wanted not in self._updates:
-            self._updates[wanted] = self._stage(self.updates(*wanted), "inventory_updates")
+            self._updates[wanted] = self.stage(self.updates(*wanted), "inventory_updates")
         return self._updates[wanted]
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate once and read it back (cuts lineage, avoids recomputing)."""
-        if self.staging_root is None:
-            return df
-        path = f"{self.staging_root.rstrip('/')}/{name}/{new_version()}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return df if self._staged is None else self._staged.write(df, name)
+
+    def finish(self) -> None:
+        """Remove what this run staged.  Call it once the run's results are published; results
+        that were not stored elsewhere still read the staged tables."""
+        self._updates.clear()
+        if self._staged is not None:
+            self._staged.remove()
 
     def intervals(self, drop_unmatched_locations: bool = False, product_text: bool = True) -> DataFrame:
         return I.inventory_validity_intervals(self.staged_updates(drop_unmatched_locations, product_text), self.settings)
@@ -135,6 +151,12 @@ class ReportPipeline:
     def daily_net_sales(self) -> DataFrame:
         return S.daily_net_sales(self.sales_lines)
 
+    def net_sales_since(self, day: _dt.date) -> DataFrame:
+        """Daily net sales of order days from ``day`` on; only orders made since are read."""
+        s = self.sources
+        rules = replace(self.settings, sales_start=day)
+        return S.daily_net_sales(S.sales_lines(s.shop_orders, s.order_line_items, s.refund_line_items, rules))
+
     # reports -------------------------------------------------------------------
     def location_restock_report(self, daily: DataFrame | None = None) -> DataFrame:
         daily = self.daily_stock() if daily is None else daily
@@ -144,19 +166,23 @@ class ReportPipeline:
         report = self.location_restock_report() if report is None else report
         return R.warehouse_gated_restock_report(report, self.settings)
 
-    def stock_sales_catalog(self, drop_unmatched_locations: bool = False, shop_stock: DataFrame | None = None) -> DataFrame:
+    def stock_sales_catalog(
+        self, drop_unmatched_locations: bool = False, shop_stock: DataFrame | None = None, net_sales: DataFrame | None = None
+    ) -> DataFrame:
         shop_stock = self.daily_shop_stock(drop_unmatched_locations) if shop_stock is None else shop_stock
-        return R.stock_sales_catalog(shop_stock, self.daily_net_sales, self.daily_catalog, self.settings)
+        net_sales = self.daily_net_sales if net_sales is None else net_sales
+        return R.stock_sales_catalog(shop_stock, net_sales, self.daily_catalog, self.settings)
 
     def market_scorecard(
         self,
         drop_unmatched_locations: bool | None = None,
         dedupe_keys: bool | None = None,
         shop_stock: DataFrame | None = None,
+        net_sales: DataFrame | None = None,
     ) -> DataFrame:
         drop = self.settings.drop_unmatched_locations if drop_unmatched_locations is None else drop_unmatched_locations
         dedupe = self.settings.dedupe_scorecard_keys if dedupe_keys is None else dedupe_keys
-        rows = self.stock_sales_catalog(drop, shop_stock=shop_stock)
+        rows = self.stock_sales_catalog(drop, shop_stock, net_sales)
         if dedupe:
             return R.market_scorecard(R.one_row_per_key(rows), self.settings, multiply_by_repeats=False)
         return R.market_scorecard(rows, self.settings)

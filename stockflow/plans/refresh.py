@@ -20,7 +20,7 @@ from stockflow.plans.orders import current_order_state
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.plans.reports import SCORECARD_COLUMNS
 from stockflow.settings import Settings
-from stockflow.sources.sinks import latest_version, new_version, publish, read_published, version_path
+from stockflow.sources.sinks import latest_version, publish, publish_parts, read_published, read_version, version_path
 from stockflow.sources.tables import Sources
 
 REPORT_TABLES = ("daily_location_inventory", "warehouse_restock", "score_card")
@@ -30,19 +30,19 @@ def refresh_all_reports(spark: SparkSession, sf_dir: str, root: str, settings: S
     """Rebuild and publish the three report tables with one run time.
 
     Every call reads the sources anew, so rows that arrived since the last run count.
-    The columns of the daily inventory that the reports use are written once and shared.
+    The catalog and the columns of the daily inventory that the reports use are written once,
+    shared, and removed at the end.
     Each table is published atomically; a stopped run is simply started again.  Returns
     (report, row_count) for the three tables.
     """
-    staging = f"{root.rstrip('/')}/_staging"
-    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=staging, quarantine=True)
-    daily_path = f"{staging}/daily_inventory/{new_version()}"
-    p.daily_stock().write.parquet(daily_path)
-    daily = spark.read.parquet(daily_path)
+    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging", quarantine=True)
+    daily = p.stage(p.daily_stock(), "daily_inventory")
+    p.daily_catalog = p.stage(p.daily_catalog, "daily_catalog")
     version, locations = publish(p.location_restock_report(daily), root, REPORT_TABLES[0])
     location_report = spark.read.parquet(version_path(root, REPORT_TABLES[0], version))
     _, gated = publish(p.warehouse_gated_restock_report(location_report), root, REPORT_TABLES[1])
     _, scored = publish(p.market_scorecard(shop_stock=I.daily_shop_stock(daily)), root, REPORT_TABLES[2])
+    p.finish()
     return spark.createDataFrame(list(zip(REPORT_TABLES, (locations, gated, scored))), "report string, row_count bigint")
 
 
@@ -105,11 +105,12 @@ def merge_catalog_load(spark: SparkSession, catalog_loads: DataFrame, root: str,
 def reload_table_in_place(spark: SparkSession, df: DataFrame, table: str, location: str) -> DataFrame:
     """Replace all rows of catalog table ``table`` with ``df``, keeping its definition.
 
-    The table is created (as Parquet at ``location``) only when it does not exist yet.
+    A table that the catalog does not know is created (as Parquet at ``location``) first.
+    Files that a lost catalog left there stay in place until the new rows replace them.
     Rows go into columns by position, as ``INSERT OVERWRITE`` does.
     """
     if not spark.catalog.tableExists(table):
-        df.limit(0).write.format("parquet").option("path", location).saveAsTable(table)
+        spark.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
     df.write.insertInto(table, overwrite=True)
     return spark.table(table)
 
@@ -119,26 +120,34 @@ def incremental_scorecard_refresh(
 ) -> DataFrame:
     """Replace the scorecard's dates from ``from_date`` on, keeping earlier dates.
 
-    Only report days from ``from_date`` minus the trailing window are expanded and
-    aggregated, so the cost follows the refreshed range, not the history.  Without a
-    stored scorecard the full table is built first.
+    The scorecard is stored by date, and only the replaced dates are written.  Stock comes
+    from the stored daily inventory, which is brought up to date first.  Of it, of the orders
+    and of the catalog only the replaced dates and the trailing window before them are read.
+    Without a stored scorecard the full table is built.
     """
-    stored = read_published(spark, root, "score_card")
-    p = ReportPipeline(Sources(spark, sf_dir), settings, staging_root=f"{root.rstrip('/')}/_staging")
+    name, date = "score_card", F.col("date").cast("string")
+    sources = Sources(spark, sf_dir)
+    incremental_daily_inventory_refresh(spark, sources, root, settings)
+    stock = latest_version(spark, root, "daily_inventory")
+    stored = latest_version(spark, root, name)
     if stored is None:
-        publish(p.market_scorecard(), root, "score_card", note="full")
-        return read_published(spark, root, "score_card")
-    since = from_date - _dt.timedelta(days=settings.trailing_days)
-    calendar = p.calendar.where(F.col("date") >= F.lit(since))
-    daily = I.daily_inventory(p.intervals(product_text=False), calendar, settings)
-    fresh = p.market_scorecard(shop_stock=I.daily_shop_stock(daily)).where(F.col("date") >= F.lit(from_date))
-    kept = stored.where(F.col("date") < F.lit(from_date)).select(*SCORECARD_COLUMNS)
-    publish(kept.unionByName(fresh), root, "score_card", note=f"from {from_date.isoformat()}")
-    return read_published(spark, root, "score_card")
-
-
-def _series_key():
-    return F.struct("inventory_location", "variant_id")
+        since, days = settings.sales_start, stock.parts
+    else:
+        since = from_date - _dt.timedelta(days=settings.trailing_days)
+        days = [p for p in stock.parts if p.part >= since.isoformat()]
+        sources = LoadedSince(spark, sf_dir, since)
+    p = ReportPipeline(sources, settings)
+    net_sales = p.net_sales_since(max(since, settings.sales_start))
+    shop_stock = I.daily_shop_stock(read_version(spark, root, "daily_inventory", stock, days))
+    fresh, kept = p.market_scorecard(shop_stock=shop_stock, net_sales=net_sales), []
+    if stored is not None:
+        fresh = fresh.where(F.col("date") >= F.lit(from_date))
+        kept = [part for part in stored.parts or [] if part.part < from_date.isoformat()]
+        if stored.parts is None:  # published as a whole so far
+            earlier = read_version(spark, root, name, stored).where(F.col("date") < F.lit(from_date))
+            fresh = fresh.unionByName(earlier.select(*SCORECARD_COLUMNS))
+    publish_parts(fresh, root, name, date, kept, note=f"from {from_date.isoformat()}")
+    return read_published(spark, root, name)
 
 
 def _side_tables(sources: Sources) -> dict[str, list[str]]:
@@ -152,59 +161,66 @@ def _side_tables(sources: Sources) -> dict[str, list[str]]:
     return found
 
 
+def _carried_day(calendar: DataFrame, first_changed: _dt.date | None, meta: dict) -> _dt.date | None:
+    """The last report day that neither new rows nor the new run time can change, or None."""
+    last_run = _dt.datetime.fromisoformat(meta["as_of"]).date()
+    # Offsets move local days by less than one; intervals that were open at the last run grow.
+    changed = min(d - _dt.timedelta(days=1) for d in (first_changed, last_run) if d is not None)
+    return calendar.where(F.col("date") < F.lit(changed)).agg(F.max("date")).first()[0]
+
+
 def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, root: str, settings: Settings) -> DataFrame:
     """Bring a stored daily inventory table to ``settings.as_of``.
 
-    The stored table carries the watermark (greatest arrival time it has seen) and
-    its run time.  Change rows that arrived after the watermark, late ones for old
-    days included, mark their (location name, variant) series as touched: those series
-    are rebuilt in full.  Every other series keeps its stored rows and only its open
-    interval gains the days up to the new local today.  Without a stored table the
-    full table is built.  Rows without an arrival time count as present in every run.
-    When a lookup, the wrong-record list, the backfill or the calendar has changed since,
-    everything is rebuilt.
+    The table is stored by day, with the greatest arrival time it has seen and its run time.
+    Change rows that arrived since, late ones for old days included, tell the first day that
+    can change.  The day before it holds the last update of every stock series; from there the
+    series are carried on with the updates of later days.  So only the change log and the
+    stored days from then on are read and written, and earlier days stay where they are.
+
+    Without a stored table the full table is built.  Rows without an arrival time count as
+    present in every run.  When a lookup, the wrong-record list, the backfill or the calendar
+    has changed since, or the run time is an earlier one, everything is rebuilt.
     """
     name = "daily_inventory"
     p = ReportPipeline(sources, settings, staging_root=f"{root.rstrip('/')}/_staging")
-    valid = p.valid_levels
-    latest = latest_version(spark, root, name)
-    new_watermark = valid.agg(F.max("_sdc_received_at").cast("string")).first()[0]
-    note = json.dumps({"watermark": new_watermark, "as_of": settings.as_of, "side_tables": _side_tables(sources)})
-    meta = json.loads(latest.note) if latest is not None else {}
-    if meta.get("watermark") is None or meta.get("side_tables") != json.loads(note)["side_tables"]:
-        publish(p.daily_inventory(), root, name, note=note)
-        return read_published(spark, root, name)
-    stored = spark.read.parquet(f"{root.rstrip('/')}/{name}/data/{latest.version}")
-    old_as_of = meta["as_of"]
-    watermark = F.lit(meta["watermark"]).cast("timestamp_ntz")
-
-    arrived = valid.where(F.col("_sdc_received_at") > watermark).select("inventory_item_id", "location_id").distinct()
-    touched = (
-        arrived.join(I.variant_lookup(p.sources.product_variants), "inventory_item_id", "left")
-        .join(I.location_lookup(p.sources.locations, settings), "location_id", "left")
-        .select(_series_key().alias("_series"))
-        .distinct()
-    )
+    stored = latest_version(spark, root, name)
+    meta = json.loads(stored.note) if stored is not None and stored.parts is not None else {}
+    arrived = F.col("_sdc_received_at")
+    seen = meta.get("watermark")
+    new = p.valid_levels.where(arrived > F.lit(seen).cast("timestamp_ntz")) if seen else p.valid_levels
+    watermark, first_changed = new.agg(F.max(arrived).cast("string"), F.min("update_day")).first()
+    side_tables = _side_tables(sources)
+    note = json.dumps({"watermark": watermark or seen, "as_of": settings.as_of, "side_tables": side_tables})
+
+    carried_day = None
+    if seen and meta["side_tables"] == side_tables and meta["as_of"] <= settings.as_of:
+        carried_day = _carried_day(p.calendar, first_changed, meta)
+    if carried_day is None:
+        updates, calendar, kept = p.staged_updates(), p.calendar, []
+    else:
+        since = carried_day + _dt.timedelta(days=1)
+        calendar = p.calendar.where(F.col("date") >= F.lit(since))
+        kept = [part for part in stored.parts if part.part < since.isoformat()]
+        held = read_version(spark, root, name, stored, [part for part in kept if part.part == carried_day.isoformat()])
+        held = held.withColumn("inventory_update_local_timestamp", F.col("date").cast("timestamp_ntz")).select(*I.UPDATE_COLUMNS)
+        updates = p.stage(held.unionByName(p.updates(since=since)), "inventory_updates")
+    intervals = I.inventory_validity_intervals(updates, settings, with_update_text=True)
+    publish_parts(I.daily_inventory(intervals, calendar, settings), root, name, F.col("date").cast("string"), kept, note)
+    p.finish()
+    return read_published(spark, root, name).drop(I.UPDATE_TEXT)
+
+
+class LoadedSince(Sources):
+    """Source tables with only those catalog loads that were made from a day on."""
+
+    def __init__(self, spark: SparkSession, root: str, since: _dt.date):
+        super().__init__(spark, root)
+        self.since = since
 
-    intervals = I.inventory_validity_intervals(p.staged_updates(), settings, with_open_flag=True).withColumn("_series", _series_key())
-    rebuilt = I.daily_inventory(intervals.join(touched, "_series", "left_semi").drop("_series", "is_open"), p.calendar, settings)
-
-    # untouched series: stored rows, plus the open interval's days after the old run date
-    # an open interval ends at the run time moved by its offset; under the old run time
-    # it ended the same offset earlier
-    moved = _dt.datetime.fromisoformat(settings.as_of) - _dt.datetime.fromisoformat(old_as_of)
-    old_open_end = F.to_date(F.timestamp_add("SECOND", F.lit(-int(moved.total_seconds())), F.col("end_timestamp")))
-    open_rows = (
-        intervals.join(touched, "_series", "left_anti")
-        .where(F.col("is_open"))
-        .withColumn("start_date", F.greatest(F.col("start_date"), F.date_add(old_open_end, 1)))
-        .drop("_series", "is_open")
-    )
-    extended = I.daily_inventory(open_rows, p.calendar, settings)
-    kept = stored.withColumn("_series", _series_key()).join(touched, "_series", "left_anti").drop("_series")
-    result = kept.unionByName(rebuilt).unionByName(extended)
-    publish(result, root, name, note=note)
-    return read_published(spark, root, name)
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        return df.where(F.col("load_date") >= F.lit(self.since).cast("timestamp_ntz")) if name == "catalog_loads" else df
 
 
 # Arrival-time column of each source that grows over time.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
@@ -62,14 +62,13 @@ def warehouse_gated_restock_report(report: DataFrame, settings: Settings) -> Dat
     """Rows of the location report whose (date, variant, market) has a warehouse row
     with positive stock.
 
-    Written as a window flag over the report's own join keys rather than a self
-    semi-join: the report is read once, and when it comes straight from the catalog
-    join it is already partitioned by those keys, so no further shuffle is needed.
-    The keys are never NULL here because they come from an inner equi-join.
+    The keys of stocked warehouse rows are a small part of the report.  They filter it in a
+    semi join, so the report itself is neither shuffled nor sorted as long as they fit in a
+    broadcast, which Spark decides by their size.  Pass a stored report: it is read twice.
     """
-    stocked = F.col("inventory_location").isin(*settings.warehouses) & (F.col("inventory_quantity") > 0)
-    gate = F.max(F.when(stocked, F.lit(1))).over(Window.partitionBy("date", "variant_id", "msa"))
-    return report.withColumn("_gate", gate).where(F.col("_gate").isNotNull()).drop("_gate")
+    stocked = report.where(F.col("inventory_location").isin(*settings.warehouses) & (F.col("inventory_quantity") > 0))
+    keys = ["date", "variant_id", "msa"]
+    return report.join(stocked.select(*keys).distinct(), keys, "left_semi").select(*report.columns)
 
 
 def stock_sales_catalog(shop_stock: DataFrame, net_sales: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:

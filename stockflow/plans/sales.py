@@ -46,37 +46,41 @@ def with_sales_location(orders: DataFrame, locations: DataFrame, settings: Setti
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("variant_id").isNotNull()).select(
+    """Order lines once each, dealt by line id, so that joining refunds needs no further shuffle."""
+    rows = lines.where(F.col("variant_id").isNotNull()).select(
         F.col("_sdc_source_key_id").alias("order_id"), "variant_id", F.col("id").alias("line_id"), F.col("quantity").alias("sold")
-    ).distinct()
+    )
+    return rows.repartition("line_id").distinct()
 
 
 def distinct_refunds(refunds: DataFrame) -> DataFrame:
     """Refunds deduplicated on (line, quantity): two equal refunds of a line count once."""
-    return refunds.select(F.col("line_item_id").alias("line_id"), F.col("quantity").alias("refunded")).distinct()
+    rows = refunds.select(F.col("line_item_id").alias("line_id"), F.col("quantity").alias("refunded"))
+    return rows.repartition("line_id").distinct()
+
+
+def _live_orders(orders: DataFrame, settings: Settings, extra_columns=()) -> DataFrame:
+    """Uncancelled order versions since the sales start, once each, dealt by order id."""
+    rows = since_sales_start(orders, settings).where(F.col("cancelled_at").isNull())
+    rows = rows.select(order_date(settings).alias("local_order_date"), F.col("id").alias("order_id"), "schema_src", *extra_columns)
+    return rows.repartition("order_id").distinct()
 
 
 def sales_lines(orders: DataFrame, lines: DataFrame, refunds: DataFrame, settings: Settings, extra_order_columns=()) -> DataFrame:
     """Sold and refunded units per joined line of uncancelled orders since the sales start.
 
-    Orders are deduplicated on (order day, id, cancel time, shop, ...), so an order
-    stored before and after cancelling still counts through its uncancelled version.
+    An order stored before and after cancelling still counts through its uncancelled version.
     An order without usable lines gives one row with a NULL variant and zero units;
-    a line refunded twice with different quantities appears twice.
+    a line refunded twice with different quantities appears twice.  Order lines are shuffled
+    twice: by line id for the refunds and by order id for the orders.
     """
-    o = (
-        since_sales_start(orders, settings)
-        .select(order_date(settings).alias("local_order_date"), F.col("id").alias("order_id"), "cancelled_at", "schema_src", *extra_order_columns)
-        .distinct()
-        .where(F.col("cancelled_at").isNull())
-    )
     # Refunds join lines first: orders without lines have no line id to join on.
     sold = distinct_lines(lines).join(distinct_refunds(refunds), "line_id", "left")
-    joined = o.join(sold, "order_id", "left")
+    joined = _live_orders(orders, settings, extra_order_columns).join(sold, "order_id", "left")
     return joined.select(
         "local_order_date",
         "schema_src",
-        F.col("cancelled_at").isNotNull().alias("is_cancelled"),
+        F.lit(False).alias("is_cancelled"),
         "variant_id",
         zero_if_null("sold").cast("long").alias("sales_quantity"),
         zero_if_null("refunded").cast("long").alias("refund_quantity"),
@@ -103,14 +107,9 @@ def daily_net_sales_refunds_first(orders: DataFrame, lines: DataFrame, refunds:
     A refund line id counts once (its greatest quantity), so two refunds of one line
     neither repeat the line's sale nor collapse when they are equal.
     """
-    o = (
-        since_sales_start(orders, settings)
-        .select(order_date(settings).alias("local_order_date"), F.col("id").alias("order_id"), "cancelled_at", "schema_src")
-        .distinct()
-        .where(F.col("cancelled_at").isNull())
-    )
     per_line = refunded_per_line(refunds)
-    joined = o.join(distinct_lines(lines).join(per_line, "line_id", "left"), "order_id", "left")
+    sold = distinct_lines(lines).join(per_line, "line_id", "left")
+    joined = _live_orders(orders, settings).join(sold, "order_id", "left")
     return (
         joined.groupBy("schema_src", "local_order_date", "variant_id")
         .agg((F.sum(zero_if_null("sold")) - F.sum(zero_if_null("refunded"))).cast("long").alias("sku_sales_quantity"))

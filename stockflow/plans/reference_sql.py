@@ -4,9 +4,9 @@ Each ``<stage>.sql`` file beside this module is one SELECT written directly from
 stage's definition, in the plainest form (range joins, self-joins, ``IN`` lists),
 over views named after the source tables and earlier stages.  A first line
 ``-- uses: a, b`` names the earlier stages; :func:`reference_sql` prepends them as
-common table expressions, so the result is one standalone query that DuckDB (or any
-engine with the same functions) runs over the source tables.  The SQL fixes the run
-time to :data:`stockflow.settings.DEFAULT_AS_OF`.
+common table expressions, so the result is one standalone query that DuckDB runs over the
+source tables.  A line ``-- keeps: stage WHERE ...`` filters the rows of one of these stages.
+The SQL fixes the run time to 2021-04-01 06:00:00 UTC.
 """
 
 from __future__ import annotations
@@ -24,15 +24,14 @@ def stage_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def _uses(name: str) -> list[str]:
-    first = stage_sql(name).splitlines()[0]
-    if first.startswith("-- uses:"):
-        return [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
-    return []
+def _header(name: str, key: str) -> str:
+    """What a leading comment line ``-- key: ...`` of a stage says."""
+    lines = (line for line in stage_sql(name).splitlines() if line.startswith(f"-- {key}:"))
+    return next(lines, f"-- {key}:").partition(":")[2].strip()
 
 
 def _ordered_dependencies(name: str, seen: list[str]) -> list[str]:
-    for dep in _uses(name):
+    for dep in filter(None, map(str.strip, _header(name, "uses").split(","))):
         if dep not in seen:
             _ordered_dependencies(dep, seen)
             seen.append(dep)
@@ -45,5 +44,6 @@ def reference_sql(name: str) -> str:
     body = stage_sql(name)
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (SELECT * FROM (\n{stage_sql(d)}\n))" for d in deps)
+    filtered, _, condition = _header(name, "keeps").partition(" ")
+    ctes = ",\n".join(f"{d} AS (SELECT * FROM (\n{stage_sql(d)}\n) {condition if d == filtered else ''})" for d in deps)
     return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"

@@ -8,6 +8,7 @@ location name, a market code or a date.  Pass a modified copy
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from dataclasses import dataclass, field, replace
 from types import MappingProxyType
 from typing import Mapping
@@ -99,17 +100,18 @@ SALES_DESK_LOCATIONS = {
     "Rep Sales 01": "MIA-101 Sellable Stock",
 }
 
-# Run time used when a job is given none: the morning after the last recorded
-# events of the bundled history, so repeated runs over the same tables agree.
-# Production runs pass the real run time.
-DEFAULT_AS_OF = "2021-04-01 06:00:00"
+def default_as_of() -> str:
+    """Run time of a job that is given none: the variable ``STOCKFLOW_AS_OF``, for repeated runs
+    over a closed history, else the current time (UTC)."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return os.environ.get("STOCKFLOW_AS_OF") or now.strftime("%Y-%m-%d %H:%M:%S")
 
 
 @dataclass(frozen=True)
 class Settings:
     """Rules of one report run.  ``as_of`` is the UTC run time as ``yyyy-MM-dd HH:mm:ss``."""
 
-    as_of: str = DEFAULT_AS_OF
+    as_of: str = field(default_factory=default_as_of)
     excluded_locations: tuple = EXCLUDED_LOCATIONS
     warehouses: tuple = WAREHOUSES
     location_market_overrides: Mapping = field(default_factory=lambda: _frozen(LOCATION_MARKET_OVERRIDES))
@@ -137,8 +139,9 @@ class Settings:
         return self.sales_start + _dt.timedelta(days=self.trailing_days)
 
     def with_as_of(self, as_of: str | _dt.datetime | None) -> "Settings":
+        """The same rules at another run time; None stands for the default one."""
         if as_of is None:
-            return self
+            as_of = default_as_of()
         if isinstance(as_of, _dt.datetime):
             as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
         return replace(self, as_of=as_of)

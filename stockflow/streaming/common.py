@@ -1,32 +1,24 @@
 """Shared pieces of the streaming jobs.
 
-Each streaming job reads its change log with ``readStream`` and a declared schema and
-handles every micro-batch in ``foreachBatch``:
-
-1. the batch's raw rows are appended to a bronze folder named by batch id, written
-   with overwrite, so a batch replayed after a failure replaces its own rows instead
-   of adding them twice;
-2. the keys the batch touches are recomputed from the bronze rows, which makes late
-   and out-of-order rows count exactly as in a batch run;
-3. the recomputed keys replace their old rows in the maintained table.
-
-Progress lives in the query's checkpoint folder, so a stopped job resumes after the
-last committed batch.
+A streaming job keeps what it has seen in Spark's keyed streaming state: the newest row of
+every key, or every distinct row once.  A micro-batch reads its own rows and the state of
+their keys, so its work does not grow with the batches before it, and rows may arrive in any
+order and more than once.  The maintained table is a view of that state.  It can be read at
+any time and shows the last committed batch.
+
+Progress and state live in the query's checkpoint folder, so a stopped job resumes after the
+last committed batch.  State that is larger than the executors' memory needs the RocksDB
+provider (``spark.sql.streaming.stateStore.providerClass``) from the first run on.
 """
 
 from __future__ import annotations
 
 import os
-from typing import Callable, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators.history import latest_per_group
 from stockflow.sources.schemas import SCHEMAS
-from stockflow.sources.sinks import latest_version, publish, read_published
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,95 +36,39 @@ def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigg
     return reader.parquet(path)
 
 
-def append_bronze(batch: DataFrame, root: str, name: str, batch_id: int, partition: Column | None = None) -> None:
-    """Store a micro-batch's raw rows under its batch id (idempotent on replay).
+def update_state(rows: DataFrame, checkpoint: str) -> None:
+    """Take everything available now into the state of ``rows``, then stop.
 
-    With ``partition`` the rows are also split by that column (``_part``), so later
-    batches read back only the parts their keys fall in.
+    ``rows`` is a stream with one keyed aggregation.
     """
-    path = f"{root.rstrip('/')}/bronze/{name}/batch_id={batch_id}"
-    if partition is None:
-        batch.write.mode("overwrite").parquet(path)
-    else:
-        batch.withColumn("_part", partition).write.mode("overwrite").partitionBy("_part").parquet(path)
+    writer = rows.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_bronze(
-    spark: SparkSession, root: str, name: str, parts: list | None = None, columns: Sequence[str] | None = None
-) -> DataFrame | None:
-    """Raw rows stored so far for ``name`` (without batch id or part), or None.
+def collect_distinct(rows: DataFrame, checkpoint: str) -> None:
+    """Take everything available now into a state that holds each row of the stream once, then stop."""
+    writer = rows.dropDuplicates().writeStream.outputMode("append").format("noop").option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-    ``parts`` limits the read to those values of the part column; the folders of other
-    parts are pruned before any file is opened.  ``columns`` defaults to the source
-    table's declared columns.
-    """
-    path = f"{root.rstrip('/')}/bronze/{name}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    if parts is not None:
-        df = df.where(F.col("_part").isin(parts))
-    return df.select(*(columns or SCHEMAS[name].fieldNames()))
-
-
-def parts_of(df: DataFrame, part: Column) -> list:
-    """The distinct part values a (small) set of keys falls in; at most the bucket or
-    day count, so collecting them is bounded."""
-    return [r[0] for r in df.select(part.alias("_p")).distinct().collect()]
 
+def append_rows(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append everything available now to the Parquet table at ``path``, each row once, then stop."""
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Hash bucket of a key, for partitioning stored rows by key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def read_state(spark: SparkSession, checkpoint: str, schema: str, values: str | None = None) -> DataFrame:
+    """The state behind ``checkpoint`` as a table with the columns of ``schema``.
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``; no rows if no batch has written it yet."""
+    They are those of the key and the columns ``values`` of the aggregates, which Spark names
+    after their functions: ``max``, or ``max.*`` for the fields of a greatest struct.  Before
+    the first batch the table is empty.
+    """
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
+        state = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as err:
+        if err.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
             raise
-        return spark.createDataFrame([], schema)
-
-
-def store_batch(rows: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Keep the rows of one micro-batch in a folder of their own.
-
-    A batch that is replayed after a stop replaces its own rows only.
-    """
-    rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batches/batch_id={batch_id}")
-
-
-def merge_batches(spark: SparkSession, root: str, name: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row greatest in ``order`` over all stored batches.
-
-    Batches that came since the last merge are merged into a new published version, which
-    notes the last batch that it holds.  A stop at any point leaves the version before it
-    and all batches in place.
-    """
-    last = latest_version(spark, root, f"{name}_merged")
-    batches = read_or_empty(spark, f"{root.rstrip('/')}/{name}/batches", f"{schema}, batch_id bigint")
-    fresh = batches.where(F.col("batch_id") > F.lit(int(last.note) if last else -1))
-    newest = fresh.agg(F.max("batch_id")).first()[0]
-    merged = read_published(spark, root, f"{name}_merged")
-    if newest is not None:
-        rows = fresh.drop("batch_id")
-        rows = rows if merged is None else rows.unionByName(merged)
-        publish(latest_per_group(rows, list(keys), list(order)), root, f"{name}_merged", note=str(newest))
-        merged = read_published(spark, root, f"{name}_merged")
-    return spark.createDataFrame([], schema) if merged is None else merged
-
-
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        return empty
+    return state.select("key.*", *([f"value.{values}"] if values else [])).select(*empty.columns)

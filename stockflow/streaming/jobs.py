@@ -1,8 +1,7 @@
 """Streaming jobs over the change log, orders, lines and refunds.
 
-Each job keeps a table current while rows arrive in any order and returns the table
-as it stands when the available input is processed.  See :mod:`.common` for the
-micro-batch pattern they share.
+Each job keeps its state current while rows arrive in any order and returns the table that
+the state stands for.  See :mod:`.common` for how the state is kept and read.
 """
 
 from __future__ import annotations
@@ -18,49 +17,42 @@ from stockflow.plans import sales as S
 from stockflow.plans.catalog import daily_catalog
 from stockflow.plans.stockouts import restock_needs
 from stockflow.settings import DEFAULT_SETTINGS, Settings
-from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.sinks import publish, read_published
 from stockflow.sources.tables import Sources
-from stockflow.streaming.common import (
-    merge_batches,
-    read_or_empty,
-    append_bronze,
-    key_bucket,
-    parts_of,
-    read_bronze,
-    run_available,
-    stream_source,
-    store_batch,
-)
-
-# Hash parts of the stored change log; a batch reads back only the parts it touches.
-BRONZE_BUCKETS = 64
+from stockflow.streaming.common import append_rows, collect_distinct, read_state, stream_source, update_state
+
+CURRENT_STOCK = "location_id bigint, inventory_item_id bigint, available bigint, updated_at string, updated_utc timestamp_ntz"
+STOCK_LEVELS = "location_id bigint, inventory_item_id bigint, updated_utc timestamp_ntz, available bigint"
+
+# Columns of the sales tables that net sales depend on.
+SALES_COLUMNS = {
+    "shop_orders": "id bigint, created_at timestamp_ntz, cancelled_at timestamp_ntz, schema_src string",
+    "order_line_items": "_sdc_source_key_id bigint, id bigint, variant_id bigint, quantity bigint",
+    "refund_line_items": "line_item_id bigint, quantity bigint",
+}
 
 
 def _path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _checkpoint(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_checkpoints/{name}"
+
+
 # --- current stock -------------------------------------------------------------------
 
 
 def streaming_current_stock(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the latest stock per (location, item) from the change log stream.
 
-    Malformed rows go to a quarantine folder per batch; valid rows are reduced to the
-    latest per key within the batch and merged by key when the run ends.
+    The state holds the newest row of every key.  Malformed rows go to a quarantine table.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, rejected = I.validate_inventory_levels(batch)
-        rejected.write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine/inventory_levels/batch_id={batch_id}")
-        latest = D.current_stock_by_location(valid)
-        store_batch(latest, root, "current_stock", batch_id)
-
-    stream = stream_source(spark, _path(source_dir, "inventory_levels"), "inventory_levels", max_files_per_trigger)
-    run_available(stream, handle, f"{root.rstrip('/')}/_checkpoints/current_stock")
-    schema = "location_id bigint, inventory_item_id bigint, available bigint, updated_at string, updated_utc timestamp_ntz"
-    return merge_batches(spark, root, "current_stock", schema, ["location_id", "inventory_item_id"], ["updated_utc", "available"])
+    levels = stream_source(spark, _path(source_dir, "inventory_levels"), "inventory_levels", max_files_per_trigger)
+    valid, rejected = I.validate_inventory_levels(levels)
+    append_rows(rejected, f"{root.rstrip('/')}/quarantine/inventory_levels", _checkpoint(root, "rejected_levels"))
+    update_state(D.current_stock_by_location(valid), _checkpoint(root, "current_stock"))
+    return read_state(spark, _checkpoint(root, "current_stock"), CURRENT_STOCK, "max.*")
 
 
 def streaming_restock_needs(
@@ -80,17 +72,20 @@ def streaming_restock_needs(
 # --- low stock alerts ----------------------------------------------------------------
 
 
-def low_stock_alerts(valid_levels: DataFrame, threshold: int) -> DataFrame:
-    """Rows where a (location, item) series falls to ``threshold`` or below from above
-    it (or from nothing or an unknown quantity), in true update-time order."""
-    rows = valid_levels.select(
-        "location_id", "inventory_item_id", T.utc_from_offset_text("updated_at").alias("updated_utc"),
-        "available", "updated_at", "current_indicator", "schema_src", "_sdc_received_at",
+def stock_levels(valid_levels: DataFrame) -> DataFrame:
+    """What alerts depend on: the time and quantity of every change of a (location, item) series."""
+    return valid_levels.select(
+        "location_id", "inventory_item_id", T.utc_from_offset_text("updated_at").alias("updated_utc"), "available"
     )
+
+
+def low_stock_alerts(levels: DataFrame, threshold: int) -> DataFrame:
+    """Rows of :func:`stock_levels` where a series falls to ``threshold`` or below from above
+    it (or from nothing or an unknown quantity), in true update-time order."""
     with_prev = previous_in_series(
-        rows,
+        levels.distinct(),
         keys=["location_id", "inventory_item_id"],
-        order=["updated_utc", "available", "updated_at", "current_indicator", "schema_src", "_sdc_received_at"],
+        order=["updated_utc", "available"],
         value="available",
         out="_prev",
         segment=T.hour_number("updated_utc"),
@@ -98,7 +93,7 @@ def low_stock_alerts(valid_levels: DataFrame, threshold: int) -> DataFrame:
     # no preceding row and a preceding row without a quantity both leave _prev NULL
     at_or_below = F.col("available").isNotNull() & (F.col("available") <= F.lit(threshold))
     crossed = F.col("_prev").isNull() | (F.col("_prev") > F.lit(threshold))
-    return with_prev.where(at_or_below & crossed).select("location_id", "inventory_item_id", "updated_utc", "available").distinct()
+    return with_prev.where(at_or_below & crossed).select("location_id", "inventory_item_id", "updated_utc", "available")
 
 
 def streaming_low_stock_alerts(
@@ -106,170 +101,66 @@ def streaming_low_stock_alerts(
 ) -> DataFrame:
     """Keep the alert table current from the change log stream.
 
-    Alerts depend on each series' previous row, so a batch recomputes the alerts of
-    the series it touches from all their stored rows and replaces them.
+    A late row can add or remove the alerts around it, so the state holds every level once, and
+    the alerts follow from it.  They are published as a whole at the end of a run.
     """
     name = "low_stock_alerts"
-
-    series = ["location_id", "inventory_item_id"]
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_bronze(batch, root, "inventory_levels", batch_id, partition=key_bucket(series, BRONZE_BUCKETS))
-        valid_batch, _ = I.validate_inventory_levels(batch)
-        touched = valid_batch.select(*series).distinct()
-        parts = [r[0] for r in touched.select(key_bucket(series, BRONZE_BUCKETS)).distinct().collect()]
-        # only the bronze parts holding the touched series are read back
-        history, _ = I.validate_inventory_levels(read_bronze(spark, root, "inventory_levels", parts))
-        fresh = low_stock_alerts(history.join(touched, ["location_id", "inventory_item_id"], "left_semi"), threshold)
-        stored = read_published(spark, root, name)
-        kept = None if stored is None else stored.join(touched, ["location_id", "inventory_item_id"], "left_anti")
-        publish(fresh if kept is None else kept.unionByName(fresh), root, name, note=f"batch {batch_id}")
-
-    stream = stream_source(spark, _path(source_dir, "inventory_levels"), "inventory_levels", max_files_per_trigger)
-    run_available(stream, handle, f"{root.rstrip('/')}/_checkpoints/{name}")
-    result = read_published(spark, root, name)
-    if result is None:
-        return spark.createDataFrame([], "location_id bigint, inventory_item_id bigint, updated_utc timestamp_ntz, available bigint")
-    return result
+    levels = stream_source(spark, _path(source_dir, "inventory_levels"), "inventory_levels", max_files_per_trigger)
+    valid, _ = I.validate_inventory_levels(levels)
+    collect_distinct(stock_levels(valid), _checkpoint(root, name))
+    publish(low_stock_alerts(read_state(spark, _checkpoint(root, name), STOCK_LEVELS), threshold), root, name)
+    return read_published(spark, root, name)
 
 
 # --- orders, lines and refunds -------------------------------------------------------
 
-_SALES_TABLES = ("shop_orders", "order_line_items", "refund_line_items")
-
-
-def _envelope(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """The three sales streams as one stream of (source, JSON payload) rows, so a single
-    query with one checkpoint sees their rows in arrival order."""
-    parts = [
-        stream_source(spark, _path(source_dir, t), t, max_files_per_trigger).select(
-            F.lit(t).alias("source"), F.to_json(F.struct(*SCHEMAS[t].fieldNames())).alias("payload")
-        )
-        for t in _SALES_TABLES
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
-def _unpack(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col("source") == name).select(F.from_json("payload", SCHEMAS[name]).alias("r")).select("r.*")
-
-
-def _store_sales_batch(batch: DataFrame, root: str, batch_id: int, settings: Settings) -> None:
-    """Store a batch's orders by order day, lines by order bucket and refunds by line
-    bucket, plus two narrow indexes (line id to order id, order id to order day)
-    bucketed by their first column, so later batches look rows up by key."""
-    orders = _unpack(batch, "shop_orders")
-    lines = _unpack(batch, "order_line_items")
-    refunds = _unpack(batch, "refund_line_items")
-    append_bronze(orders, root, "shop_orders", batch_id, partition=S.order_date(settings))
-    append_bronze(lines, root, "order_line_items", batch_id, partition=key_bucket(["_sdc_source_key_id"], BRONZE_BUCKETS))
-    append_bronze(refunds, root, "refund_line_items", batch_id, partition=key_bucket(["line_item_id"], BRONZE_BUCKETS))
-    line_index = lines.select(F.col("id").alias("line_id"), F.col("_sdc_source_key_id").alias("order_id"))
-    append_bronze(line_index, root, "line_index", batch_id, partition=key_bucket(["line_id"], BRONZE_BUCKETS))
-    order_index = orders.select(F.col("id").alias("order_id"), S.order_date(settings).alias("order_day"))
-    append_bronze(order_index, root, "order_index", batch_id, partition=key_bucket(["order_id"], BRONZE_BUCKETS))
-
-
-def _affected_dates(spark: SparkSession, root: str, batch: DataFrame, settings: Settings) -> list:
-    """Order days whose totals a batch can change: days of every order the batch's
-    orders, lines or refunds belong to.  Only the index buckets of the batch's keys
-    are read."""
-    order_ids = _unpack(batch, "shop_orders").select(F.col("id").alias("order_id")).unionByName(
-        _unpack(batch, "order_line_items").select(F.col("_sdc_source_key_id").alias("order_id"))
-    )
-    refunded = _unpack(batch, "refund_line_items").select(F.col("line_item_id").alias("line_id")).distinct()
-    line_parts = parts_of(refunded, key_bucket(["line_id"], BRONZE_BUCKETS))
-    line_index = read_bronze(spark, root, "line_index", line_parts, columns=["line_id", "order_id"]) if line_parts else None
-    if line_index is not None:
-        order_ids = order_ids.unionByName(line_index.join(refunded, "line_id", "left_semi").select("order_id"))
-    order_ids = order_ids.distinct()
-    order_parts = parts_of(order_ids, key_bucket(["order_id"], BRONZE_BUCKETS))
-    if not order_parts:
-        return []
-    order_index = read_bronze(spark, root, "order_index", order_parts, columns=["order_id", "order_day"])
-    if order_index is None:
-        return []
-    days = order_index.join(order_ids, "order_id", "left_semi").select("order_day").distinct()
-    return [r[0] for r in days.collect()]
-
 
 def streaming_daily_net_sales(
     spark: SparkSession, source_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Maintain net units per order day, shop and variant from three streams.
 
-    A batch stores its rows, finds the order days it can change and recomputes those
-    days from the stored rows with the batch rules (distinct rows, refunds deduplicated
-    on line and quantity, uncancelled versions counted), then overwrites only those
-    days' partitions.  The recomputation reads the stored orders of those days, the
-    line buckets of their orders and the refund buckets of their lines.  A day once
-    present never loses all its rows, so overwriting partitions is exact.
+    Orders, lines and refunds arrive independently, a line before its order or a refund long
+    after its line.  Each stream keeps its distinct rows in a state of its own, and the totals
+    follow from the three with the rules of the batch report, so later rows revise them.
     """
-    table = f"{root.rstrip('/')}/daily_net_sales"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store_sales_batch(batch, root, batch_id, settings)
-        days = _affected_dates(spark, root, batch, settings)
-        if not days:
-            return
-        orders = read_bronze(spark, root, "shop_orders", days)
-        order_parts = parts_of(orders.select(F.col("id").alias("order_id")), key_bucket(["order_id"], BRONZE_BUCKETS))
-        lines = read_bronze(spark, root, "order_line_items", order_parts)
-        if lines is None:
-            lines = spark.createDataFrame([], SCHEMAS["order_line_items"])
-        line_parts = parts_of(lines.select(F.col("id").alias("line_id")), key_bucket(["line_id"], BRONZE_BUCKETS))
-        refunds = read_bronze(spark, root, "refund_line_items", line_parts)
-        if refunds is None:
-            refunds = spark.createDataFrame([], SCHEMAS["refund_line_items"])
-        fresh = S.daily_net_sales(S.sales_lines(orders, lines, refunds, settings))
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("local_order_date")
-            .parquet(table)
-        )
-
-    run_available(_envelope(spark, source_dir, max_files_per_trigger), handle, f"{root.rstrip('/')}/_checkpoints/daily_net_sales")
-    return read_or_empty(spark, table, "local_order_date date, schema_src string, variant_id bigint, sku_sales_quantity bigint")
-
-
-def live_order_counts(orders: DataFrame, settings: Settings) -> DataFrame:
-    """Uncancelled orders per shop and order day; an order with any cancelled row is out."""
-    rows = S.since_sales_start(orders, settings).select(
-        "schema_src", S.order_date(settings).alias("local_order_date"), "id", F.col("cancelled_at").isNotNull().alias("_c")
-    )
-    per_order = rows.groupBy("schema_src", "local_order_date", "id").agg(F.max("_c").alias("_cancelled"))
-    return per_order.groupBy("schema_src", "local_order_date").agg(
-        F.count(F.when(~F.col("_cancelled"), F.lit(1))).alias("live_orders")
+    name, kept = "daily_net_sales", {}
+    for table, schema in SALES_COLUMNS.items():
+        checkpoint = _checkpoint(root, f"{name}/{table}")
+        rows = stream_source(spark, _path(source_dir, table), table, max_files_per_trigger)
+        columns = spark.createDataFrame([], schema).columns
+        collect_distinct(rows.select(*columns), checkpoint)
+        kept[table] = read_state(spark, checkpoint, schema)
+    publish(S.daily_net_sales(S.sales_lines(*kept.values(), settings)), root, name)
+    return read_published(spark, root, name)
+
+
+def orders_by_state(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Whether each order of a shop and order day has a cancelled version."""
+    return (
+        S.since_sales_start(orders, settings)
+        .select("schema_src", S.order_date(settings).alias("local_order_date"), "id", F.col("cancelled_at").isNotNull().alias("cancelled"))
+        .groupBy("schema_src", "local_order_date", "id")
+        .agg(F.max("cancelled").alias("cancelled"))
     )
 
 
+def live_order_counts(orders: DataFrame) -> DataFrame:
+    """Orders of :func:`orders_by_state` without a cancelled version, per shop and order day."""
+    live = F.count(F.when(~F.col("cancelled"), F.lit(1)))
+    return orders.groupBy("schema_src", "local_order_date").agg(live.alias("live_orders"))
+
+
 def streaming_shop_order_counts(
     spark: SparkSession, source_dir: str, root: str, settings: Settings = DEFAULT_SETTINGS, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Maintain live (uncancelled) order counts per shop and order day.
 
-    A cancelled version arriving later takes its order back out of the count: each
-    batch recomputes the order days it touches from all stored order rows.
+    The state tells of every order whether a cancelled version has arrived, which takes the
+    order back out of the count.
     """
-    table = f"{root.rstrip('/')}/shop_order_counts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_bronze(batch, root, "shop_orders", batch_id, partition=S.order_date(settings))
-        days = [r["d"] for r in batch.select(S.order_date(settings).alias("d")).distinct().collect()]
-        if not days:
-            return
-        orders = read_bronze(spark, root, "shop_orders", days)
-        fresh = live_order_counts(orders, settings)
-        if fresh.limit(1).count() == 0:
-            return
-        (
-            fresh.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("local_order_date")
-            .parquet(table)
-        )
-
-    stream = stream_source(spark, _path(source_dir, "shop_orders"), "shop_orders", max_files_per_trigger)
-    run_available(stream, handle, f"{root.rstrip('/')}/_checkpoints/shop_order_counts")
-    return read_or_empty(spark, table, "schema_src string, local_order_date date, live_orders bigint")
+    checkpoint = _checkpoint(root, "shop_order_counts")
+    orders = stream_source(spark, _path(source_dir, "shop_orders"), "shop_orders", max_files_per_trigger)
+    update_state(orders_by_state(orders, settings), checkpoint)
+    state = read_state(spark, checkpoint, "schema_src string, local_order_date date, id bigint, max boolean", "max")
+    return live_order_counts(state.withColumnRenamed("max", "cancelled"))

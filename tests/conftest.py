@@ -4,6 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# The recorded history ends on the day before.
+os.environ["STOCKFLOW_AS_OF"] = "2021-04-01 06:00:00"
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

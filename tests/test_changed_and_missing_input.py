@@ -11,7 +11,6 @@ from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS
 from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import Sources
-from stockflow.streaming.common import merge_batches, store_batch
 from tests.helpers import calendar_rows, spark_bag, write_sources
 
 STOCK = {
@@ -61,18 +60,6 @@ def test_incremental_inventory_starts_from_nothing_and_sees_new_names(spark, scr
     assert {r.msa for r in got.collect()} == {"LAX"}
 
 
-def test_stream_state_survives_a_batch_that_was_cut_off(spark, scratch_dir):
-    schema = "k bigint, t bigint, v string"
-    merged = lambda: {tuple(r) for r in merge_batches(spark, scratch_dir, "state", schema, ["k"], ["t"]).collect()}
-    assert merged() == set()
-    store_batch(spark.createDataFrame([(1, 5, "a"), (2, 5, "b")], schema), scratch_dir, "state", 0)
-    assert merged() == {(1, 5, "a"), (2, 5, "b")}
-    # Batch 1 stops half way, then runs again as a whole.
-    store_batch(spark.createDataFrame([(1, 7, "c")], schema), scratch_dir, "state", 1)
-    store_batch(spark.createDataFrame([(1, 7, "c"), (2, 4, "late"), (3, 1, "d")], schema), scratch_dir, "state", 1)
-    assert merged() == merged() == {(1, 7, "c"), (2, 5, "b"), (3, 1, "d")}
-
-
 def test_jobs_without_rows_give_empty_tables(spark, scratch_dir):
     source = write_sources(spark, f"{scratch_dir}/in", {})
     counts = jobs.source_quality_counts(spark, source).collect()

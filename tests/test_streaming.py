@@ -6,9 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from stockflow import jobs
+from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
 from stockflow.streaming import jobs as ST
 from stockflow.sources.tables import Sources
+from stockflow.streaming.common import stream_source
 from tests.conftest import data_root
 from tests.helpers import spark_bag
 
@@ -37,7 +39,7 @@ def test_low_stock_alert_stream_matches_batch(spark, tmp_path):
     _split(spark, src, "inventory_levels", feed, 4, seed=5)
     got = ST.streaming_low_stock_alerts(spark, feed, state, threshold=0, max_files_per_trigger=1)
     valid, _ = I.validate_inventory_levels(Sources(spark, src).inventory_levels)
-    assert spark_bag(got) == spark_bag(ST.low_stock_alerts(valid, 0))
+    assert spark_bag(got) == spark_bag(ST.low_stock_alerts(ST.stock_levels(valid), 0))
 
 
 def test_net_sales_stream_matches_batch_with_lines_before_orders(spark, tmp_path):
@@ -60,7 +62,7 @@ def test_live_order_counts_take_back_later_cancellations(spark, tmp_path):
     ST.streaming_shop_order_counts(spark, feed, state, max_files_per_trigger=1)
     orders.where("cancelled_at is not null").coalesce(1).write.mode("append").parquet(os.path.join(feed, "shop_orders.parquet"))
     got = ST.streaming_shop_order_counts(spark, feed, state, max_files_per_trigger=1)
-    expected = ST.live_order_counts(orders, jobs.DEFAULT_SETTINGS)
+    expected = ST.live_order_counts(ST.orders_by_state(orders, jobs.DEFAULT_SETTINGS))
     assert spark_bag(got) == spark_bag(expected.select("schema_src", "local_order_date", "live_orders"))
     exact = {
         (r.schema_src, r.local_order_date): r.orders - r.cancelled_orders for r in jobs.cancelled_order_share(spark, src).collect()
@@ -81,3 +83,21 @@ def test_net_sales_stream_with_orders_first_and_no_refunds_yet(spark, tmp_path):
     _split(spark, src, "refund_line_items", feed, 2, seed=9)
     got = ST.streaming_daily_net_sales(spark, feed, state, max_files_per_trigger=1)
     assert spark_bag(got) == spark_bag(jobs.daily_net_sales(spark, src))
+
+
+def test_later_batches_do_no_more_work_than_early_ones(spark, tmp_path):
+    levels = Sources(spark, f"{data_root()}/odd").inventory_levels.limit(40)
+    feed, checkpoint = tmp_path / "feed", str(tmp_path / "checkpoint")
+    for _ in range(12):
+        levels.coalesce(1).write.mode("append").parquet(str(feed / "inventory_levels.parquet"))
+    stream = stream_source(spark, str(feed / "inventory_levels.parquet"), "inventory_levels", max_files_per_trigger=1)
+    query = (
+        D.current_stock_by_location(I.validate_inventory_levels(stream)[0])
+        .writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    batches = [p for p in query.recentProgress if p.numInputRows]
+    assert len(batches) == 12
+    # The same rows again: a batch reads its own file only, and the state does not grow.
+    assert {p.numInputRows for p in batches} == {40}
+    assert len({p.stateOperators[0].numRowsTotal for p in batches}) == 1

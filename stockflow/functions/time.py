@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 # yyyy-MM-ddTHH:mm:ss followed by a signed HH:mm offset, nothing else.
 OFFSET_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
-_WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def _col(c) -> Column:
@@ -24,7 +23,8 @@ def _col(c) -> Column:
 def valid_offset_text(c) -> Column:
     """True when the text has the offset layout, a real calendar date and a time of day 00:00:00-23:59:59."""
     c = _col(c)
-    parsed = F.try_to_timestamp(F.substring(c, 1, 19), F.lit(_WALL_CLOCK_FORMAT))
+    # The pattern fixes the layout, so a plain cast, which is much faster than parsing by a format, will do.
+    parsed = F.substring(c, 1, 19).try_cast("timestamp_ntz")
     return F.coalesce(c.rlike(OFFSET_TEXT_PATTERN) & parsed.isNotNull(), F.lit(False))
 
 
@@ -35,7 +35,7 @@ def offset_hours(c) -> Column:
 
 def wall_clock(c) -> Column:
     """The first 19 characters as a timestamp; call only on validated text."""
-    return F.to_timestamp_ntz(F.substring(_col(c), 1, 19), F.lit(_WALL_CLOCK_FORMAT))
+    return F.substring(_col(c), 1, 19).cast("timestamp_ntz")
 
 
 def local_from_offset_text(c) -> Column:

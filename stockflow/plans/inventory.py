@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.functions.markets import market_from_location
-from stockflow.operators.history import expand_to_days, latest_per_group, next_in_series
+from stockflow.operators.history import calendar_bounds, expand_to_days, latest_per_group, next_in_series
 from stockflow.settings import Settings
 
 UPDATE_COLUMNS = [
@@ -43,12 +43,8 @@ def _product_text(df: DataFrame) -> list[str]:
     return [c for c in PRODUCT_TEXT if c in df.columns]
 
 
-def _parsed_columns(ok):
-    return [
-        F.when(ok, T.offset_hours("updated_at")).alias("offset_hours"),
-        F.when(ok, F.timestamp_add("HOUR", T.offset_hours("updated_at"), T.wall_clock("updated_at"))).alias("update_local_timestamp"),
-        F.when(ok, F.to_date(F.substring("updated_at", 1, 10))).alias("update_day"),
-    ]
+def _local_time(valid_text: str) -> Column:
+    return F.timestamp_add("HOUR", T.offset_hours(valid_text), T.wall_clock(valid_text))
 
 
 def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,7 +56,12 @@ def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rejected rows keep their original columns.  Together they are the input.
     """
     ok = T.valid_offset_text("updated_at")
-    valid = levels.where(ok).select(*levels.columns, *_parsed_columns(F.lit(True)))
+    valid = levels.where(ok).select(
+        *levels.columns,
+        T.offset_hours("updated_at").alias("offset_hours"),
+        _local_time("updated_at").alias("update_local_timestamp"),
+        F.to_date(F.substring("updated_at", 1, 10)).alias("update_day"),
+    )
     rejected = levels.where(~ok)
     return valid, rejected
 
@@ -109,8 +110,7 @@ def corrected_inventory_updates(
     """
     daily_last = latest_per_group(
         valid_levels.select(
-            "inventory_item_id", "location_id", "update_day", "updated_at", "available",
-            "current_indicator", "schema_src", "update_local_timestamp",
+            "inventory_item_id", "location_id", "update_day", "updated_at", "available", "current_indicator", "schema_src"
         ),
         keys=["inventory_item_id", "location_id", "update_day"],
         order=["updated_at", "available"],
@@ -121,7 +121,7 @@ def corrected_inventory_updates(
         .join(location_lookup(locations, settings), "location_id", "left")
         .select(
             F.col("updated_at").alias("inventory_update_utc_timestamp"),
-            F.col("update_local_timestamp").alias("inventory_update_local_timestamp"),
+            _local_time("updated_at").alias("inventory_update_local_timestamp"),
             "inventory_location",
             "location_id",
             "variant_id",
@@ -251,6 +251,33 @@ def daily_shop_stock(daily: DataFrame) -> DataFrame:
     return totals.select("date", T.weekday_name("date").alias("day_of_week"), "schema_src", "variant_id", "inventory_quantity")
 
 
+def shop_stock_from_intervals(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_shop_stock`, without a row per day and location on the way.
+
+    Each interval adds its stock to a shop on its first day and takes it back after its last.
+    These changes are summed per shop, variant and day, a running sum gives the stock from one
+    change to the next, and only then is it written out by day.  So a history with few updates
+    shuffles few rows.  As in a plain sum, intervals without a quantity add a row but no units.
+    """
+    first_day, last_day = calendar_bounds(calendar)
+    if first_day is None:
+        first_day, last_day = _dt.date(1970, 1, 2), _dt.date(1970, 1, 1)  # no day at all
+    begin, end = F.greatest("start_date", F.lit(first_day)), F.least("end_date", F.lit(last_day))
+    known = F.col("inventory_quantity").isNotNull().cast("long")
+    units = F.coalesce("inventory_quantity", F.lit(0))
+    change = lambda day, sign: F.struct(day.alias("day"), (sign * units).alias("units"), (sign * known).alias("known"), F.lit(sign).cast("long").alias("held"))
+    held = intervals.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")) & (begin <= end))
+    changes = held.select("schema_src", "variant_id", F.inline(F.array(change(begin, 1), change(F.date_add(end, 1), -1))))
+    per_day = changes.groupBy("schema_src", "variant_id", "day").agg(*(F.sum(c).alias(c) for c in ("units", "known", "held")))
+    series = Window.partitionBy("schema_src", "variant_id").orderBy("day")
+    levels = per_day.select(
+        "schema_src", "variant_id", "day", F.date_sub(F.lead("day").over(series), 1).alias("until"), *(F.sum(c).over(series).alias(c) for c in ("units", "known", "held"))
+    ).where(F.col("held") > 0)
+    return expand_to_days(levels, calendar.select("date"), "day", "until").select(
+        "date", T.weekday_name("date").alias("day_of_week"), "schema_src", "variant_id", F.when(F.col("known") > 0, F.col("units")).alias("inventory_quantity")
+    )
+
+
 def compact_inventory_intervals(intervals: DataFrame) -> DataFrame:
     """Merge day ranges of one (location, variant) holding the same quantity whenever
     they overlap or touch, giving the shortest history that covers the same days.

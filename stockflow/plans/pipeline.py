@@ -134,7 +134,7 @@ class ReportPipeline:
         return I.daily_inventory(self.intervals(drop_unmatched_locations, product_text=False), self.calendar, self.settings)
 
     def daily_shop_stock(self, drop_unmatched_locations: bool = False) -> DataFrame:
-        return I.daily_shop_stock(self.daily_stock(drop_unmatched_locations))
+        return I.shop_stock_from_intervals(self.intervals(drop_unmatched_locations, product_text=False), self.calendar)
 
     # catalog -------------------------------------------------------------------
     @cached_property

@@ -2,11 +2,10 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from stockflow import jobs
-from stockflow.plans import refresh
+from stockflow.plans import inventory, refresh
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS
 from stockflow.sources.sinks import (
@@ -18,6 +17,7 @@ from stockflow.sources.sinks import (
     read_published,
     superseded_folders,
 )
+from stockflow.sources.schemas import SCHEMAS
 from stockflow.sources.tables import Sources
 from tests.conftest import data_root
 from tests.helpers import calendar_rows, spark_bag, write_sources
@@ -74,33 +74,44 @@ def _log(*rows):
     ]
 
 
-@pytest.mark.parametrize("later, since", [
-    ([], "2020-09-14"),
-    # A new update, and one that replaces the day's last update before midnight local time.
-    ([("2020-09-16T10:00:00-04:00", 9, 16)], "2020-09-14"),
-    ([("2020-09-14T23:30:00-04:00", 8, 16)], "2020-09-13"),
-    # A late update of an old day, and one of an item that was never seen.
-    ([("2020-09-11T02:00:00-04:00", 7, 17)], "2020-09-10"),
-    ([("2020-09-12T12:00:00-04:00", 7, 17, 99)], "2020-09-11"),
-    # Older than the report days: nothing stored is left to carry on.
-    ([("2020-09-02T12:00:00-04:00", 7, 17)], "2020-09-09"),
-])
-def test_stock_is_carried_on_from_the_last_unchanged_day(spark, scratch_dir, later, since):
-    tables = {
-        "calendar_dates": calendar_rows("2020-09-07", "2020-09-20"),
+def test_stock_is_carried_on_from_the_last_unchanged_day(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    write_sources(spark, source, {
+        "calendar_dates": calendar_rows("2020-09-07", "2020-10-05"),
         "product_variants": [{"_sdc_source_key_id": 1, "id": 11, "inventory_item_id": 21, "sku": "a"}],
         "products": [{"id": 1, "title": "Tea", "product_type": "drink"}],
         "locations": [{"id": 31, "name": "NYC-001-GV01", "schema_src": "shop_ny"}],
-    }
-    early = _log(("2020-09-08T12:00:00-04:00", 5, 8), ("2020-09-10T01:00:00-04:00", 4, 10), ("2020-09-14T03:00:00-04:00", 3, 14))
-    out = f"{scratch_dir}/out"
-    for log, as_of in ((early, "2020-09-15 03:00:00"), (early + _log(*later), "2020-09-18 06:00:00")):
-        sources = Sources(spark, write_sources(spark, f"{scratch_dir}/in", {**tables, "inventory_levels": log}))
-        settings = DEFAULT_SETTINGS.with_as_of(as_of)
+    })
+    steps = [
+        # (run on a day of September, change rows that arrived since, first day written)
+        (15, [("2020-09-08T12:00:00-04:00", 5, 8), ("2020-09-10T01:00:00-04:00", 4, 10), ("2020-09-14T03:00:00-04:00", 3, 14)], 9),
+        (18, [], 14),
+        # One update replaces the day's last one, whose local day was the day before.
+        (19, [("2020-09-14T23:30:00-04:00", 8, 18), ("2020-09-18T10:00:00-04:00", 9, 18)], 13),
+        # A late update of an old day, and one of an item that was never seen.
+        (20, [("2020-09-11T02:00:00-04:00", 7, 19), ("2020-09-12T12:00:00-04:00", 7, 19, 99)], 10),
+        # Older than the report days: nothing stored is left to carry on.
+        (21, [("2020-09-02T12:00:00-04:00", 7, 20)], 9),
+    ]
+    log = []
+    for day, arrived, since in steps:
+        log += _log(*arrived)
+        levels = spark.createDataFrame([tuple(r[c] for c in SCHEMAS["inventory_levels"].fieldNames()) for r in log], SCHEMAS["inventory_levels"])
+        levels.coalesce(1).write.mode("overwrite").parquet(f"{source}/inventory_levels.parquet")
+        sources, settings = Sources(spark, source), DEFAULT_SETTINGS.with_as_of(f"2020-09-{day} 12:00:00")
         got = refresh.incremental_daily_inventory_refresh(spark, sources, out, settings)
         assert spark_bag(got) == spark_bag(ReportPipeline(sources, settings).daily_inventory())
-    last = latest_version(spark, out, "daily_inventory")
-    assert min(p.part for p in last.parts if p.folder.startswith(last.version)) == since
+        last = latest_version(spark, out, "daily_inventory")
+        assert min(p.part for p in last.parts if p.folder.startswith(last.version)) == f"2020-09-{since:02}"
+
+
+def test_shop_stock_from_interval_changes_equals_summing_every_day(spark):
+    p = jobs.pipeline(spark, f"{data_root()}/odd")
+    intervals = p.intervals(product_text=False)
+    assert intervals.where("inventory_quantity is null").count() > 0
+    by_day = inventory.daily_shop_stock(inventory.daily_inventory(intervals, p.calendar, p.settings))
+    assert spark_bag(inventory.shop_stock_from_intervals(intervals, p.calendar)) == spark_bag(by_day)
+    assert inventory.shop_stock_from_intervals(intervals, p.calendar.limit(0)).collect() == []
 
 
 def test_reload_after_the_catalog_lost_the_table(spark, scratch_dir):

@@ -6,6 +6,13 @@ by the share of its text that stands in links.  The best element may be only a p
 article, such as a long quote, so the text of what holds the whole article is kept, with
 neighbours that score well enough or read as text themselves; menus, forms, notices and
 the like are left out wherever they stand, unless the article itself stands in them.
+
+What an element is called does not count against it where it is plainly a part of the text: an
+inline element within a sentence or a code sample, a heading that text follows, or a section of
+an article that is named after its subject.
+
+A null or empty page has no text, nor has a page of menus only.  Pages of any length and depth
+are read as a whole.
 """
 
 from __future__ import annotations
@@ -42,6 +49,8 @@ _PLACES = (
 BOILERPLATE = re.compile(
     rf"(?:^|\s)(?:(?:{_PLACES})[-_]+)*(?:{_WORDS})(?:[-_]+(?:{_WORDS}|{_PLACES}|\d+))*\d*(?:$|\s)|^header$", re.I
 )
+# Ids that also name a section after its subject, as the target of a link.
+SUBJECTS = re.compile(r"ads|advertising|banners?|menus?|nav|navigation|promotions?|related|search|share|sharing|social|sponsors?", re.I)
 DISCUSSION = re.compile(r"comment|disqus|replies|respond", re.I)
 # Elements that an opening tag of the same kind closes, up to one of their containers.
 CLOSED_BY_OPENING = {
@@ -62,11 +71,11 @@ _SENTENCE_END = re.compile(r"[.!?:…。！？][\"'”’»)\]]*\s*$")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "dropped", "surrounding", "discussion", "points", "text_chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "dropped", "surrounding", "discussion", "subject", "points", "text_chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.surrounding = self.discussion = False
+        self.surrounding = self.discussion = self.subject = False
         self.children: list[Element | str] = []
         self.points, self.text_chars, self.link_chars = 0.0, 0, 0
 
@@ -92,10 +101,12 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, self.at, self.at.dropped or tag in DROPPED)
         element.surrounding = tag in SURROUNDING or (tag == "header" and self._outside_article())
         if not element.dropped and tag not in ALWAYS_KEPT:
+            named = {name for name, value in attrs if value and name in ("class", "id", "role") and BOILERPLATE.search(value)}
+            element.subject = not element.surrounding and named == {"id"} and bool(SUBJECTS.fullmatch(dict(attrs)["id"].strip()))
             for name, value in attrs:
                 if name == "hidden":
                     element.dropped = True
-                elif value and name in ("class", "id", "role") and BOILERPLATE.search(value):
+                elif name in named:
                     element.surrounding = True
                     element.discussion |= bool(DISCUSSION.search(value))
         self.at.children.append(element)
@@ -142,6 +153,46 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _running_text(element: Element) -> int:
+    """Characters of paragraphs inside an element that stand in no link."""
+    found, stack = 0, [(element, False)]
+    while stack:
+        at, paragraph = stack.pop()
+        for child in at.children:
+            if isinstance(child, str):
+                found += len(child.strip()) if paragraph else 0
+            elif not child.dropped and child.tag != "a":
+                stack.append((child, paragraph or child.tag == "p"))
+    return found
+
+
+def _keep_parts_of_text(elements: list[Element]) -> None:
+    """Take back the mark of surroundings where an element is a part of the text in spite of its name."""
+    in_code, in_article, in_sentence = set(), set(), set()
+    for parent in elements:
+        if parent.tag in ("pre", "code") or parent.parent in in_code:
+            in_code.add(parent)
+        if parent.tag in ("article", "main") or parent.parent in in_article:
+            in_article.add(parent)
+        if any(isinstance(c, str) and not c.isspace() for c in parent.children) or parent.tag not in BLOCKS and parent.parent in in_sentence:
+            in_sentence.add(parent)
+        following = None
+        for child in reversed(parent.children):
+            if isinstance(child, str):
+                following = following if child.isspace() else child
+                continue
+            if child.surrounding and child.tag not in SURROUNDING:
+                if child.tag in HEADINGS:
+                    kept = isinstance(following, str) or following is not None and not following.surrounding
+                elif child.tag not in BLOCKS:
+                    kept = parent in in_code or parent in in_sentence
+                else:
+                    kept = child.subject and parent in in_article and _running_text(child) >= PROSE_CHARS
+                if kept:
+                    child.surrounding = child.discussion = False
+            following = child
+
+
 def _drop_surroundings(root: Element) -> None:
     """Drop what surrounds the article, but nothing that holds the article itself.
 
@@ -152,6 +203,7 @@ def _drop_surroundings(root: Element) -> None:
     elements = _elements(root)
     if not any(element.surrounding for element in elements):
         return
+    _keep_parts_of_text(elements)
     prose: dict[Element, int] = {}
     inside: dict[Element | None, tuple[bool, ...]] = {None: (False,) * 5}
     for element in elements:

@@ -119,6 +119,25 @@ def test_main_text_keeps_what_stands_beside_a_long_part(around, part):
     assert html_text.main_text(f"<body>{menu}{page}</body>").split("\n") == [first, long, last]
 
 
+@pytest.mark.parametrize("part, text", [
+    ("<p>See <a class=share>the full table</a> for more.</p>", "See the full table for more."),
+    ("<p>Then <em><span id=search>look</span></em> again.</p>", "Then look again."),
+    ('<pre><code><span class="token comment"># add</span>\n<span>x += 1</span></code></pre>', "# add x += 1"),
+    ("<h2 id=related>Related work</h2><p>Others did it.</p>", "Related work\nOthers did it."),
+    ("<h2 id=comments>Comments on the law</h2><p>It is short.</p>", "Comments on the law\nIt is short."),
+    (f"<div id=search><h2>Search</h2><p>{'A word on finding things. ' * 5}</p></div>", "Search\n" + ("A word on finding things. " * 5).strip()),
+    # What only looks like a part of the text still goes.
+    ("<h3 class=comments-title>Two comments</h3><div id=comments><p>First! I was here before all of you, really.</p></div>", ""),
+    (f"<div class=notice><p>{'We have changed our terms. ' * 5}</p></div>", ""),
+    ("<div id=search><form>Find</form></div><ul class=menu><li><a>Home</a></li></ul><a class=share>Share</a>", ""),
+])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>"])
+def test_main_text_judges_parts_of_the_article_by_their_place(part, text, around):
+    first, last = "The first paragraph, of some length, comes here. " * 4, "The last one, as long as the first, ends it. " * 4
+    page = around.format(f"<p>{first}</p>{part}<p>{last}</p>")
+    assert html_text.main_text(f"<body>{page}</body>") == "\n".join(filter(None, [first.strip(), text, last.strip()]))
+
+
 def test_main_text_keeps_short_sections():
     long = ("Some words, and more of them, make up a section. " * 40).strip()
     page = f"<div><section><p>{long}</p></section><section><h2>Note</h2><p>Short</p></section></div>"

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 # The split pattern of the public rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 15
-LEAF_IDS = 1 << 14
+LEAF_CHARS = 1 << 10
+LEAF_IDS = 1 << 9
 FIRST_WINDOW = 64
 
 _WORD_END = re.compile(r"\S(?=[ \n])")

@@ -4,6 +4,9 @@ The suffixes of a document's words are sorted by prefix doubling, and the longes
 prefixes of neighbours give its maximal repeated passages.  A document is rejected when
 these passages cover too large a share of its words, or when one passage that repeats is
 too long.
+
+Every row is judged by itself, so repeated rows get equal reports and an empty table none.  A
+very long text takes about 4 bytes a word for each doubling of its longest repeated passage.
 """
 
 from __future__ import annotations
@@ -26,12 +29,13 @@ _WHITE = " \t\n\x0b\x0c\r"
 
 def suffix_ranks(words: np.ndarray) -> list[np.ndarray]:
     """Ranks of all suffixes by their first 1, 2, 4, ... words, until all differ."""
-    ranks = [np.unique(words, return_inverse=True)[1]]
+    ranks = [np.unique(words, return_inverse=True)[1].astype(np.int32)]
     size, width = len(words), 1
     while width < size and ranks[-1].max() + 1 < size:
         following = np.zeros(size, np.int64)
         following[:-width] = ranks[-1][width:] + 1
-        ranks.append(np.unique(ranks[-1] * (size + 1) + following, return_inverse=True)[1])
+        pairs = ranks[-1] * np.int64(size + 1) + following
+        ranks.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
         width *= 2
     return ranks
 
@@ -98,7 +102,7 @@ def measure(text: str | None) -> dict:
 
 _REPORT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "covered_share double, longest_passage long, base_failed boolean, kept boolean"
+    "base_failed boolean, kept boolean, covered_share double, longest_passage long"
 )
 
 

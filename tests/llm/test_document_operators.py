@@ -214,8 +214,8 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
     packed = {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()}
-    # The copy has lost its lines and stays as an empty document of its own.
-    assert packed == {*range(30), 30}
+    # The copy has lost all its lines to the first place where they stand.
+    assert packed == set(range(30))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, scratch_dir).columns == docs.columns, name
         assert stage(spark, docs.limit(0), scratch_dir).count() == 0

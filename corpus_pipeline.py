@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order.  Each takes the session, the documents that the step
 before it kept, and the folder of source tables; ``run`` writes every step's result to
 the cluster's shared folder and reads it again for the next one.
+
+Documents without text, and those under 50 words, go in the first step.  Of documents that say
+the same, one stays.  Texts of any length are processed whole.  Null ids, sources and other
+columns are carried along, as are columns that the steps do not know.  An empty table passes
+through every step.
 """
 
 from __future__ import annotations
@@ -28,8 +33,11 @@ def toxicity_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without runs of lines that also stand in an earlier place."""
-    cut = line_runs.drop_repeated_runs(docs)
+    """All documents, without runs of lines that also stand in an earlier place.
+
+    Documents of which nothing is left go.
+    """
+    cut = line_runs.drop_repeated_runs(docs).where(F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -26,7 +26,8 @@ END_OF_DOCUMENT = 0
 # A sequence with this many free places or fewer is final.
 SPARE_TOKENS = 4
 ITEMS_PER_TASK = 50_000
-CACHED_WORDS = 1_000_000
+# Words that a worker process remembers, at about 150 bytes each.
+CACHED_WORDS = 500_000
 
 # Text for which lower case, composition and white space need no Unicode tables.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -68,16 +69,21 @@ class WordTokenizer:
 
     def _encode_part(self, part: str) -> bytes:
         if _PLAIN.fullmatch(part):
-            return b"".join(map(self._encode_token, _PLAIN_TOKENS.findall(part.lower())))
+            tokens = _PLAIN_TOKENS.findall(part.lower())
+            # A part of one token is remembered as a word only.
+            return b"".join(map(self._encode_token, tokens)) if len(tokens) > 1 else self.words.get(tokens[0]) or self._ids(tokens[0])
         return _packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
 
     def _encode_token(self, token: str) -> bytes:
-        ids = self.tokens.get(token)
+        ids = self.words.get(token) or self.tokens.get(token)
         if ids is None:
-            letters = token.encode().decode("latin-1").translate(_LETTERS)
-            ids = self.tokens[token] = _packed(t.id for t in self.model.tokenize(letters))
+            ids = self.tokens[token] = self._ids(token)
         return ids
 
+    def _ids(self, token: str) -> bytes:
+        letters = token.encode().decode("latin-1").translate(_LETTERS)
+        return _packed(t.id for t in self.model.tokenize(letters))
+
 
 def _packed(ids) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)

@@ -27,6 +27,7 @@ SAMPLE_DOCUMENTS = 12_000
 MAX_INSULTS = 5_000
 STEM_LETTERS = 5
 THRESHOLD = 0.7
+CACHED_WORDS = 300_000
 
 TARGETS = frozenset("you your yours yourself he she they him her them his their du dich dir dein euch ihr tu te toi ton vous votre tú ti tus usted ustedes".split())
 NEGATIONS = frozenset("not no never nobody neither nor nicht kein keine nie niemals pas jamais aucun aucune nunca jamás ningún ninguna".split())
@@ -75,7 +76,7 @@ class _Symbols(dict):
         kinds = ((_INSULT, word in g.insults or word[:STEM_LETTERS] in g.stems), (_THREAT, word in THREATS))
         kinds += ((_NEGATION, word in NEGATIONS), (_REPORT, word in REPORTS), (_TARGET, word in TARGETS))
         symbol = next((s for s, fits in kinds if fits), _OTHER)
-        if len(self) < 1_000_000:
+        if len(self) < CACHED_WORDS:
             self[word] = symbol
         return symbol
 

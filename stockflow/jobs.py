@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans import analytics as A
+from stockflow.plans import baskets as B
 from stockflow.plans import catalog as C
 from stockflow.plans import diagnostics as D
 from stockflow.plans import inventory as I
@@ -25,6 +26,7 @@ from stockflow.plans import products as PR
 from stockflow.plans import quality_model as QM
 from stockflow.plans import refresh as RF
 from stockflow.plans import sales as SL
+from stockflow.plans import shelves as SH
 from stockflow.plans import stockouts as SO
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS, Settings
@@ -283,6 +285,24 @@ def overstock_by_location(spark: SparkSession, sf_dir: str, as_of: str | None =
     return A.overstock_by_location(pipeline(spark, sf_dir, as_of).location_restock_report())
 
 
+def location_transfer_plan(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Units to move between selling locations of one market, from full shelves to those with gaps."""
+    p = pipeline(spark, sf_dir, as_of)
+    return SH.location_transfer_plan(p.location_restock_report(), p.settings)
+
+
+def on_shelf_availability(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Share of each market's selling locations that have a catalog variant in stock, per day."""
+    p = pipeline(spark, sf_dir, as_of)
+    return SH.on_shelf_availability(p.daily_stock(), p.daily_catalog, p.settings)
+
+
+def stock_age(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
+    """Arrival day and age of the units now on hand at each location, if the oldest sell first."""
+    p = pipeline(spark, sf_dir, as_of)
+    return SH.stock_age(p.updates(product_text=False), p.settings)
+
+
 def whole_bin_restock(spark: SparkSession, sf_dir: str, as_of: str | None = None) -> DataFrame:
     """Restock in whole bins per location report row."""
     return A.whole_bin_restock_report(pipeline(spark, sf_dir, as_of).location_restock_report())
@@ -330,6 +350,13 @@ def refund_rate_by_variant(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.refund_rate_by_variant(pipeline(spark, sf_dir).sales_lines)
 
 
+def variants_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of variants bought in one order, and how much more often than by chance."""
+    p = pipeline(spark, sf_dir)
+    baskets = B.baskets(p.sources.shop_orders, p.sources.order_line_items, p.settings)
+    return B.variants_bought_together(p.stage(baskets, "baskets"))
+
+
 def cancelled_order_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and cancelled share per shop and order day."""
     p = pipeline(spark, sf_dir)
@@ -428,6 +455,13 @@ def catalog_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return C.catalog_attribute_changes(pipeline(spark, sf_dir).daily_catalog)
 
 
+def repaired_catalog_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Catalog rows that name no variant, with the variant that they stand for."""
+    p = pipeline(spark, sf_dir)
+    nameless = C.rows_without_variant(p.sources.catalog_loads, p.settings)
+    return C.repaired_catalog_rows(nameless, p.stage(p.daily_catalog, "daily_catalog"))
+
+
 def catalog_history_intervals(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the stored type-2 history of catalog attributes per variant and market:
     built in full the first time, afterwards rebuilt from the first catalog day that has
@@ -559,6 +593,12 @@ def demand_forecast_7d(spark: SparkSession, sf_dir: str, cutoff=None) -> DataFra
     return FC.demand_forecast(daily, p.daily_catalog, cutoff)
 
 
+def demand_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Errors of the demand forecast on past weeks in each market, against repeating the week before."""
+    p = pipeline(spark, sf_dir)
+    return FC.forecast_backtest(p.stage(FC.market_daily_units(p.daily_net_sales, p.settings), "market_units"))
+
+
 def bad_record_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid stock update scored for the chance that it is wrong."""
     p = pipeline(spark, sf_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
@@ -10,6 +10,7 @@ from stockflow.functions.markets import recode, split_markets
 from stockflow.functions.quantities import sentinel_to_null
 from stockflow.settings import Settings
 
+
 def last_loads(catalog_loads: DataFrame) -> DataFrame:
     """The last load time of every UTC day that has loads (one row per day)."""
     return catalog_loads.groupBy(F.to_date("load_date").alias("_day")).agg(F.max("load_date").alias("load_date")).select(
@@ -17,21 +18,10 @@ def last_loads(catalog_loads: DataFrame) -> DataFrame:
     )
 
 
-def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
-    """Each UTC day's catalog: every row of that day's last load, cleaned and mapped.
-
-    The last load is chosen over the whole table before any filter, so a variant
-    missing from it is missing that day.  The last loads are one row per day, so they are
-    broadcast, and rows of replaced loads go before anything is shuffled.  Market text is mapped to codes, a combined
-    market becomes one row per code, and identical rows collapse.  Conflicting rows for
-    one (date, variant, market) all stay.
-    """
+def _last_load_rows(catalog_loads: DataFrame, settings: Settings, wanted: Column) -> DataFrame:
+    """The ``wanted`` rows of every UTC day's last load, cleaned, one for each market code."""
     latest = catalog_loads.join(F.broadcast(last_loads(catalog_loads)), "load_date", "left_semi")
-    cleaned = latest.where(
-        F.col("variant_id_shopify").isNotNull()
-        & (F.col("variant_id_shopify") != F.lit(settings.placeholder_variant))
-        & F.col("msa").isNotNull()
-    ).select(
+    cleaned = latest.where(wanted & F.col("msa").isNotNull()).select(
         T.to_zone("load_date", settings.report_timezone).alias("load_timestamp"),
         F.to_date("load_date").alias("date"),
         "variant_id_shopify",
@@ -46,6 +36,52 @@ def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
     return cleaned.distinct()
 
 
+def _names_a_variant(settings: Settings) -> Column:
+    return F.col("variant_id_shopify").isNotNull() & (F.col("variant_id_shopify") != F.lit(settings.placeholder_variant))
+
+
+def daily_catalog(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
+    """Each UTC day's catalog: every row of that day's last load, cleaned and mapped.
+
+    The last load is chosen over the whole table before any filter, so a variant
+    missing from it is missing that day.  The last loads are one row per day, so they are
+    broadcast, and rows of replaced loads go before anything is shuffled.  Market text is mapped to codes, a combined
+    market becomes one row per code, and identical rows collapse.  Conflicting rows for
+    one (date, variant, market) all stay.
+    """
+    return _last_load_rows(catalog_loads, settings, _names_a_variant(settings))
+
+
+def rows_without_variant(catalog_loads: DataFrame, settings: Settings) -> DataFrame:
+    """The rows that :func:`daily_catalog` leaves out only because they name no variant."""
+    nameless = _last_load_rows(catalog_loads, settings, ~_names_a_variant(settings))
+    return nameless.drop("variant_id_shopify").distinct()
+
+
+def repaired_catalog_rows(nameless: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog rows without a variant id, with the variant that they stand for.
+
+    Candidates are the variants that the market's catalog has under the row's product name on
+    any day, but not on the row's own day.  A single candidate is the variant; with none or
+    several it stays open.
+
+    Candidates are counted, not listed: those of the name less those already in the day's
+    catalog.  The exclusive or of the ids of both sets is then the id of a single one left
+    over.  So a name that many variants share is never paired with all of its days.
+    """
+    tally = lambda ids, n: (F.count(F.lit(1)).alias(n), F.bit_xor("variant_id_shopify").alias(ids))
+    names = catalog.where(F.col("product_name").isNotNull()).select("msa", "product_name", "variant_id_shopify").distinct()
+    of_name = names.groupBy("msa", "product_name").agg(*tally("_ids", "_n"))
+    day_and_name = ["date", "msa", "product_name"]
+    carried = catalog.select("date", "msa", "variant_id_shopify").distinct().join(names, ["msa", "variant_id_shopify"])
+    on_the_day = carried.join(nameless.select(*day_and_name), day_and_name, "left_semi").groupBy(*day_and_name).agg(*tally("_day_ids", "_day_n"))
+    counted = nameless.join(of_name, ["msa", "product_name"], "left").join(on_the_day, day_and_name, "left")
+    zero = F.lit(0).cast("long")
+    candidates = F.coalesce("_n", zero) - F.coalesce("_day_n", zero)
+    left_over = F.col("_ids").bitwiseXOR(F.coalesce("_day_ids", zero))
+    return counted.withColumn("variant_id_shopify", F.when(candidates == 1, left_over)).select(*catalog.columns, candidates.alias("candidates"))
+
+
 def catalog_attribute_changes(catalog: DataFrame) -> DataFrame:
     """Days on which a variant's set of shelf plans in a market differs from its
     previous catalog day.  The per-key window runs over one row per catalog day."""

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.markets import lookup_code
 from stockflow.settings import Settings
 
+HISTORY_WEEKS = 4
+
 
 def market_daily_units(net_sales: DataFrame, settings: Settings) -> DataFrame:
     """Net units per market, variant and order day (rows with a market and variant)."""
@@ -33,7 +35,7 @@ def demand_forecast(
     catalog: DataFrame,
     cutoff: _dt.date,
     horizon_days: int = 7,
-    history_weeks: int = 4,
+    history_weeks: int = HISTORY_WEEKS,
 ) -> DataFrame:
     """Forecast units for the ``horizon_days`` days after ``cutoff``.
 
@@ -68,3 +70,41 @@ def demand_forecast(
 
 def last_sales_day(daily_units: DataFrame) -> _dt.date | None:
     return daily_units.agg(F.max("local_order_date")).first()[0]
+
+
+def forecast_backtest(daily_units: DataFrame, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+    """How far weekly forecasts missed the past weeks of each market, against repeating the week before.
+
+    Cutoffs lie whole weeks before the last order day, each with a full history behind it.
+    Over seven days :func:`demand_forecast` comes to the mean of the last ``history_weeks``
+    weekly totals.  So every week's total is handed to the cutoffs that it serves, as sales, as
+    the week before or as history, and all cutoffs are judged in one aggregation.
+    """
+    first, last = daily_units.agg(F.min("local_order_date"), F.max("local_order_date")).first()
+    cutoffs = 0 if last is None else max(0, ((last - first).days - 7 * history_weeks + 1) // 7)
+    weeks_ago = F.floor(F.date_diff(F.lit(last).cast("date"), "local_order_date") / 7).cast("int")
+    weekly = daily_units.groupBy("msa", "variant_id", weeks_ago.alias("week")).agg(F.sum("units").alias("units"))
+    # Cutoff n lies n weeks before the last order day: week n ends on it, and week n - 1 follows it.
+    served = weekly.withColumn("n", F.explode(F.sequence(F.col("week") - (history_weeks - 1), F.col("week") + 1)))
+    units_if = lambda condition: F.sum(F.when(condition, F.col("units")).otherwise(0))
+    judged = (
+        served.where(F.col("n").between(1, cutoffs))
+        .groupBy("msa", "n", "variant_id")
+        .agg(
+            units_if(F.col("week") == F.col("n") - 1).alias("actual"),
+            units_if(F.col("week") == F.col("n")).alias("before"),
+            (units_if(F.col("week") >= F.col("n")) / F.lit(float(history_weeks))).alias("forecast"),
+        )
+    )
+    squared = lambda guess: F.sum(F.pow(F.col(guess) - F.col("actual"), F.lit(2.0)))
+    errors = judged.groupBy("msa", "n").agg(
+        F.sum("actual").alias("actual_units"), squared("forecast").alias("forecast_error"), squared("before").alias("repeat_error")
+    )
+    # A market has a row from its first sale on, also where it sold nothing for weeks.
+    opened = weekly.groupBy("msa").agg(F.least(F.max("week") + 1, F.lit(cutoffs)).alias("_first"))
+    rows = opened.where("_first >= 1").select("msa", F.explode(F.sequence(F.lit(1), F.col("_first"))).alias("n"))
+    return (
+        rows.join(errors, ["msa", "n"], "left")
+        .fillna(0, ["actual_units", "forecast_error", "repeat_error"])
+        .select(F.date_sub(F.lit(last).cast("date"), F.col("n") * 7).alias("cutoff"), "msa", "actual_units", "forecast_error", "repeat_error")
+    )

@@ -175,6 +175,11 @@ def _without_lines(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> p
     return pd.Series([cut(*row) for row in zip(texts, starts, lengths)], dtype=object)
 
 
+# Spark repeats a deterministic function for every filter and column that reads its result, each
+# time in further worker processes.
+_cut_once = _without_lines.asNondeterministic()
+
+
 def drop_repeated_runs(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -187,7 +192,7 @@ def drop_repeated_runs(
     spans = runs.groupBy(*_DOCUMENT).agg(F.collect_list("line").alias("starts"), F.collect_list("length").alias("lengths"))
     same = F.col(f"d.`{id_col}`").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64(f"d.`{text_col}`") == F.col("s.version"))
     text = F.col(f"d.`{text_col}`")
-    cut = F.when(F.col("s.starts").isNotNull(), _without_lines(text, F.col("s.starts"), F.col("s.lengths"))).otherwise(text)
+    cut = F.when(F.col("s.starts").isNotNull(), _cut_once(text, F.col("s.starts"), F.col("s.lengths"))).otherwise(text)
     return (
         docs.alias("d")
         .join(spans.alias("s"), same, "left")

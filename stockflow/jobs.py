@@ -604,5 +604,5 @@ def bad_record_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     p = pipeline(spark, sf_dir)
     s = p.sources
     labelled = QM.labelled_updates(p.valid_levels, s.product_variants, s.locations, s.wrong_inventory_records, p.settings)
-    scores, _ = QM.bad_record_scores(labelled)
+    scores, _ = QM.bad_record_scores(p.stage(labelled, "labelled_updates"))
     return scores

@@ -35,13 +35,13 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _neighbour_in_series(df, keys, order, value, out, segment, forward: bool) -> DataFrame:
-    key = F.struct(*[F.col(k) for k in keys])  # struct equality treats NULL fields as equal
     sort = [F.col(c).asc_nulls_first() for c in order]
     shift = F.lead if forward else F.lag
     back = F.lag if forward else F.lead
     if segment is None:
-        return df.withColumn(out, shift(value).over(Window.partitionBy(key).orderBy(*sort)))
+        return df.withColumn(out, shift(value).over(Window.partitionBy(*keys).orderBy(*sort)))
 
+    key = F.struct(*[F.col(k) for k in keys])  # struct equality treats NULL fields as equal
     staged = df.withColumn("_series", key).withColumn("_segment", segment)
     w_seg = Window.partitionBy("_series", "_segment").orderBy(*sort)
     within = (

@@ -43,10 +43,15 @@ def _product_text(df: DataFrame) -> list[str]:
     return [c for c in PRODUCT_TEXT if c in df.columns]
 
 
-def _local_time(valid_text: str) -> Column:
+def local_time(valid_text: str) -> Column:
     return F.timestamp_add("HOUR", T.offset_hours(valid_text), T.wall_clock(valid_text))
 
 
+def update_day(valid_text: str) -> Column:
+    """The calendar day that an update time names, in its own offset."""
+    return F.to_date(F.substring(valid_text, 1, 10))
+
+
 def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw change log into parsed valid rows and rejected rows.
 
@@ -59,8 +64,8 @@ def validate_inventory_levels(levels: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = levels.where(ok).select(
         *levels.columns,
         T.offset_hours("updated_at").alias("offset_hours"),
-        _local_time("updated_at").alias("update_local_timestamp"),
-        F.to_date(F.substring("updated_at", 1, 10)).alias("update_day"),
+        local_time("updated_at").alias("update_local_timestamp"),
+        update_day("updated_at").alias("update_day"),
     )
     rejected = levels.where(~ok)
     return valid, rejected
@@ -121,7 +126,7 @@ def corrected_inventory_updates(
         .join(location_lookup(locations, settings), "location_id", "left")
         .select(
             F.col("updated_at").alias("inventory_update_utc_timestamp"),
-            _local_time("updated_at").alias("inventory_update_local_timestamp"),
+            local_time("updated_at").alias("inventory_update_local_timestamp"),
             "inventory_location",
             "location_id",
             "variant_id",

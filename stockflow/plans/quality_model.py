@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
 from stockflow.operators.history import previous_in_series
-from stockflow.plans.inventory import location_lookup, variant_lookup
+from stockflow.plans.inventory import local_time, location_lookup, update_day
 from stockflow.settings import Settings
+from stockflow.sources.schemas import SCHEMAS
+
+RAW_COLUMNS = SCHEMAS["inventory_levels"].fieldNames()
 
 FEATURES = ["qty", "jump", "abs_jump", "is_negative", "first_in_series", "hour", "weekday", "delay_hours", "updates_that_day"]
 
@@ -32,37 +35,38 @@ def labelled_updates(valid_levels: DataFrame, variants: DataFrame, locations: Da
 
     An update whose item or location maps to several names is listed when any of them
     is; it keeps one row, named by its smallest location name and variant.
+
+    The change log is shuffled once, by stock series.  Names and the list are translated to
+    the ids of the log, which leaves small tables to join, and no row is ever multiplied.
     """
-    base = valid_levels.distinct()
-    named = (
-        base.join(variant_lookup(variants).select("inventory_item_id", "variant_id").distinct(), "inventory_item_id", "left")
-        .join(location_lookup(locations, settings), "location_id", "left")
-    )
-    listed = wrong.where(
-        F.col("inventory_location").isNotNull() & F.col("variant_id").isNotNull() & F.col("inventory_update_utc_timestamp").isNotNull()
-    ).select("inventory_location", "variant_id", F.col("inventory_update_utc_timestamp").alias("updated_at"), F.lit(1.0).alias("label")).distinct()
-    labelled = (
-        named.join(listed, ["inventory_location", "variant_id", "updated_at"], "left")
-        .groupBy(*base.columns)
-        .agg(
-            F.coalesce(F.max("label"), F.lit(0.0)).alias("label"),
-            F.min("inventory_location").alias("inventory_location"),
-            F.min("variant_id").alias("variant_id"),
-        )
-    )
-    utc = T.utc_from_offset_text("updated_at")
+    series = ["inventory_item_id", "location_id"]
+    base = valid_levels.select(*RAW_COLUMNS).repartition(*series).distinct()
     with_prev = previous_in_series(
-        labelled.withColumn("updated_utc", utc),
-        keys=["location_id", "inventory_item_id"],
+        base.withColumn("updated_utc", T.utc_from_offset_text("updated_at")),
+        keys=series,
         order=["updated_utc", "available", "updated_at", "current_indicator", "schema_src", "_sdc_received_at"],
         value="available",
         out="_prev",
-        segment=T.hour_number("updated_utc"),
     )
-    per_day = Window.partitionBy("inventory_item_id", "location_id", "update_day")
+    items = variants.select("inventory_item_id", F.col("id").alias("variant_id")).distinct()
+    places = location_lookup(locations, settings)
+    listed = (
+        wrong.select("inventory_location", "variant_id", F.col("inventory_update_utc_timestamp").alias("updated_at"))
+        .join(places, "inventory_location")
+        .join(items, "variant_id")
+        .select(*series, "updated_at", F.lit(1.0).alias("_listed"))
+        .distinct()
+    )
+    named = (
+        with_prev.withColumn("updates_that_day", F.count(F.lit(1)).over(Window.partitionBy(*series, update_day("updated_at"))))
+        .join(listed, [*series, "updated_at"], "left")
+        .join(items.groupBy("inventory_item_id").agg(F.min("variant_id").alias("variant_id")), "inventory_item_id", "left")
+        .join(places.groupBy("location_id").agg(F.min("inventory_location").alias("inventory_location")), "location_id", "left")
+        .withColumns({"label": F.coalesce("_listed", F.lit(0.0)), "update_local_timestamp": local_time("updated_at")})
+    )
     qty = F.coalesce(F.col("available"), F.lit(0)).cast("double")
     jump = F.when(F.col("_prev").isNotNull() & F.col("available").isNotNull(), (F.col("available") - F.col("_prev")).cast("double"))
-    return with_prev.select(
+    return named.select(
         "inventory_location", "variant_id", "location_id", "inventory_item_id", "updated_at", "available", "label",
         qty.alias("qty"),
         F.coalesce(jump, F.lit(0.0)).alias("jump"),
@@ -72,7 +76,7 @@ def labelled_updates(valid_levels: DataFrame, variants: DataFrame, locations: Da
         F.hour("update_local_timestamp").cast("double").alias("hour"),
         F.dayofweek("update_local_timestamp").cast("double").alias("weekday"),
         F.coalesce(T.seconds_between("updated_utc", "_sdc_received_at") / F.lit(3600.0), F.lit(0.0)).alias("delay_hours"),
-        F.count(F.lit(1)).over(per_day).cast("double").alias("updates_that_day"),
+        F.col("updates_that_day").cast("double").alias("updates_that_day"),
     )
 
 
@@ -85,6 +89,7 @@ _SCORED = (
 def bad_record_scores(labelled: DataFrame, holdout_share: float = 0.2) -> tuple[DataFrame, float]:
     """Train on the rows outside the hash-chosen holdout and score every row.
 
+    ``labelled`` is read once for every pass over the data, so pass a stored table.
     Returns (scores, held-out area under the ROC curve).  Positive rows are weighted
     up to balance the classes.
     """

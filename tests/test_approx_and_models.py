@@ -10,6 +10,7 @@ from stockflow import jobs
 from stockflow.plans import forecast as FC
 from stockflow.plans import quality_model as QM
 from tests.conftest import data_root
+from tests.helpers import write_sources
 
 
 def test_approx_distinct_in_stock_within_tolerance(spark):
@@ -93,3 +94,26 @@ def test_bad_record_classifier_scores_every_update_once(spark):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     assert 0.0 <= auc <= 1.0
     assert scores.where("listed_wrong = 1").count() > 0
+
+
+def test_bad_record_classifier_reads_the_change_log_once(spark):
+    scores = jobs.bad_record_classifier(spark, f"{data_root()}/sf0.001")
+    assert scores.inputFiles() and all("/labelled_updates/" in f for f in scores.inputFiles())
+
+
+def test_an_update_is_listed_under_any_of_its_names(spark, scratch_dir):
+    log = {"inventory_item_id": 21, "location_id": 31, "current_indicator": "N", "schema_src": "shop_ny"}
+    times = ["2020-09-08T12:00:00-04:00", "2020-09-08T18:00:00-04:00", "2020-09-09T12:00:00-04:00"]
+    root = write_sources(spark, scratch_dir, {
+        "inventory_levels": [{**log, "updated_at": t, "available": n} for t, n in zip(times, (5, 3, 4))],
+        "product_variants": [{"_sdc_source_key_id": 1, "id": i, "inventory_item_id": 21} for i in (11, 12)],
+        "locations": [{"id": 31, "name": name} for name in ("NYC-001-GV01", "NYC-001-GV02")],
+        "wrong_inventory_records": [{"inventory_location": "NYC-001-GV02", "variant_id": 12, "inventory_update_utc_timestamp": times[1]}],
+    })
+    p = jobs.pipeline(spark, root)
+    s = p.sources
+    labelled = QM.labelled_updates(p.valid_levels, s.product_variants, s.locations, s.wrong_inventory_records, p.settings)
+    got = labelled.select("updated_at", "label", "inventory_location", "variant_id", "jump", "updates_that_day").orderBy("updated_at").collect()
+    assert [tuple(r) for r in got] == [
+        (times[0], 0.0, "NYC-001-GV01", 11, 0.0, 2.0), (times[1], 1.0, "NYC-001-GV01", 11, -2.0, 2.0), (times[2], 0.0, "NYC-001-GV01", 11, 1.0, 1.0)
+    ]

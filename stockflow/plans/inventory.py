@@ -179,7 +179,14 @@ def _with_next_update(updates: DataFrame, segment: Column | None = None) -> Data
     )
 
 
-def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_update_text: bool = False) -> DataFrame:
+def is_named() -> Column:
+    """Updates of a known location and variant, the only ones that a location report can show."""
+    return F.col("inventory_location").isNotNull() & F.col("variant_id").isNotNull()
+
+
+def inventory_validity_intervals(
+    updates: DataFrame, settings: Settings, with_update_text: bool = False, named_only: bool = False
+) -> DataFrame:
     """Each update holds until the next update of its (location name, variant).
 
     An update followed by another ends at that update's time, and its last full day is
@@ -187,12 +194,14 @@ def inventory_validity_intervals(updates: DataFrame, settings: Settings, with_up
     update's own offset hours, and includes that day.  End dates may precede start
     dates when two updates fall on one local day; expansion drops those.
     ``with_update_text`` keeps the raw update time, which tells the offset of an open interval.
+    ``named_only`` leaves out updates without a location name or variant; the rest is then read once.
     """
     # A named series has about one row per day.  Updates without a name or variant all
     # share a few series, which are cut into days; rows without a time come first.
-    is_named = F.col("inventory_location").isNotNull() & F.col("variant_id").isNotNull()
-    day = F.coalesce(F.to_date("inventory_update_local_timestamp"), T.date_literal(_dt.date.min))
-    with_next = _with_next_update(updates.where(is_named)).unionByName(_with_next_update(updates.where(~is_named), day))
+    with_next = _with_next_update(updates.where(is_named()))
+    if not named_only:
+        day = F.coalesce(F.to_date("inventory_update_local_timestamp"), T.date_literal(_dt.date.min))
+        with_next = with_next.unionByName(_with_next_update(updates.where(~is_named()), day))
     open_end = F.timestamp_add("HOUR", T.offset_hours("inventory_update_utc_timestamp"), T.as_of_literal(settings.as_of))
     return with_next.select(
         "inventory_location",

@@ -133,6 +133,12 @@ class ReportPipeline:
         texts are then neither staged, shuffled nor sorted."""
         return I.daily_inventory(self.intervals(drop_unmatched_locations, product_text=False), self.calendar, self.settings)
 
+    def daily_named_stock(self) -> DataFrame:
+        """The rows of :meth:`daily_stock` that have a location name and a variant.  They need the
+        updates only once, so nothing is staged."""
+        intervals = I.inventory_validity_intervals(self.updates(product_text=False), self.settings, named_only=True)
+        return I.daily_inventory(intervals, self.calendar, self.settings)
+
     def daily_shop_stock(self, drop_unmatched_locations: bool = False) -> DataFrame:
         return I.shop_stock_from_intervals(self.intervals(drop_unmatched_locations, product_text=False), self.calendar)
 
@@ -159,7 +165,8 @@ class ReportPipeline:
 
     # reports -------------------------------------------------------------------
     def location_restock_report(self, daily: DataFrame | None = None) -> DataFrame:
-        daily = self.daily_stock() if daily is None else daily
+        # The catalog names a market and variant in every row, so stock without them never matches.
+        daily = self.daily_named_stock() if daily is None else daily
         return R.location_restock_report(daily, self.daily_catalog, self.settings)
 
     def warehouse_gated_restock_report(self, report: DataFrame | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ STOCK_SALES_COLUMNS = [
     "load_timestamp",
 ]
 
+DAYS_IN_BLOCK = 64  # bits of a long
+
 SCORECARD_COLUMNS = [*STOCK_SALES_COLUMNS, "last_7_days_sku_sales"]
 
 
@@ -62,13 +64,20 @@ def warehouse_gated_restock_report(report: DataFrame, settings: Settings) -> Dat
     """Rows of the location report whose (date, variant, market) has a warehouse row
     with positive stock.
 
-    The keys of stocked warehouse rows are a small part of the report.  They filter it in a
-    semi join, so the report itself is neither shuffled nor sorted as long as they fit in a
-    broadcast, which Spark decides by their size.  Pass a stored report: it is read twice.
+    The days on which a warehouse holds a variant are kept as bits, one number for 64 days.
+    That makes the keys of stocked warehouse rows few enough to be broadcast, also those of a
+    large report, which is then neither shuffled nor sorted.  Pass a stored report: it is read twice.
     """
-    stocked = report.where(F.col("inventory_location").isin(*settings.warehouses) & (F.col("inventory_quantity") > 0))
-    keys = ["date", "variant_id", "msa"]
-    return report.join(stocked.select(*keys).distinct(), keys, "left_semi").select(*report.columns)
+    day = F.unix_date("date")
+    block, bit = F.floor(day / DAYS_IN_BLOCK), F.pmod(day, F.lit(DAYS_IN_BLOCK)).cast("int")
+    keys = ["variant_id", "msa", "_block"]
+    stocked = (
+        report.where(F.col("inventory_location").isin(*settings.warehouses) & (F.col("inventory_quantity") > 0))
+        .groupBy("variant_id", "msa", block.alias("_block"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_days"))
+    )
+    gated = report.withColumn("_block", block).join(F.broadcast(stocked), keys)
+    return gated.where(F.getbit("_days", bit) == 1).select(*report.columns)
 
 
 def stock_sales_catalog(shop_stock: DataFrame, net_sales: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plan shape, publishing and quarantine checks."""
 
 import contextlib
+import datetime as dt
 import io
 import os
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from stockflow import jobs
 from stockflow.operators.graph import connected_components
 from stockflow.plans import inventory as I
+from stockflow.plans.reports import warehouse_gated_restock_report
+from stockflow.settings import DEFAULT_SETTINGS
 from stockflow.sources.sinks import publish, published_versions, read_published
 from stockflow.sources.tables import Sources
 from tests.conftest import data_root
@@ -117,3 +120,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, name, scratch_dir
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == in_utc
+
+
+def test_warehouse_gate_neither_shuffles_nor_repeats_the_report(spark):
+    warehouse = DEFAULT_SETTINGS.warehouses[0]
+    days = [dt.date(1969, 12, 31), dt.date(2021, 1, 1), dt.date(2021, 2, 15), dt.date(2021, 3, 1)]
+    rows = [(d, place, 7, n, "NYC") for d, n in zip(days, (1, 0, 2, None)) for place in (warehouse, "shop", "shop")]
+    report = spark.createDataFrame([*rows, (days[0], warehouse, None, 1, "NYC")], "date date, inventory_location string, variant_id long, inventory_quantity long, msa string")
+    gated = warehouse_gated_restock_report(report, DEFAULT_SETTINGS)
+    assert spark_bag(gated) == spark_bag(report.where(F.col("date").isin(days[0], days[2]) & F.col("variant_id").isNotNull()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # as for a report whose warehouse rows are many
+        plan = warehouse_gated_restock_report(report, DEFAULT_SETTINGS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan

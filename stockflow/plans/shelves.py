@@ -40,15 +40,19 @@ def location_transfer_plan(report: DataFrame, settings: Settings) -> DataFrame:
     and so are the needed ones.  Every stretch between two ends, of either row, is one move: it
     belongs to one giver and one taker.  So no giver is paired with every taker, and there are
     fewer moves than locations.
+
+    The gaps are dealt out anew after the report's own join, so that no task has to hold the
+    rows of the join and the sorted gaps at once.
     """
+    key = ["date", "msa", "variant_id"]
     location = F.trim("inventory_location")
     gaps = (
         report.where(F.col("qty_replenishment").isNotNull() & ~location.isin(*settings.warehouses))
         .groupBy("date", "msa", "variant_id", location.alias("location"))
         .agg(F.max("qty_replenishment").cast("long").alias("gap"))
         .where("gap != 0")
+        .repartition(*key)
     )
-    key = ["date", "msa", "variant_id"]
     gives = F.col("gap") < 0
     units = F.abs("gap")
     side = F.struct("location", units.alias("units"))

@@ -143,3 +143,9 @@ def test_backtest_of_short_and_interrupted_sales(spark):
         (7, "LAX"): (0, 1.0, 16.0), (14, "LAX"): (4, 9.0, 16.0),
         (7, "MIA"): (4, 16.0, 16.0),
     }
+
+
+def test_transfer_plan_deals_gaps_anew_after_the_report_is_joined(spark):
+    report = jobs.pipeline(spark, f"{data_root()}/sf0.001").location_restock_report()
+    plan = SH.location_transfer_plan(report, DEFAULT_SETTINGS)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan

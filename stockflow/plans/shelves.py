@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
-from stockflow.plans.inventory import interval_order
 from stockflow.settings import Settings
 
 
@@ -82,25 +81,29 @@ def stock_age(updates: DataFrame, settings: Settings) -> DataFrame:
 
     Units arrive whenever the stock of a location and variant rises.  The ones on hand are the
     last that arrived.  Negative stock counts as none.
+
+    Time and quantity settle the order of a series: updates that are equal in both bring no
+    units between them, whatever their other columns.  So only these columns are shuffled, and they are sorted once.
     """
-    known = updates.dropna(subset=["inventory_location", "variant_id", "inventory_quantity", "inventory_update_local_timestamp"])
-    series = Window.partitionBy("inventory_location", "variant_id")
-    in_order = series.orderBy(*(F.col(c).asc_nulls_first() for c in interval_order(updates)))
+    columns = ["inventory_location", "variant_id", "inventory_update_local_timestamp", "inventory_quantity"]
+    known = updates.select(*columns).dropna()
+    in_order = Window.partitionBy("inventory_location", "variant_id").orderBy("inventory_update_local_timestamp", "inventory_quantity")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quantity = F.greatest("inventory_quantity", F.lit(0))
     rises = known.select(
         "inventory_location",
         "variant_id",
-        F.to_date("inventory_update_local_timestamp").alias("arrived_on"),
+        "inventory_update_local_timestamp",
+        "inventory_quantity",
         F.greatest(quantity - F.lag(quantity, 1, 0).over(in_order), F.lit(0)).alias("arrived"),
-        F.when(F.lead(F.lit(True)).over(in_order).isNull(), quantity).alias("_last_quantity"),
-    )
-    per_day = rises.groupBy("inventory_location", "variant_id", "arrived_on").agg(
-        F.sum("arrived").alias("arrived"), F.max("_last_quantity").alias("_last_quantity")
     )
-    later = F.coalesce(F.sum("arrived").over(series.orderBy(F.desc("arrived_on")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    left = F.least("arrived", F.max("_last_quantity").over(series) - later)
+    later = F.sum("arrived").over(whole) - F.sum("arrived").over(so_far)
+    left = F.least("arrived", F.last(quantity).over(whole) - later)
     return (
-        per_day.select("inventory_location", "variant_id", "arrived_on", left.cast("long").alias("units_left"))
-        .where("units_left > 0")
+        rises.select("inventory_location", "variant_id", F.to_date("inventory_update_local_timestamp").alias("arrived_on"), left.alias("units"))
+        .where("units > 0")
+        .groupBy("inventory_location", "variant_id", "arrived_on")
+        .agg(F.sum("units").alias("units_left"))
         .withColumn("age_days", F.date_diff(F.to_date(T.as_of_literal(settings.as_of)), "arrived_on"))
     )

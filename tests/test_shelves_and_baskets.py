@@ -149,3 +149,11 @@ def test_transfer_plan_deals_gaps_anew_after_the_report_is_joined(spark):
     report = jobs.pipeline(spark, f"{data_root()}/sf0.001").location_restock_report()
     plan = SH.location_transfer_plan(report, DEFAULT_SETTINGS)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_stock_age_sorts_the_history_once(spark):
+    updates = jobs.pipeline(spark, f"{data_root()}/sf0.001").updates(product_text=False)
+    stored = spark.createDataFrame([], updates.schema)
+    plan = SH.stock_age(stored, DEFAULT_SETTINGS)._jdf.queryExecution().sparkPlan().toString()
+    plan += SH.stock_age(stored, DEFAULT_SETTINGS)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "sku_id" not in plan.split("Sort [")[1].split("]")[0]

@@ -127,3 +127,22 @@ def expand_to_days(
         .withColumn(date_col, F.explode(F.sequence(first, last)))
     )
     return days.join(F.broadcast(calendar), date_col, "inner")
+
+
+def deal_by_week(intervals: DataFrame, calendar: DataFrame, start_col: str = "start_date", end_col: str = "end_date") -> DataFrame:
+    """Cut intervals at the ends of weeks and deal the pieces to tasks by week.
+
+    The pieces cover the same calendar days as the intervals.  Expanded to days, each task
+    then holds few of them, as writing a table by day needs.  Large weeks are split over
+    several tasks.
+    """
+    lo, hi = calendar_bounds(calendar)
+    if lo is None:  # no day to cover
+        return intervals
+    first, last = F.greatest(F.col(start_col), F.lit(lo)), F.least(F.col(end_col), F.lit(hi))
+    week = lambda day: F.floor(F.unix_date(day) / 7).cast("int")
+    held = intervals.where(F.col(start_col).isNotNull() & F.col(end_col).isNotNull() & (F.col(start_col) <= F.col(end_col)) & (first <= last))
+    pieces = held.withColumn("_week", F.explode(F.sequence(week(first), week(last))))
+    week_start = F.date_from_unix_date(F.col("_week") * 7)
+    pieces = pieces.withColumns({start_col: F.greatest(first, week_start), end_col: F.least(last, F.date_add(week_start, 6))})
+    return pieces.hint("rebalance", "_week").drop("_week")

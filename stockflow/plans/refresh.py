@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions import time as T
+from stockflow.operators.history import deal_by_week
 from stockflow.plans import inventory as I
 from stockflow.plans.catalog import catalog_history_intervals, daily_catalog, merge_catalog_history
 from stockflow.plans.orders import current_order_state
@@ -206,7 +207,9 @@ def incremental_daily_inventory_refresh(spark: SparkSession, sources: Sources, r
         held = held.withColumn("inventory_update_local_timestamp", F.col("date").cast("timestamp_ntz")).select(*I.UPDATE_COLUMNS)
         updates = p.stage(held.unionByName(p.updates(since=since)), "inventory_updates")
     intervals = I.inventory_validity_intervals(updates, settings, with_update_text=True)
-    publish_parts(I.daily_inventory(intervals, calendar, settings), root, name, F.col("date").cast("string"), kept, note)
+    # Intervals are shuffled, not the many more days that they cover.
+    daily = I.daily_inventory(deal_by_week(intervals, calendar), calendar, settings)
+    publish_parts(daily, root, name, F.col("date").cast("string"), kept, note, dealt=True)
     p.finish()
     return read_published(spark, root, name).drop(I.UPDATE_TEXT)
 

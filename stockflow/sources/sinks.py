@@ -24,7 +24,8 @@ import re
 import tempfile
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -81,19 +82,35 @@ def publish(df: DataFrame, root: str, name: str, note: str = "") -> tuple[str, i
     return version, row_count
 
 
+@contextmanager
+def _open_files(spark: SparkSession, count: int = 32) -> Iterator[None]:
+    """Let each task write up to ``count`` partitions at once; only rows of further ones are sorted first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def publish_parts(
-    df: DataFrame, root: str, name: str, part: Column, kept: Iterable[Row] = (), note: str = ""
+    df: DataFrame, root: str, name: str, part: Column, kept: Iterable[Row] = (), note: str = "", dealt: bool = False
 ) -> tuple[str, int]:
     """Publish a version made of the partitions of ``df`` and of ``kept`` ones, which are not written again.
 
     ``part`` names the partition of a row; it must be plain text such as a date, with few
     distinct values, since the commit row lists them all.  ``kept`` are entries of the
     ``parts`` of an earlier version with the same columns.  Spark sizes the files: large
-    partitions are split over several tasks, small ones share one.
+    partitions are split over several tasks, small ones share one.  With ``dealt`` each
+    task of ``df`` already holds few partitions, and nothing is shuffled.
     """
     version = new_version()
     data_path = version_path(root, name, version)
-    df.withColumn("_part", part).hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(data_path)
+    rows = df.withColumn("_part", part)
+    rows = rows if dealt else rows.hint("rebalance", "_part")
+    with _open_files(df.sparkSession):
+        rows.write.mode("errorifexists").partitionBy("_part").parquet(data_path)
     written = df.sparkSession.read.schema(StructType.fromJson(df.schema.jsonValue()).add("_part", "string")).parquet(data_path)
     parts = [(r["_part"], f"{version}/_part={r['_part']}", r["count"]) for r in written.groupBy("_part").count().collect()]
     parts = sorted([*parts, *((p.part, p.folder, p.row_count) for p in kept)])

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stockflow import jobs
+from stockflow.operators.history import deal_by_week, expand_to_days
 from stockflow.plans import inventory, refresh
 from stockflow.plans.pipeline import ReportPipeline
 from stockflow.settings import DEFAULT_SETTINGS
@@ -105,6 +106,19 @@ def test_stock_is_carried_on_from_the_last_unchanged_day(spark, scratch_dir):
         assert min(p.part for p in last.parts if p.folder.startswith(last.version)) == f"2020-09-{since:02}"
 
 
+def test_intervals_are_dealt_by_week_not_by_day(spark):
+    calendar = spark.sql("SELECT explode(sequence(DATE'2020-09-09', DATE'2020-12-31')) AS date")
+    day = dt.date
+    held = [("a", day(2020, 9, 1), day(2020, 10, 6)), ("b", day(2020, 12, 30), day(2021, 3, 1)), ("c", day(2020, 10, 2), day(2020, 10, 1)),
+            ("d", day(2020, 8, 1), day(2020, 9, 8)), ("e", None, day(2020, 10, 1)), ("f", day(2020, 11, 5), day(2020, 11, 5))]
+    intervals = spark.createDataFrame(held, "k string, start_date date, end_date date")
+    pieces = deal_by_week(intervals, calendar)
+    assert {r["k"]: r["count"] for r in pieces.groupBy("k").count().collect()} == {"a": 5, "b": 2, "f": 1}  # of 31 days
+    days = ("k", "date")
+    assert spark_bag(expand_to_days(pieces, calendar).select(*days)) == spark_bag(expand_to_days(intervals, calendar).select(*days))
+    assert deal_by_week(intervals, calendar.limit(0)).count() == len(held)
+
+
 def test_shop_stock_from_interval_changes_equals_summing_every_day(spark):
     p = jobs.pipeline(spark, f"{data_root()}/odd")
     intervals = p.intervals(product_text=False)

@@ -111,7 +111,9 @@ def corrected_inventory_updates(
 
     Lookups are left joins: a row of an excluded or unknown location keeps a NULL
     name, a row of an unknown item a NULL variant, and repeated lookup rows multiply.
-    ``drop_unmatched_locations`` removes the NULL-name rows at the end.
+    ``drop_unmatched_locations`` removes the NULL-name rows at the end.  Lookups and the list
+    of wrong updates are broadcast: they are small beside the change log, which is then
+    shuffled once, whatever their size.
     """
     daily_last = latest_per_group(
         valid_levels.select(
@@ -121,9 +123,9 @@ def corrected_inventory_updates(
         order=["updated_at", "available"],
     )
     named = (
-        daily_last.join(variant_lookup(variants), "inventory_item_id", "left")
-        .join(product_lookup(products), "product_id", "left")
-        .join(location_lookup(locations, settings), "location_id", "left")
+        daily_last.join(F.broadcast(variant_lookup(variants)), "inventory_item_id", "left")
+        .join(F.broadcast(product_lookup(products)), "product_id", "left")
+        .join(F.broadcast(location_lookup(locations, settings)), "location_id", "left")
         .select(
             F.col("updated_at").alias("inventory_update_utc_timestamp"),
             local_time("updated_at").alias("inventory_update_local_timestamp"),
@@ -144,7 +146,7 @@ def corrected_inventory_updates(
         & F.col("variant_id").isNotNull()
         & F.col("inventory_update_utc_timestamp").isNotNull()
     ).distinct()
-    kept = named.join(wrong, bad_keys, "left_anti").select(*UPDATE_COLUMNS)
+    kept = named.join(F.broadcast(wrong), bad_keys, "left_anti").select(*UPDATE_COLUMNS)
     fixes = backfill.select(*[F.col(c).cast(named.schema[c].dataType) for c in UPDATE_COLUMNS])
     updates = kept.unionByName(fixes)
     if drop_unmatched_locations:
@@ -198,7 +200,8 @@ def inventory_validity_intervals(
     """
     # A named series has about one row per day.  Updates without a name or variant all
     # share a few series, which are cut into days; rows without a time come first.
-    with_next = _with_next_update(updates.where(is_named()))
+    # All locations of a variant stay together, so sums over locations shuffle few rows later.
+    with_next = _with_next_update(updates.where(is_named()).repartition("variant_id"))
     if not named_only:
         day = F.coalesce(F.to_date("inventory_update_local_timestamp"), T.date_literal(_dt.date.min))
         with_next = with_next.unionByName(_with_next_update(updates.where(~is_named()), day))

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<_sdc_source_key_id:bigint,id:bigint,variant_id:bigint,quantity:bigint>" in plan
 
 
+def test_lookups_do_not_shuffle_the_change_log(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with lookups above the threshold
+    try:
+        p = jobs.pipeline(spark, f"{data_root()}/sf0.001")
+        updates, intervals = _plan(p.updates()), _plan(I.inventory_validity_intervals(p.updates(), p.settings, named_only=True))
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" not in updates and "ShuffledHashJoin" not in updates
+    # A variant's locations stay in one task, where their stock is summed before it is shuffled.
+    assert re.search(r"hashpartitioning\(variant_id#\d+L, \d+\)", intervals)
+
+
 def test_quarantine_and_valid_rows_add_up_to_the_input(spark, scratch_dir):
     root = f"{data_root()}/odd"
     p = jobs.pipeline(spark, root, staging_root=scratch_dir, quarantine=True)
